@@ -36,11 +36,9 @@ def text_stream(
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if whole_files:
-        reader = reader.option("wholetext", "true")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    df = reader.text(folder)
+    df = reader.text(folder, wholetext=whole_files)
     if whole_files:
         df = df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
     return df
