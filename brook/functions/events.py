@@ -49,6 +49,16 @@ def parse_payload(text: Column | str) -> Column:
     return F.from_json(_col(text), EVENT_SCHEMA)
 
 
+def payload_fields(text: Column | str) -> Column:
+    """The three wire fields of payload text as one generator call (one JSON parse per row).
+
+    Gives the same values as ``parse_payload``: text of strings, numbers and
+    nested values; nulls for missing keys, JSON null, malformed text and
+    non-objects. Select it with three aliases.
+    """
+    return F.json_tuple(_col(text), *EVENT_SCHEMA.fieldNames())
+
+
 def parse_event_time(text: Column | str) -> Column:
     """Event-time text as a UTC timestamp, or null when it is not well formed.
 
@@ -80,21 +90,30 @@ def is_valid_event(name: Column | str, time: Column | str, value_text: Column |
     )
 
 
-def validation_status(raw_value: Column | str) -> Column:
-    """First defect of a raw payload, or ``ok``; see ``STATUSES`` for the order."""
+def validation_status(
+    raw_value: Column | str,
+    name: Column | str,
+    time_text: Column | str,
+    value_text: Column | str,
+    time: Column | str,
+) -> Column:
+    """First defect of a raw payload, or ``ok``; see ``STATUSES`` for the order.
+
+    Takes the raw bytes and the fields already extracted from them. The
+    payload is parsed again, to tell an object from other JSON, only when
+    no field was found.
+    """
     raw = _col(raw_value)
-    as_text = raw.cast("string")
-    text = utf8_text(raw)
-    fields = parse_payload(text)
-    time = parse_event_time(fields["EventTime"])
+    name, time_text, value_text, time = (_col(c) for c in (name, time_text, value_text, time))
+    no_fields = name.isNull() & time_text.isNull() & value_text.isNull()
     return (
         F.when(raw.isNull() | (F.octet_length(raw) == 0), "null_payload")
-        .when(~F.is_valid_utf8(as_text), "bad_utf8")
-        .when(F.json_object_keys(text).isNull(), "not_object")
-        .when(fields["EventName"].isNull(), "no_name")
-        .when(fields["EventTime"].isNull(), "no_time")
+        .when(~F.is_valid_utf8(raw.cast("string")), "bad_utf8")
+        .when(no_fields & F.json_object_keys(utf8_text(raw)).isNull(), "not_object")
+        .when(name.isNull(), "no_name")
+        .when(time_text.isNull(), "no_time")
         .when(time.isNull(), "bad_time")
-        .when(~F.coalesce(fields["Value"].rlike(SERIAL_TEXT), F.lit(False)), "bad_value")
+        .when(~F.coalesce(value_text.rlike(SERIAL_TEXT), F.lit(False)), "bad_value")
         .otherwise("ok")
     )
 

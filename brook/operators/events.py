@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brook.functions.events import is_valid_event, lag_us, parse_event_time, parse_payload, serial
+from brook.functions.events import is_valid_event, lag_us, parse_event_time, payload_fields, serial
 from brook.functions.text import utf8_text
-from brook.operators.ordering import running_max
+from brook.operators.ordering import add_order_buckets, prefix_max_in_buckets, running_max
 
 # Envelope fields that identify one record.
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -32,24 +32,22 @@ EVENT_COLUMNS = [
 ]
 
 
-def decode_events(records: DataFrame) -> DataFrame:
+def decode_events(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record with the payload decoded; see ``EVENT_COLUMNS``.
 
-    The value bytes are read as UTF-8 and parsed permissively, so a record
-    that fails to parse still gives a row with null event fields. ``lag_us``
-    is record time minus event time in microseconds. Only the fields a query
-    selects are extracted from the JSON.
+    The value bytes are read as UTF-8 and parsed permissively, once per
+    record, so a record that fails to parse still gives a row with null event
+    fields. ``lag_us`` is record time minus event time in microseconds.
+    ``keep`` names further record columns to carry along.
     """
-    fields = parse_payload(utf8_text("value"))
     decoded = records.select(
         *RECORD_KEY,
-        fields["EventName"].alias("event_name"),
-        fields["EventTime"].alias("event_time_text"),
-        fields["Value"].alias("event_value"),
+        *keep,
         F.col("timestamp").alias("record_time"),
+        payload_fields(utf8_text("value")).alias("event_name", "event_time_text", "event_value"),
     )
     decoded = decoded.withColumn("event_time", parse_event_time("event_time_text"))
-    return decoded.withColumn("lag_us", lag_us("record_time", "event_time")).select(*EVENT_COLUMNS)
+    return decoded.withColumn("lag_us", lag_us("record_time", "event_time")).select(*EVENT_COLUMNS, *keep)
 
 
 def valid_events(events: DataFrame) -> DataFrame:
@@ -74,9 +72,17 @@ def event_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("event_name").agg(F.count(F.lit(1)).alias("n"))
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); repeated captures of a record are copies."""
-    return df.dropDuplicates(RECORD_KEY)
+def distinct_records(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per (topic, partition, offset), keeping ``columns`` (default: all).
+
+    Repeated captures of a record are verbatim copies, so every column
+    derived from a record is equal across its copies and a plain
+    ``distinct`` over the key and the kept columns removes them. That plans
+    as a partial and a final hash aggregate on the key and shuffles only
+    the kept columns.
+    """
+    keep = [c for c in (columns or df.columns) if c not in RECORD_KEY]
+    return df.select(*RECORD_KEY, *keep).distinct()
 
 
 def dedup_events(valid: DataFrame) -> DataFrame:
@@ -136,19 +142,22 @@ def event_sessions(events: DataFrame, gap_us: int = 5_000_000) -> DataFrame:
     timed = events.where(F.col("event_time").isNotNull()).select(
         "event_name", F.unix_micros("event_time").alias("t_us")
     )
-    with_prev = running_max(timed, ["event_name"], "t_us", F.col("t_us"), "prev_us", inclusive=False)
+    keys = ["event_name"]
+    b, bound = add_order_buckets(timed, keys, "t_us")
+    with_prev = prefix_max_in_buckets(b, keys, "t_us", F.col("t_us"), "prev_us", inclusive=False, bucket_bound=bound)
     starts = with_prev.withColumn(
         "is_start", F.col("prev_us").isNull() | (F.col("t_us") - F.col("prev_us") >= gap_us)
-    ).drop("prev_us")
+    )
     # Every row of a session shares the latest start at or before it.
-    tagged = running_max(
+    tagged = prefix_max_in_buckets(
         starts,
-        ["event_name"],
+        keys,
         "t_us",
         F.when(F.col("is_start"), F.col("t_us")),
         "start_us",
         inclusive=True,
         tie_order=[F.col("is_start").desc()],
+        bucket_bound=bound,
     )
     sessions = tagged.groupBy("event_name", "start_us").agg(
         F.max("t_us").alias("last_us"), F.count(F.lit(1)).alias("n")

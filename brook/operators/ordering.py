@@ -73,12 +73,17 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def add_order_buckets(
     df: DataFrame, keys: Sequence[str], order_col: str, target_rows: int = DEFAULT_BUCKET_ROWS
-) -> DataFrame:
+) -> tuple[DataFrame, int | None]:
     """Add ``_bucket``: a slice of ``order_col`` within each key of about ``target_rows`` rows.
 
     Bucket width per key is its order span times ``target_rows`` over its row
     count, so a key with few rows has one bucket and a hot key many. Buckets
     are monotone in ``order_col``. ``order_col`` must be numeric.
+
+    Also returns an upper bound on the number of (key, bucket) pairs, from one
+    small job over the per-key statistics (None when there are too many keys
+    to broadcast them): every per-bucket table built later is at most that
+    long, so it can be broadcast without counting it.
     """
     stats = df.groupBy(*keys).agg(
         F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"), F.count(F.lit(1)).alias("_rows")
@@ -88,30 +93,39 @@ def add_order_buckets(
         F.greatest(
             F.lit(1.0), (F.col("_hi") - F.col("_lo") + 1).cast("double") * target_rows / F.col("_rows")
         ),
-    ).drop("_hi", "_rows")
-    joined = _null_safe_join(df, bounded_broadcast(stats, MAX_BROADCAST_ROWS), keys)
-    return joined.withColumn(
+    )
+    sizes = stats.agg(F.count(F.lit(1)).alias("k"), F.sum("_rows").alias("n")).first()
+    key_count, row_count = sizes["k"], sizes["n"] or 0
+    small = key_count <= MAX_BROADCAST_ROWS
+    # Each key spans at most rows/target + 1 buckets of its width.
+    bound = row_count // target_rows + 2 * key_count if small else None
+    lookup = stats.select(*keys, "_lo", "_width")
+    joined = _null_safe_join(df, F.broadcast(lookup) if small else lookup, keys)
+    bucketed = joined.withColumn(
         "_bucket", F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width")).cast("long")
     ).drop("_lo", "_width")
+    return bucketed, bound
 
 
-def running_max(
-    df: DataFrame,
+def prefix_max_in_buckets(
+    b: DataFrame,
     keys: Sequence[str],
     order_col: str,
     value: Column,
     out: str,
     inclusive: bool = True,
     tie_order: Sequence[Column] = (),
-    target_rows: int = DEFAULT_BUCKET_ROWS,
+    bucket_bound: int | None = None,
 ) -> DataFrame:
-    """Add ``out``: max of ``value`` over rows of the same key up to this one in order.
+    """``running_max`` over a frame that already has ``_bucket`` (see ``add_order_buckets``).
 
-    Rows are ordered by ``order_col`` then ``tie_order``. With ``inclusive``
-    the row itself counts; otherwise only rows before it. Keys may be null (a
-    null key is one group). The result is null when no row qualifies.
+    Several passes over one bucketed frame share its partitioning: each
+    pass is a window over (key, bucket) plus a broadcast of the per-bucket
+    carry, which keeps the rows where they are. ``bucket_bound`` is the
+    bound ``add_order_buckets`` returned; without it the carry is counted
+    before it is broadcast.
     """
-    b = add_order_buckets(df, keys, order_col, target_rows).withColumn("_v", value)
+    b = b.withColumn("_v", value)
     frame_end = Window.currentRow if inclusive else -1
     w = (
         Window.partitionBy(*keys, "_bucket")
@@ -122,5 +136,29 @@ def running_max(
     summary = b.groupBy(*keys, "_bucket").agg(F.max("_v").alias("_bucket_max"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, "_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
-    joined = _null_safe_join(local, bounded_broadcast(carry, MAX_BROADCAST_ROWS), [*keys, "_bucket"], "left")
-    return joined.withColumn(out, F.greatest("_local_max", "_carry")).drop("_v", "_local_max", "_carry", "_bucket")
+    if bucket_bound is not None and bucket_bound <= MAX_BROADCAST_ROWS:
+        carry = F.broadcast(carry)
+    else:
+        carry = bounded_broadcast(carry, MAX_BROADCAST_ROWS)
+    joined = _null_safe_join(local, carry, [*keys, "_bucket"], "left")
+    return joined.withColumn(out, F.greatest("_local_max", "_carry")).drop("_v", "_local_max", "_carry")
+
+
+def running_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    value: Column,
+    out: str,
+    inclusive: bool = True,
+    tie_order: Sequence[Column] = (),
+    target_rows: int = DEFAULT_BUCKET_ROWS,
+) -> DataFrame:
+    """Add ``out``: max of ``value`` over rows of the same key up to this one in order.
+
+    Rows are ordered by ``order_col`` then ``tie_order``. With ``inclusive``
+    the row itself counts; otherwise only rows before it. Keys may be null (a
+    null key is one group). The result is null when no row qualifies.
+    """
+    b, bound = add_order_buckets(df, keys, order_col, target_rows)
+    return prefix_max_in_buckets(b, keys, order_col, value, out, inclusive, tie_order, bound).drop("_bucket")

@@ -31,39 +31,40 @@ def decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.decode_events(event_records(spark, data_dir))
 
 
-def distinct_decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded events with repeated captures of one record counted once."""
-    return E.distinct_records(decoded_events(spark, data_dir))
+def distinct_decoded_events(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Decoded events with repeated captures of one record counted once, keeping ``columns``."""
+    return E.distinct_records(decoded_events(spark, data_dir), columns)
 
 
 def lag_stats_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery lag per event name: count, min, max, mean and late events."""
-    return L.lag_stats(distinct_decoded_events(spark, data_dir))
+    return L.lag_stats(distinct_decoded_events(spark, data_dir, ["event_name", "lag_us"]))
 
 
 def lag_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 95th and 99th delivery-lag percentiles per event name."""
-    return L.lag_percentiles(distinct_decoded_events(spark, data_dir))
+    return L.lag_percentiles(distinct_decoded_events(spark, data_dir, ["event_name", "lag_us"]))
 
 
 def lag_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery lag and late share per topic partition."""
-    return L.lag_by_partition(distinct_decoded_events(spark, data_dir))
+    return L.lag_by_partition(distinct_decoded_events(spark, data_dir, ["lag_us"]))
 
 
 def lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of delivery lag per event name."""
-    return L.lag_histogram(distinct_decoded_events(spark, data_dir))
+    return L.lag_histogram(distinct_decoded_events(spark, data_dir, ["event_name", "lag_us"]))
 
 
 def late_share_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per minute of arrival: events with a lag, late events and their share."""
-    return L.late_share_per_minute(distinct_decoded_events(spark, data_dir))
+    return L.late_share_per_minute(distinct_decoded_events(spark, data_dir, ["record_time", "lag_us"]))
 
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that reached the broker more than 5 seconds after their event time."""
-    return L.late_events(distinct_decoded_events(spark, data_dir))
+    columns = ["event_name", "event_time", "record_time", "lag_us"]
+    return L.late_events(distinct_decoded_events(spark, data_dir, columns))
 
 
 def event_rate_per_second(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brook.functions.events import encode_payload, validation_status
-from brook.functions.text import utf8_text
+from brook.functions.events import encode_payload
 from brook.functions.time import floor_time
 from brook.operators import events as E
 from brook.operators import lag as L
@@ -360,15 +359,7 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the quarantine.
     """
-    records = _records_stream(spark, data_dir)
-    checked = records.select(
-        *E.RECORD_KEY,
-        F.col("timestamp").alias("record_time"),
-        validation_status("value").alias("status"),
-        utf8_text("value").alias("payload"),
-        "value",
-        "timestamp",
-    )
+    checked = R.with_status(_records_stream(spark, data_dir))
     checked = _distinct_stream(checked)
     folder = run_folder(spark, "quarantine_bad_events")
     clean = BatchTable(f"{folder}/clean")
@@ -376,7 +367,7 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        clean.write(E.valid_events(E.decode_events(df.where(F.col("status") == "ok"))), batch_id)
+        clean.write(E.valid_events(df.where(F.col("status") == "ok").select(*E.EVENT_COLUMNS)), batch_id)
         quarantine.write(df.where(F.col("status") != "ok").select(*E.RECORD_KEY, "status", "payload"), batch_id)
         df.unpersist()
 

@@ -43,7 +43,9 @@ def with_watermark_at_arrival(events: DataFrame, delay_us: int = 5_000_000, trig
 
 def _watermarked_events(spark: SparkSession, data_dir: str, delay_us: int) -> DataFrame:
     events = decoded_events(spark, data_dir).where(F.col("event_time").isNotNull())
-    return materialize(with_watermark_at_arrival(events.select("event_name", "event_time", "record_time"), delay_us))
+    # Decoded once: the watermark steps and the final counts all read this.
+    timed = materialize(events.select("event_name", "event_time", "record_time"))
+    return with_watermark_at_arrival(timed, delay_us)
 
 
 def accepted_window_counts(marked: DataFrame, size: str, slide: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brook.sources.tables import spread
+
 # Record envelope that Spark's Kafka source produces.
 ENVELOPE = T.StructType(
     [
@@ -117,4 +119,4 @@ def archived_records(
     df = reader.parquet(path).select(*ENVELOPE_COLUMNS)
     if any(s is not None for s in (subscribe, pattern, assign)):
         df = df.where(selector_filter(subscribe, pattern, assign))
-    return df
+    return df if stream else spread(df)
