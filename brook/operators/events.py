@@ -50,6 +50,28 @@ def decode_events(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return decoded.withColumn("lag_us", lag_us("record_time", "event_time")).select(*EVENT_COLUMNS, *keep)
 
 
+def decode_payload(records: DataFrame, record_time: bool = False) -> DataFrame:
+    """Record payloads as UTF-8 text (``value``), dropping the envelope.
+
+    With ``record_time`` the record timestamp is kept as ``record_time``.
+    """
+    cols = [utf8_text("value").alias("value")]
+    if record_time:
+        cols.append(F.col("timestamp").alias("record_time"))
+    return records.select(*cols)
+
+
+def flatten_struct(df: DataFrame, column: str) -> DataFrame:
+    """Promote the fields of struct ``column`` to top-level columns, keeping the others."""
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, f"{column}.*")
+
+
+def with_lag(events: DataFrame, record_time: str = "record_time", event_time: str = "event_time") -> DataFrame:
+    """Add ``lag_us``: record time minus event time in microseconds, signed; null if either is null."""
+    return events.withColumn("lag_us", lag_us(record_time, event_time))
+
+
 def valid_events(events: DataFrame) -> DataFrame:
     """Events with a name, a parsed time and a digit-only value, plus ``serial``."""
     return events.where(is_valid_event("event_name", "event_time", "event_value")).withColumn(

@@ -32,6 +32,22 @@ def windowed_counts(
     )
 
 
+def windowed_word_counts(words: DataFrame, size: str = "10 seconds", slide: str = "5 seconds",
+                         time_col: str = "timestamp") -> DataFrame:
+    """Words per sliding arrival-time window: ``window_start``, ``window_end``, ``word``, ``n``.
+
+    The slide may not exceed the size (Spark rejects it); equal values give
+    tumbling windows.
+    """
+    return windowed_counts(words, time_col, ["word"], size, slide)
+
+
+def windowed_event_counts(events: DataFrame, size: str = "2 seconds", slide: str = "1 second") -> DataFrame:
+    """Events per name and sliding event-time window; events without a time fall in none."""
+    timed = events.where(F.col("event_time").isNotNull())
+    return windowed_counts(timed, "event_time", ["event_name"], size, slide)
+
+
 def per_second_counts(df: DataFrame, time_col: str, keys: Sequence[str], out: str = "second") -> DataFrame:
     """Rows per whole UTC second of ``time_col`` and key."""
     timed = df.where(F.col(time_col).isNotNull())

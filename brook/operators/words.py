@@ -78,8 +78,13 @@ def frequency_order() -> list[Column]:
 
 
 def by_frequency(counts: DataFrame) -> DataFrame:
-    """Every counted word with ``rank`` 1..N in frequency order, sorted by rank."""
-    return global_rank(counts, frequency_order()).orderBy("rank")
+    """Every counted word with ``rank`` 1..N in frequency order, in rank order.
+
+    ``global_rank`` leaves rows range-partitioned in rank order (partition i
+    holds lower ranks than partition i+1), so sorting within partitions
+    orders the whole frame without a second shuffle.
+    """
+    return global_rank(counts, frequency_order()).sortWithinPartitions("rank")
 
 
 def top_k(counts: DataFrame, k: int = 20) -> DataFrame:

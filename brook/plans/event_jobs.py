@@ -15,7 +15,8 @@ from brook.functions.events import encode_payload
 from brook.functions.time import utc_date
 from brook.operators import events as E
 from brook.operators import lag as L
-from brook.operators.windows import per_second_counts, windowed_counts
+from brook.operators.windows import per_second_counts
+from brook.operators.windows import windowed_event_counts as windowed_event_counts_of
 from brook.sources.broker import archived_records
 from brook.sources.tables import read_table, table_path
 from brook.workspace import materialize
@@ -125,8 +126,7 @@ def ab_counts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per name in 2-second windows sliding by 1 second over event time."""
-    events = decoded_events(spark, data_dir).where(F.col("event_time").isNotNull())
-    return windowed_counts(events, "event_time", ["event_name"], "2 seconds", "1 second")
+    return windowed_event_counts_of(decoded_events(spark, data_dir), "2 seconds", "1 second")
 
 
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from brook.operators import lag as L
 from brook.operators import records as R
 from brook.operators import words as W
 from brook.operators.sketches import heavy_hitters, misra_gries_merge
-from brook.operators.windows import windowed_counts
+from brook.operators.windows import windowed_counts, windowed_word_counts
 from brook.plans.event_jobs import archive_rows
 from brook.sources.broker import archived_records
 from brook.sources.tables import stream_table
@@ -111,7 +111,7 @@ def word_count_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
-def _per_batch_counts(stream: DataFrame, folder: str, keys: list, label: str, every: str = "1 second") -> DataFrame:
+def per_batch_counts(stream: DataFrame, folder: str, keys: list, label: str, every: str = "1 second") -> DataFrame:
     """Counts within each micro-batch, grouped by ``keys``; nothing is carried between batches."""
     table = BatchTable(f"{folder}/result")
 
@@ -123,10 +123,27 @@ def _per_batch_counts(stream: DataFrame, folder: str, keys: list, label: str, ev
     return table.read_all(stream.sparkSession)
 
 
+def word_counts_per_batch(lines: DataFrame, folder: str, every: str = "1 second") -> DataFrame:
+    """Count words within each micro-batch only (``batch_id`` is the trigger), printing each batch.
+
+    Nothing carries over between batches; the per-batch counts are kept in
+    ``folder`` and returned with their batch id.
+    """
+    table = BatchTable(f"{folder}/result")
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        counts = W.word_counts(W.explode_words(df)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        table.write(counts.select("batch_id", "word", "n"), batch_id)
+        show_batch(table.read_latest(df.sparkSession), batch_id, label="word counts")
+
+    _run(lines, f"{folder}/checkpoint", "append", on_batch, every)
+    return table.read_all(lines.sparkSession)
+
+
 def micro_batch_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of socket lines within each one-second arrival batch, printed every second."""
     words = W.explode_words(_socket_stream(spark, data_dir), keep=[floor_time("timestamp", 1).alias("batch_start")])
-    out = _per_batch_counts(words, run_folder(spark, "micro_batch_word_report"), ["batch_start", "word"], "word counts")
+    out = per_batch_counts(words, run_folder(spark, "micro_batch_word_report"), ["batch_start", "word"], "word counts")
     # A batch is an arrival second; combine a second that straddled two triggers.
     return out.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))
 
@@ -134,7 +151,7 @@ def micro_batch_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Socket word counts per 10-second window sliding by 5 seconds, ordered by window."""
     words = W.explode_words(_socket_stream(spark, data_dir), keep=["timestamp"])
-    counts = windowed_counts(words, "timestamp", ["word"], "10 seconds", "5 seconds").orderBy("window_start", "word")
+    counts = windowed_word_counts(words, "10 seconds", "5 seconds").orderBy("window_start", "word")
     table = _complete_snapshot(counts, run_folder(spark, "windowed_word_report"))
     return table.read_latest(spark).orderBy("window_start", "word")
 
@@ -254,7 +271,7 @@ def event_counts_per_arrival_second(spark: SparkSession, data_dir: str) -> DataF
     events = E.decode_events(_records_stream(spark, data_dir))
     keyed = events.select(floor_time("record_time", 1).alias("second"), "event_name")
     folder = run_folder(spark, "event_counts_per_arrival_second")
-    out = _per_batch_counts(keyed, folder, ["second", "event_name"], "event counts")
+    out = per_batch_counts(keyed, folder, ["second", "event_name"], "event counts")
     return out.groupBy("second", "event_name").agg(F.sum("n").alias("n"))
 
 

@@ -9,22 +9,36 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan with fewer partitions than the cluster has cores.
+# Inputs up to this size may be reshuffled to use every core; larger ones never are.
+SPREAD_MAX_BYTES = 4 << 30
 
-    A Parquet file with one row group is read by one task; per-row work
-    after the scan (JSON, regex, splitting) would then run on one core.
-    Large inputs already have many splits and are returned unchanged.
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(p).getLength()
+
+
+def spread(df: DataFrame, size_bytes: int) -> DataFrame:
+    """Spread a small batch scan that has fewer partitions than the cluster has cores.
+
+    A Parquet file with one row group is read by one task, and per-row work
+    after the scan (JSON, regex, splitting) would then run on one core. An
+    input of at most ``SPREAD_MAX_BYTES`` is cheap to reshuffle round-robin;
+    larger inputs already have many splits and are never reshuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if size_bytes <= SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``data_dir`` as a batch frame."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    path = table_path(data_dir, name)
+    return spread(spark.read.parquet(path), input_bytes(spark, path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

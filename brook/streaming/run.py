@@ -71,3 +71,24 @@ def run_until_done(query: StreamingQuery) -> StreamingQuery:
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def run(
+    stream: DataFrame,
+    checkpoint: str,
+    mode: str = "append",
+    foreach_batch: BatchFn | None = None,
+    fmt: str | None = None,
+    path: str | None = None,
+    every: str | None = None,
+    bounded: bool = False,
+    **kwargs,
+) -> StreamingQuery:
+    """Start a stream and keep it running until it stops or fails.
+
+    ``every`` sets a processing-time trigger (the query runs until stopped);
+    ``bounded`` processes the input available now and returns when done.
+    """
+    query = start(stream, checkpoint, mode, foreach_batch=foreach_batch, fmt=fmt, path=path,
+                  every=None if bounded else every, available_now=bounded, **kwargs)
+    return run_until_done(query)

@@ -23,9 +23,16 @@ def show_batch(df: DataFrame, batch_id: int, rows: int = 20, truncate: bool = Tr
     df.show(rows, truncate)
 
 
-def to_console(stream: DataFrame, checkpoint: str, mode: str = "append", rows: int = 20, truncate: bool = True,
-               every: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Print every trigger's result with Spark's console sink."""
+def to_console(stream: DataFrame, checkpoint: str | None = None, mode: str = "append", rows: int = 20,
+               truncate: bool = True, every: str | None = None, available_now: bool = False) -> StreamingQuery | None:
+    """Print a result: every trigger's result for a stream, or the first ``rows`` rows of a table.
+
+    A stream uses Spark's console sink and needs a checkpoint; a batch frame
+    is shown once and returns None.
+    """
+    if not stream.isStreaming:
+        stream.show(rows, truncate)
+        return None
     return start(
         stream,
         checkpoint,
@@ -111,7 +118,7 @@ def to_record_archive(
     value: Column | str = "value",
     available_now: bool = False,
 ) -> StreamingQuery | None:
-    """Write records for ``topic`` to a Parquet archive partitioned by topic partition.
+    """Write records for ``topic`` to a Parquet archive, each with its topic partition.
 
     A stream goes through Spark's file sink, whose commit log makes each
     micro-batch appear exactly once, also after a restart from the

@@ -21,6 +21,15 @@ def test_global_rank_numbers_rows_in_order(spark):
     assert {w: rank for (w, _), rank in got} == {w: i + 1 for i, (w, _) in enumerate(expected)}
 
 
+def test_frequency_ranking_is_in_rank_order(spark):
+    from brook.operators.words import by_frequency
+
+    rows = [(f"w{i}", i % 17) for i in range(300)]
+    ranked = by_frequency(spark.createDataFrame(rows, "word string, n long")).collect()
+    assert [r["rank"] for r in ranked] == list(range(1, 301))
+    assert [(r["n"], r["word"]) for r in ranked] == sorted(((n, w) for w, n in rows), key=lambda x: (-x[0], x[1]))
+
+
 def test_running_max_matches_brute_force_with_hot_and_null_keys(spark):
     rnd = random.Random(3)
     rows = []
