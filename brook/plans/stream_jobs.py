@@ -20,6 +20,7 @@ from brook.operators import events as E
 from brook.operators import lag as L
 from brook.operators import records as R
 from brook.operators import words as W
+from brook.operators.joins import bounded_broadcast
 from brook.operators.sketches import heavy_hitters, misra_gries_merge
 from brook.operators.windows import windowed_counts, windowed_word_counts
 from brook.plans.event_jobs import archive_rows
@@ -322,15 +323,34 @@ def latest_event_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
-def _append_new_keys(stream: DataFrame, folder: str, keys: list[str]) -> BatchTable:
-    """Add each batch's rows whose key the table does not hold yet (a merge on ``keys``)."""
+# Largest per-batch table of (topic, partition) offset ranges that is broadcast.
+MAX_BROADCAST_RANGES = 1_000_000
+
+
+def append_new_records(stream: DataFrame, folder: str) -> BatchTable:
+    """Add each batch's records whose (topic, partition, offset) the table does not hold yet.
+
+    Repeated captures are verbatim copies, so ``distinct`` removes them
+    within the batch. Against the stored table only offsets inside the
+    batch's own range per topic partition are probed, so the merge reads a
+    slice of the table, not all of it, however long the table grows.
+    """
     table = BatchTable(f"{folder}/table", stream.schema)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        fresh = df.dropDuplicates(keys)
+        fresh = df.distinct()
         stored = table.read_all(df.sparkSession, before=batch_id)
         if stored is not None:
-            fresh = fresh.join(stored.select(*keys), keys, "left_anti")
+            ranges = fresh.groupBy("topic", "partition").agg(
+                F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
+            )
+            seen = (
+                stored.select(*E.RECORD_KEY)
+                .join(bounded_broadcast(ranges, MAX_BROADCAST_RANGES), ["topic", "partition"])
+                .where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
+                .select(*E.RECORD_KEY)
+            )
+            fresh = fresh.join(seen, E.RECORD_KEY, "left_anti")
         table.write(fresh, batch_id)
 
     _run(stream, f"{folder}/checkpoint", "append", on_batch)
@@ -340,14 +360,14 @@ def _append_new_keys(stream: DataFrame, folder: str, keys: list[str]) -> BatchTa
 def ingest_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw event records landed once per (topic, partition, offset) with key and value as text."""
     records = R.decode_envelope(_records_stream(spark, data_dir))
-    table = _append_new_keys(records, run_folder(spark, "ingest_event_records"), E.RECORD_KEY)
+    table = append_new_records(records, run_folder(spark, "ingest_event_records"))
     return table.read_all(spark)
 
 
 def ingest_sentence_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw chat records landed once per (topic, partition, offset) with key and line as text."""
     records = R.decode_envelope(_records_stream(spark, data_dir, "sentence_records"), "line", with_type=False)
-    table = _append_new_keys(records, run_folder(spark, "ingest_sentence_records"), E.RECORD_KEY)
+    table = append_new_records(records, run_folder(spark, "ingest_sentence_records"))
     return table.read_all(spark)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brook.sources.tables import input_bytes, spread
+from brook.sources.tables import input_bytes, spread, spread_stream
 
 # Record envelope that Spark's Kafka source produces.
 ENVELOPE = T.StructType(
@@ -119,4 +119,6 @@ def archived_records(
     df = reader.parquet(path).select(*ENVELOPE_COLUMNS)
     if any(s is not None for s in (subscribe, pattern, assign)):
         df = df.where(selector_filter(subscribe, pattern, assign))
-    return df if stream else spread(df, input_bytes(spark, path))
+    if stream:
+        return spread_stream(df, input_bytes(spark, path))
+    return spread(df, input_bytes(spark, path))

@@ -35,6 +35,19 @@ def spread(df: DataFrame, size_bytes: int) -> DataFrame:
     return df
 
 
+def spread_stream(df: DataFrame, size_bytes: int) -> DataFrame:
+    """Spread the micro-batches of a small file stream over every core.
+
+    A file source reads each file as few splits; when the watched input is
+    small, reshuffling a micro-batch round-robin lets per-row work use every
+    core. Large or unbounded inputs (many files, Kafka partitions) are left
+    as they are.
+    """
+    if size_bytes <= SPREAD_MAX_BYTES:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``data_dir`` as a batch frame."""
     path = table_path(data_dir, name)
@@ -51,4 +64,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return spread_stream(reader.parquet(data_dir), input_bytes(spark, table_path(data_dir, name)))

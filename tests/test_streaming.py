@@ -125,3 +125,20 @@ def test_batch_watermark_rule_matches_the_stream(spark):
     assert got == EXPECTED_UPDATE
     late = marked.where(F.col("event_time") < F.col("watermark")).count()
     assert late == 1
+
+
+def test_ingest_merge_adds_each_offset_once_across_batches(spark, scratch_dir):
+    from brook.operators.records import decode_envelope
+    from brook.plans.stream_jobs import append_new_records
+
+    source = f"{scratch_dir}/ingest"
+    at = BASE
+    first = [_line_record(i, f"line {i}", at) for i in range(4)]
+    # The second file repeats offsets 2 and 3 (captured again) and adds 4 and 5.
+    second = [_line_record(i, f"line {i}", at) for i in range(2, 6)]
+    _write_records(spark, source, "part-0", first)
+    _write_records(spark, source, "part-1", second + second[:1])
+    stream = decode_envelope(archived_records(spark, source, stream=True, max_files_per_trigger=1))
+    table = append_new_records(stream, f"{scratch_dir}/ingest-out")
+    rows = table.read_all(spark).collect()
+    assert sorted(r["offset"] for r in rows) == [0, 1, 2, 3, 4, 5]
