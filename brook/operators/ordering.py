@@ -25,7 +25,7 @@ from brook.operators.joins import bounded_broadcast
 # Rows a single order bucket of a key should hold at most, on average.
 DEFAULT_BUCKET_ROWS = 500_000
 # Largest helper table (partition offsets, bucket summaries) that is broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:

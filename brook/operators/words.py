@@ -20,7 +20,7 @@ from brook.operators.joins import bounded_broadcast
 from brook.operators.ordering import global_rank
 
 # Stop-word tables at most this long are broadcast to every task.
-MAX_BROADCAST_STOP_WORDS = 1_000_000
+MAX_BROADCAST_STOP_WORDS = 500_000
 
 
 def record_lines(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

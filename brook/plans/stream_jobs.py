@@ -54,15 +54,27 @@ def _run(stream: DataFrame, checkpoint: str, mode: str, on_batch, every: str | N
 
 
 def _complete_snapshot(
-    stream: DataFrame, folder: str, console: bool = True, restarts: int = 0, every: str | None = None
+    stream: DataFrame,
+    folder: str,
+    console: bool = True,
+    restarts: int = 0,
+    every: str | None = None,
+    print_order: list[str] | None = None,
 ) -> BatchTable:
-    """Run a complete-mode aggregate, storing each trigger's full result and printing it."""
+    """Run a complete-mode aggregate, storing each trigger's full result and printing it.
+
+    ``print_order`` sorts what is printed (the first rows of the result in
+    that order, found with a bounded top-k, not a full sort).
+    """
     table = BatchTable(f"{folder}/result")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         table.write(df, batch_id)
         if console:
-            show_batch(table.read_latest(df.sparkSession), batch_id)
+            latest = table.read_latest(df.sparkSession)
+            if print_order:
+                latest = latest.orderBy(*print_order).limit(20)
+            show_batch(latest, batch_id)
 
     for _ in range(restarts + 1):
         _run(stream, f"{folder}/checkpoint", "complete", on_batch, every)
@@ -153,7 +165,7 @@ def windowed_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Socket word counts per 10-second window sliding by 5 seconds, ordered by window."""
     words = W.explode_words(_socket_stream(spark, data_dir), keep=["timestamp"])
     counts = windowed_word_counts(words, "10 seconds", "5 seconds").orderBy("window_start", "word")
-    table = _complete_snapshot(counts, run_folder(spark, "windowed_word_report"))
+    table = _complete_snapshot(counts, run_folder(spark, "windowed_word_report"), print_order=["window_start", "word"])
     return table.read_latest(spark).orderBy("window_start", "word")
 
 
@@ -324,7 +336,7 @@ def latest_event_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Largest per-batch table of (topic, partition) offset ranges that is broadcast.
-MAX_BROADCAST_RANGES = 1_000_000
+MAX_BROADCAST_RANGES = 200_000
 
 
 def append_new_records(stream: DataFrame, folder: str) -> BatchTable:

@@ -28,24 +28,36 @@ from brook.plans.event_jobs import decoded_events
 from brook.workspace import materialize
 
 # Arrival seconds with a known watermark are broadcast up to this many rows.
-MAX_BROADCAST_SECONDS = 5_000_000
+MAX_BROADCAST_SECONDS = 500_000
 
 
-def with_watermark_at_arrival(events: DataFrame, delay_us: int = 5_000_000, trigger_seconds: int = 1) -> DataFrame:
-    """Add ``batch`` (arrival batch start) and ``watermark`` (in force for that batch, or null)."""
+def with_watermark_at_arrival(
+    events: DataFrame, delay_us: int = 5_000_000, trigger_seconds: int = 1, skew_tolerance_us: int | None = None
+) -> DataFrame:
+    """Add ``batch`` (arrival batch start) and ``watermark`` (in force for that batch, or null).
+
+    With ``skew_tolerance_us`` an event moves the watermark at most as far as
+    its record time plus the tolerance, so a producer whose clock runs ahead
+    cannot push the watermark past everyone else's events.
+    """
     timed = events.withColumn("batch", floor_time("record_time", trigger_seconds))
-    per_batch = timed.groupBy("batch").agg(F.max(F.unix_micros("event_time")).alias("_batch_max"))
+    progress = F.unix_micros("event_time")
+    if skew_tolerance_us is not None:
+        progress = F.least(progress, F.unix_micros("record_time") + skew_tolerance_us)
+    per_batch = timed.groupBy("batch").agg(F.max(progress).alias("_batch_max"))
     per_batch = per_batch.withColumn("_all", F.lit(0)).withColumn("_batch_us", F.unix_micros("batch"))
     prior = running_max(per_batch, ["_all"], "_batch_us", F.col("_batch_max"), "_prior_max", inclusive=False)
     marks = prior.select("batch", F.timestamp_micros(F.col("_prior_max") - delay_us).alias("watermark"))
     return timed.join(bounded_broadcast(marks, MAX_BROADCAST_SECONDS), "batch", "left")
 
 
-def _watermarked_events(spark: SparkSession, data_dir: str, delay_us: int) -> DataFrame:
+def _watermarked_events(
+    spark: SparkSession, data_dir: str, delay_us: int, skew_tolerance_us: int | None = None
+) -> DataFrame:
     events = decoded_events(spark, data_dir).where(F.col("event_time").isNotNull())
     # Decoded once: the watermark steps and the final counts all read this.
     timed = materialize(events.select("event_name", "event_time", "record_time"))
-    return with_watermark_at_arrival(timed, delay_us)
+    return with_watermark_at_arrival(timed, delay_us, skew_tolerance_us=skew_tolerance_us)
 
 
 def accepted_window_counts(marked: DataFrame, size: str, slide: str) -> DataFrame:
@@ -87,6 +99,33 @@ def watermark_drop_audit(spark: SparkSession, data_dir: str, delay_us: int = 5_0
     return audit.withColumn("rejected_share", F.col("rejected") / F.col("events"))
 
 
+def guarded_watermark_drop_audit(
+    spark: SparkSession, data_dir: str, delay_us: int = 5_000_000, skew_tolerance_us: int = 0
+) -> DataFrame:
+    """``watermark_drop_audit`` with a watermark guarded against fast producer clocks.
+
+    Each event advances the watermark by at most its record time plus
+    ``skew_tolerance_us``; the rest of the rule is unchanged. Comparing it
+    with the unguarded audit shows how many rejections clock skew caused.
+    """
+    marked = _watermarked_events(spark, data_dir, delay_us, skew_tolerance_us)
+    late = F.col("watermark").isNotNull() & (F.col("event_time") < F.col("watermark"))
+    audit = marked.groupBy("event_name").agg(F.count(F.lit(1)).alias("events"), F.count_if(late).alias("rejected"))
+    return audit.withColumn("rejected_share", F.col("rejected") / F.col("events"))
+
+
+def guarded_windowed_event_report(
+    spark: SparkSession,
+    data_dir: str,
+    size: str = "2 seconds",
+    slide: str = "1 second",
+    delay_us: int = 5_000_000,
+    skew_tolerance_us: int = 0,
+) -> DataFrame:
+    """``windowed_event_report`` under the clock-skew-guarded watermark."""
+    return accepted_window_counts(_watermarked_events(spark, data_dir, delay_us, skew_tolerance_us), size, slide)
+
+
 def windowed_event_counts_stream(
     events: DataFrame, size: str = "2 seconds", slide: str = "1 second", delay: str = "5 seconds"
 ) -> DataFrame:

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brook.functions.text import file_lines, is_visible_file, line_count, word_count
+from brook.operators.joins import bounded_broadcast
+
+# Distinct file contents up to this many are broadcast when finding originals.
+MAX_BROADCAST_FILES = 200_000
 
 
 def visible_files(files: DataFrame) -> DataFrame:
@@ -65,7 +69,8 @@ def repeated_files(files: DataFrame) -> DataFrame:
     originals = keyed.groupBy("_digest", "_bytes").agg(
         F.min(F.struct("modified", "path")).alias("_first")
     )
-    joined = keyed.join(originals, ["_digest", "_bytes"])
+    # A large file list joins by shuffle; adaptive execution splits a hot digest.
+    joined = keyed.join(bounded_broadcast(originals, MAX_BROADCAST_FILES), ["_digest", "_bytes"])
     return joined.where(F.col("path") != F.col("_first.path")).select(
         "path", F.col("_first.path").alias("original_path")
     )

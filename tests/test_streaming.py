@@ -142,3 +142,12 @@ def test_ingest_merge_adds_each_offset_once_across_batches(spark, scratch_dir):
     table = append_new_records(stream, f"{scratch_dir}/ingest-out")
     rows = table.read_all(spark).collect()
     assert sorted(r["offset"] for r in rows) == [0, 1, 2, 3, 4, 5]
+
+
+def test_guarded_watermark_ignores_a_fast_producer_clock(spark):
+    rows = [_event(0, "A", 10.0, 10), _event(1, "A", 3600.0, 11), _event(2, "A", 11.0, 12), _event(3, "B", 12.5, 13)]
+    events = E.decode_events(spark.createDataFrame(rows, ENVELOPE)).select("event_name", "event_time", "record_time")
+    late = F.col("event_time") < F.col("watermark")
+    plain = with_watermark_at_arrival(events, 5_000_000).where(late).count()
+    guarded = with_watermark_at_arrival(events, 5_000_000, skew_tolerance_us=0).where(late).count()
+    assert (plain, guarded) == (2, 0)
