@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brook.functions.time import floor_time
-from brook.operators import events as E
 from brook.operators.joins import bounded_broadcast
 from brook.operators.ordering import running_max
 from brook.operators.windows import allow_lateness, windowed_counts
@@ -136,8 +135,3 @@ def windowed_event_counts_stream(
     """
     timed = allow_lateness(events.where(F.col("event_time").isNotNull()), "event_time", delay)
     return windowed_counts(timed, "event_time", ["event_name"], size, slide)
-
-
-def decoded_event_stream(records: DataFrame) -> DataFrame:
-    """Decoded events of a record stream (for ``windowed_event_counts_stream``)."""
-    return E.decode_events(records)

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import pytest
 
 from brook.plans import landing_jobs
-from brook.sources.broker import ENVELOPE, archived_records, selector_filter, selector_options
+from brook.sources.broker import ENVELOPE, selector_filter, selector_options
 from brook.streaming.sinks import archive_envelope, kafka_records, to_console
 
 
