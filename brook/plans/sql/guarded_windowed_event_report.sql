@@ -1,39 +1,42 @@
-WITH raw AS (
-  SELECT topic, "partition", "offset", "timestamp" AS record_time, "key" AS raw_key, value AS raw_value,
-         COALESCE(TRY(decode(value)), replace(regexp_replace(CAST(value AS VARCHAR), '\\x[89A-F][0-9A-F]', '�', 'g'), '\x22', '"')) AS payload
-  FROM event_records
-), obj AS (
-  SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS doc FROM raw
-), fields AS (
-  SELECT *, json_extract_string(doc, '$.EventName') AS event_name,
-         json_extract_string(doc, '$.EventTime') AS event_time_text,
-         json_extract_string(doc, '$.Value') AS event_value
-  FROM obj
-), ev AS (
-  SELECT *, CASE WHEN regexp_full_match(event_time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
-                 THEN TRY_CAST(event_time_text AS TIMESTAMP) END AS event_time
-  FROM fields
-), events AS (
-  SELECT *, epoch_us(record_time) - epoch_us(event_time) AS lag_us FROM ev
-), distinct_events AS (
-  SELECT * FROM events QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
-), valid AS (
-  SELECT *, CAST(event_value AS BIGINT) AS serial FROM events
-  WHERE event_name IS NOT NULL AND event_time IS NOT NULL AND regexp_full_match(event_value, '[0-9]+')
-), timed AS (
-  SELECT event_name, event_time, record_time, epoch_us(record_time) // 1000000 AS batch_s
-  FROM events WHERE event_time IS NOT NULL
-), per_batch AS (
-  SELECT batch_s, max(least(epoch_us(event_time), epoch_us(record_time))) AS batch_max FROM timed GROUP BY batch_s
-), marks AS (
-  SELECT batch_s, max(batch_max) OVER (ORDER BY batch_s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000000 AS wm
-  FROM per_batch
-), marked AS (
-  SELECT timed.*, marks.wm FROM timed JOIN marks USING (batch_s)
-), pairs AS (
-  SELECT event_name, wm, time_bucket(INTERVAL 1 SECOND, event_time) - k * INTERVAL 1 SECOND AS s
-  FROM marked, range(2) r(k)
-)
-SELECT s AS window_start, s + INTERVAL 2 SECOND AS window_end, event_name, count(*) AS n
-FROM pairs WHERE wm IS NULL OR epoch_us(s + INTERVAL 2 SECOND) > wm
-GROUP BY ALL
+SELECT * REPLACE ("window_start" AT TIME ZONE 'UTC' AS "window_start", "window_end" AT TIME ZONE 'UTC' AS "window_end")
+FROM (
+  WITH raw AS (
+    SELECT topic, "partition", "offset", "timestamp" AS record_time, "key" AS raw_key, value AS raw_value,
+           COALESCE(TRY(decode(value)), replace(regexp_replace(CAST(value AS VARCHAR), '\\x[89A-F][0-9A-F]', '�', 'g'), '\x22', '"')) AS payload
+    FROM event_records
+  ), obj AS (
+    SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS doc FROM raw
+  ), fields AS (
+    SELECT *, json_extract_string(doc, '$.EventName') AS event_name,
+           json_extract_string(doc, '$.EventTime') AS event_time_text,
+           json_extract_string(doc, '$.Value') AS event_value
+    FROM obj
+  ), ev AS (
+    SELECT *, CASE WHEN regexp_full_match(event_time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+                   THEN TRY_CAST(event_time_text AS TIMESTAMP) END AS event_time
+    FROM fields
+  ), events AS (
+    SELECT *, epoch_us(record_time) - epoch_us(event_time) AS lag_us FROM ev
+  ), distinct_events AS (
+    SELECT * FROM events QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+  ), valid AS (
+    SELECT *, CAST(event_value AS BIGINT) AS serial FROM events
+    WHERE event_name IS NOT NULL AND event_time IS NOT NULL AND regexp_full_match(event_value, '[0-9]+')
+  ), timed AS (
+    SELECT event_name, event_time, record_time, epoch_us(record_time) // 1000000 AS batch_s
+    FROM events WHERE event_time IS NOT NULL
+  ), per_batch AS (
+    SELECT batch_s, max(least(epoch_us(event_time), epoch_us(record_time))) AS batch_max FROM timed GROUP BY batch_s
+  ), marks AS (
+    SELECT batch_s, max(batch_max) OVER (ORDER BY batch_s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000000 AS wm
+    FROM per_batch
+  ), marked AS (
+    SELECT timed.*, marks.wm FROM timed JOIN marks USING (batch_s)
+  ), pairs AS (
+    SELECT event_name, wm, time_bucket(INTERVAL 1 SECOND, event_time) - k * INTERVAL 1 SECOND AS s
+    FROM marked, range(2) r(k)
+  )
+  SELECT s AS window_start, s + INTERVAL 2 SECOND AS window_end, event_name, count(*) AS n
+  FROM pairs WHERE wm IS NULL OR epoch_us(s + INTERVAL 2 SECOND) > wm
+  GROUP BY ALL
+) AS result
