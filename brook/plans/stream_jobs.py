@@ -99,10 +99,27 @@ def topic_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restart_running_word_counts(spark: SparkSession, data_dir: str, restarts: int = 2) -> DataFrame:
     """Running word count over the chat records, stopped and restarted from its checkpoint."""
-    lines = W.record_lines(_records_stream(spark, data_dir, "sentence_records"))
-    counts = W.word_counts(W.explode_words(lines))
     folder = run_folder(spark, "restart_running_word_counts")
-    return _complete_snapshot(counts, folder, console=False, restarts=restarts).read_latest(spark)
+    for _ in range(restarts + 1):
+        result = resume_word_counts(_records_stream(spark, data_dir, "sentence_records"), folder)
+    return result
+
+
+def resume_word_counts(records: DataFrame, folder: str) -> DataFrame:
+    """Run (or resume) the running word count of a record stream, kept under ``folder``.
+
+    Processes what the source holds now and stops; the checkpoint records
+    the offsets and the counts, so the next call reads only new records.
+    Returns the counts so far.
+    """
+    counts = W.word_counts(W.explode_words(W.record_lines(records)))
+    return _complete_snapshot(counts, folder, console=False).read_latest(records.sparkSession)
+
+
+def resume_event_counts(records: DataFrame, folder: str) -> DataFrame:
+    """Run (or resume) the running count per event name of a record stream, kept under ``folder``."""
+    counts = E.event_counts(E.decode_events(records))
+    return _complete_snapshot(counts, folder, console=False).read_latest(records.sparkSession)
 
 
 def word_count_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,9 +248,10 @@ def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restart_event_counts(spark: SparkSession, data_dir: str, restarts: int = 2) -> DataFrame:
     """Running count per event name, stopped and restarted from its checkpoint."""
-    counts = E.event_counts(E.decode_events(_records_stream(spark, data_dir)))
     folder = run_folder(spark, "restart_event_counts")
-    return _complete_snapshot(counts, folder, console=False, restarts=restarts).read_latest(spark)
+    for _ in range(restarts + 1):
+        result = resume_event_counts(_records_stream(spark, data_dir), folder)
+    return result
 
 
 def event_report(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("A", "B")) -> DataFrame:
