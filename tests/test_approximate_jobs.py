@@ -57,3 +57,33 @@ def test_lag_percentiles_are_lags_near_the_exact_rank(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(values) if v == r[col]]
             assert ranks, (r["event_name"], col)
             assert min(abs(k - target) for k in ranks) <= 0.01 * m + 1e-9, (r["event_name"], col)
+
+
+def _python_normalised_counts(data_dir):
+    import re
+    import unicodedata
+
+    table = pq.read_table(f"{data_dir}/sentence_records.parquet", columns=["value"]).to_pylist()
+    # Characters with the Unicode White_Space property.
+    space_run = re.compile(r"[\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+    counts = Counter()
+    for row in table:
+        if row["value"] is None:
+            continue
+        for token in space_run.split(row["value"].decode("utf-8", errors="replace")):
+            t = unicodedata.normalize("NFKC", token).lower()
+            start, end = 0, len(t)
+            while start < end and not t[start].isalnum():
+                start += 1
+            while end > start and not t[end - 1].isalnum():
+                end -= 1
+            if t[start:end]:
+                counts[t[start:end]] += 1
+    return counts
+
+
+def test_normalised_counts_match_python_on_the_chat_table(spark, sf001):
+    from brook.plans import text_jobs
+
+    got = {r["word"]: r["n"] for r in text_jobs.normalized_word_counts(spark, sf001).collect()}
+    assert got == dict(_python_normalised_counts(sf001))
