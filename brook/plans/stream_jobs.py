@@ -368,7 +368,7 @@ def append_new_records(stream: DataFrame, folder: str) -> BatchTable:
     table = BatchTable(f"{folder}/table", stream.schema)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        fresh = df.distinct()
+        fresh = df.distinct().persist()
         stored = table.read_all(df.sparkSession, before=batch_id)
         if stored is not None:
             ranges = fresh.groupBy("topic", "partition").agg(
@@ -380,8 +380,10 @@ def append_new_records(stream: DataFrame, folder: str) -> BatchTable:
                 .where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
                 .select(*E.RECORD_KEY)
             )
-            fresh = fresh.join(seen, E.RECORD_KEY, "left_anti")
-        table.write(fresh, batch_id)
+            table.write(fresh.join(seen, E.RECORD_KEY, "left_anti"), batch_id)
+        else:
+            table.write(fresh, batch_id)
+        fresh.unpersist()
 
     _run(stream, f"{folder}/checkpoint", "append", on_batch)
     return table

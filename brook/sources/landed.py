@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from brook.functions.text import file_lines, is_visible_file, line_count, word_count
 from brook.operators.joins import bounded_broadcast
+from brook.workspace import materialize
 
 # Distinct file contents up to this many are broadcast when finding originals.
 MAX_BROADCAST_FILES = 200_000
@@ -60,11 +61,14 @@ def repeated_files(files: DataFrame) -> DataFrame:
     partial aggregate, so a group with many copies is combined on every
     task.
     """
-    keyed = visible_files(files).where(F.col("content") != "").select(
-        "path",
-        "modified",
-        F.sha2("content", 256).alias("_digest"),
-        F.octet_length("content").alias("_bytes"),
+    # Contents are hashed once; the digests are written and every later step reads them.
+    keyed = materialize(
+        visible_files(files).where(F.col("content") != "").select(
+            "path",
+            "modified",
+            F.sha2("content", 256).alias("_digest"),
+            F.octet_length("content").alias("_bytes"),
+        )
     )
     originals = keyed.groupBy("_digest", "_bytes").agg(
         F.min(F.struct("modified", "path")).alias("_first")
