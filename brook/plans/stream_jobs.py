@@ -67,9 +67,10 @@ def _complete_snapshot(
     that order, found with a bounded top-k, not a full sort).
     """
     table = BatchTable(f"{folder}/result")
+    store = table.snapshot_writer()
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        table.write(df, batch_id)
+        store(df, batch_id)
         if console:
             latest = table.read_latest(df.sparkSession)
             if print_order:

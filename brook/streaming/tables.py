@@ -7,10 +7,11 @@ changes nothing:
 
 * ``BatchTable`` keeps one folder per batch (``batch=<id>``); readers see
   the union of the batches, or only the latest for full snapshots.
-* ``VersionedTable`` keeps one full version per batch (``v=<id>``), each
+* ``VersionedTable`` writes one full version per batch (``v=<id>``), each
   computed from the latest version older than the batch. That gives merge
   and upsert semantics on plain Parquet: copy-on-write, like a table format
-  rewriting the files a MERGE touches.
+  rewriting the files a MERGE touches. Versions that no retry can need any
+  more are deleted, if this table object wrote them.
 """
 
 from __future__ import annotations
@@ -28,6 +29,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def committed_ids(spark: SparkSession, base: str, prefix: str) -> list[int]:
     """Ids of sub-folders ``<prefix><id>`` of ``base`` whose write job committed."""
     fs, root = _fs(spark, base)
@@ -81,10 +88,20 @@ class BatchTable:
         return reader.parquet(self.folder(ids[-1]))
 
     def snapshot_writer(self) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function storing each batch (a complete-mode result)."""
+        """A ``foreachBatch`` function storing each batch's full result (complete mode).
+
+        Once a snapshot is written, the older snapshots this writer made are
+        deleted, so storage holds one full result, not one per trigger.
+        """
+        written: list[int] = []
 
         def write(df: DataFrame, batch_id: int) -> None:
             self.write(df, batch_id)
+            for old in [i for i in written if i < batch_id]:
+                _delete(df.sparkSession, self.folder(old))
+                written.remove(old)
+            if batch_id not in written:
+                written.append(batch_id)
 
         return write
 
@@ -97,6 +114,7 @@ class VersionedTable:
     def __init__(self, base: str, schema: T.StructType):
         self.base = base.rstrip("/")
         self.schema = schema
+        self._written: list[int] = []
 
     def folder(self, version: int) -> str:
         return f"{self.base}/{self.prefix}{version}"
@@ -120,10 +138,19 @@ class VersionedTable:
         retried batch recomputes the same version from the same input.
         """
         spark = batch.sparkSession
+        older = [i for i in committed_ids(spark, self.base, self.prefix) if i < batch_id]
         previous = self.latest_before(spark, batch_id)
         combine(previous, batch).select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             self.folder(batch_id)
         )
+        # A retry of this batch needs the version before it; versions older
+        # than that, written by this table object, are no longer read.
+        keep = older[-1] if older else None
+        for old in [i for i in self._written if keep is not None and i < keep]:
+            _delete(spark, self.folder(old))
+            self._written.remove(old)
+        if batch_id not in self._written:
+            self._written.append(batch_id)
 
 
 def add_counts(keys: list[str], count_col: str = "n") -> Callable[[DataFrame, DataFrame], DataFrame]:

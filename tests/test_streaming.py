@@ -151,3 +151,18 @@ def test_guarded_watermark_ignores_a_fast_producer_clock(spark):
     plain = with_watermark_at_arrival(events, 5_000_000).where(late).count()
     guarded = with_watermark_at_arrival(events, 5_000_000, skew_tolerance_us=0).where(late).count()
     assert (plain, guarded) == (2, 0)
+
+
+def test_superseded_versions_and_snapshots_are_removed(spark, scratch_dir):
+    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
+    table = VersionedTable(f"{scratch_dir}/merged", schema)
+    batch = spark.createDataFrame([("a", 1)], schema)
+    for i in range(4):
+        table.apply(batch, i, add_counts(["word"]))
+    assert sorted(int(p.name[2:]) for p in __import__("pathlib").Path(f"{scratch_dir}/merged").iterdir()) == [2, 3]
+    assert table.read(spark).first()["n"] == 4
+    snapshots = BatchTable(f"{scratch_dir}/snap")
+    write = snapshots.snapshot_writer()
+    for i in range(3):
+        write(batch, i)
+    assert snapshots.ids(spark) == [2]
