@@ -71,3 +71,12 @@ def test_published_keys_stay_in_one_partition(spark, sf001):
     to_record_archive(rows, f"{out}/a", "plant.events.export", key="key")
     per_key = archived_records(spark, f"{out}/a").groupBy("key").agg(F.countDistinct("partition").alias("p"))
     assert per_key.where("p > 1").count() == 0
+
+
+def test_per_batch_counts_sum_to_the_running_count(spark, sf001):
+    from pyspark.sql import functions as F
+
+    per_batch = _run(stream_jobs.micro_batch_word_report, spark, sf001)
+    summed = {r["word"]: r["n"] for r in per_batch.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    running = {r["word"]: r["n"] for r in _run(stream_jobs.running_word_report, spark, sf001).collect()}
+    assert summed == running
