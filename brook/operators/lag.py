@@ -102,3 +102,19 @@ def late_events(events: DataFrame, late_us: int = LATE_US) -> DataFrame:
     return events.where(_late(late_us)).select(
         "topic", "partition", "offset", "event_name", "event_time", "record_time", "lag_us"
     )
+
+
+def clock_skew(events: DataFrame, far_us: int = 60_000_000) -> DataFrame:
+    """Per event name: events whose time is after their own record time, and by how much.
+
+    ``ahead`` counts events stamped after they reached the broker (a
+    producer clock running fast); ``far_ahead`` those more than ``far_us``
+    ahead, which push an event-time watermark past everyone else's events.
+    """
+    with_lag = events.where(F.col("lag_us").isNotNull())
+    return with_lag.groupBy("event_name").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("lag_us") < 0).alias("ahead"),
+        F.count_if(F.col("lag_us") < -far_us).alias("far_ahead"),
+        F.max(-F.col("lag_us")).alias("max_ahead_us"),
+    )

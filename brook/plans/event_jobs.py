@@ -62,6 +62,11 @@ def late_share_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.late_share_per_minute(distinct_decoded_events(spark, data_dir, ["record_time", "lag_us"]))
 
 
+def event_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event name: events stamped after they reached the broker, and the largest lead."""
+    return L.clock_skew(distinct_decoded_events(spark, data_dir, ["event_name", "lag_us"]))
+
+
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that reached the broker more than 5 seconds after their event time."""
     columns = ["event_name", "event_time", "record_time", "lag_us"]
