@@ -83,7 +83,9 @@ def add_order_buckets(
     Also returns an upper bound on the number of (key, bucket) pairs, from one
     small job over the per-key statistics (None when there are too many keys
     to broadcast them): every per-bucket table built later is at most that
-    long, so it can be broadcast without counting it.
+    long, so it can be broadcast without counting it. The bound is 0 when no
+    key exceeds ``target_rows``: then every key is one bucket and nothing
+    needs carrying between buckets.
     """
     stats = df.groupBy(*keys).agg(
         F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"), F.count(F.lit(1)).alias("_rows")
@@ -94,11 +96,15 @@ def add_order_buckets(
             F.lit(1.0), (F.col("_hi") - F.col("_lo") + 1).cast("double") * target_rows / F.col("_rows")
         ),
     )
-    sizes = stats.agg(F.count(F.lit(1)).alias("k"), F.sum("_rows").alias("n")).first()
+    sizes = stats.agg(
+        F.count(F.lit(1)).alias("k"), F.sum("_rows").alias("n"), F.max("_rows").alias("largest")
+    ).first()
     key_count, row_count = sizes["k"], sizes["n"] or 0
     small = key_count <= MAX_BROADCAST_ROWS
     # Each key spans at most rows/target + 1 buckets of its width.
     bound = row_count // target_rows + 2 * key_count if small else None
+    if (sizes["largest"] or 0) <= target_rows:
+        bound = 0
     lookup = stats.select(*keys, "_lo", "_width")
     joined = _null_safe_join(df, F.broadcast(lookup) if small else lookup, keys)
     bucketed = joined.withColumn(
@@ -133,6 +139,9 @@ def prefix_max_in_buckets(
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
     local = b.withColumn("_local_max", F.max("_v").over(w))
+    if bucket_bound == 0:
+        # One bucket per key: there is nothing before the first bucket to carry.
+        return local.withColumnRenamed("_local_max", out).drop("_v")
     summary = b.groupBy(*keys, "_bucket").agg(F.max("_v").alias("_bucket_max"))
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, "_bucket", F.max("_bucket_max").over(earlier).alias("_carry"))
