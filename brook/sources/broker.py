@@ -120,5 +120,5 @@ def archived_records(
     if any(s is not None for s in (subscribe, pattern, assign)):
         df = df.where(selector_filter(subscribe, pattern, assign))
     if stream:
-        return spread_stream(df, input_bytes(spark, path))
-    return spread(df, input_bytes(spark, path))
+        return spread_stream(df, input_bytes(spark, path, file_glob))
+    return spread(df, lambda: input_bytes(spark, path, file_glob))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,24 +15,36 @@ def table_path(data_dir: str, name: str) -> str:
 SPREAD_MAX_BYTES = 4 << 30
 
 
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path``."""
+def input_bytes(spark: SparkSession, path: str, glob: str | None = None) -> int:
+    """Size of the file ``path``, or of the files directly in folder ``path`` (matching ``glob``).
+
+    One listing of one folder level, as a file source makes itself; folders
+    are not descended into.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(p).getLength()
+    if glob:
+        statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(p, glob)) or []
+    elif fs.getFileStatus(p).isFile():
+        return fs.getFileStatus(p).getLen()
+    else:
+        statuses = fs.listStatus(p)
+    return sum(st.getLen() for st in statuses if st.isFile())
 
 
-def spread(df: DataFrame, size_bytes: int) -> DataFrame:
+def spread(df: DataFrame, size_bytes: Callable[[], int]) -> DataFrame:
     """Spread a small batch scan that has fewer partitions than the cluster has cores.
 
     A Parquet file with one row group is read by one task, and per-row work
     after the scan (JSON, regex, splitting) would then run on one core. An
-    input of at most ``SPREAD_MAX_BYTES`` is cheap to reshuffle round-robin;
-    larger inputs already have many splits and are never reshuffled.
+    input of at most ``SPREAD_MAX_BYTES`` is cheap to reshuffle round-robin.
+    An input with at least as many partitions as cores is returned as it is
+    without measuring it, so large inputs cost no extra listing and are
+    never reshuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if size_bytes <= SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < cores and size_bytes() <= SPREAD_MAX_BYTES:
         return df.repartition(cores)
     return df
 
@@ -51,7 +65,7 @@ def spread_stream(df: DataFrame, size_bytes: int) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``data_dir`` as a batch frame."""
     path = table_path(data_dir, name)
-    return spread(spark.read.parquet(path), input_bytes(spark, path))
+    return spread(spark.read.parquet(path), lambda: input_bytes(spark, path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,4 +78,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return spread_stream(reader.parquet(data_dir), input_bytes(spark, table_path(data_dir, name)))
+    return spread_stream(reader.parquet(data_dir), input_bytes(spark, data_dir, f"{name}*.parquet"))
