@@ -57,6 +57,9 @@ class BatchTable:
     def __init__(self, base: str, schema: T.StructType | None = None):
         self.base = base.rstrip("/")
         self.schema = schema
+        # Committed batch ids: listed once, then kept up to date by ``write``,
+        # so a long stream does not list its table on every batch.
+        self._ids: list[int] | None = None
 
     def folder(self, batch_id: int) -> str:
         return f"{self.base}/{self.prefix}{batch_id}"
@@ -67,9 +70,17 @@ class BatchTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.folder(batch_id))
+        if self._ids is not None and batch_id not in self._ids:
+            self._ids = sorted([*self._ids, batch_id])
 
     def ids(self, spark: SparkSession) -> list[int]:
-        return committed_ids(spark, self.base, self.prefix)
+        if self._ids is None:
+            self._ids = committed_ids(spark, self.base, self.prefix)
+        return list(self._ids)
+
+    def _forget(self, batch_id: int) -> None:
+        if self._ids is not None and batch_id in self._ids:
+            self._ids.remove(batch_id)
 
     def read_all(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """Union of all committed batches (older than ``before`` if given), or None."""
@@ -100,6 +111,7 @@ class BatchTable:
             for old in [i for i in written if i < batch_id]:
                 _delete(df.sparkSession, self.folder(old))
                 written.remove(old)
+                self._forget(old)
             if batch_id not in written:
                 written.append(batch_id)
 
