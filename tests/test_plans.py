@@ -35,3 +35,14 @@ def test_only_needed_json_fields_are_extracted(spark, sf001):
 def test_top_k_is_a_bounded_sort(spark, sf001):
     plan = _plan(text_jobs.popular_landed_words(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_global_rank_shuffles_its_input_once(spark, sf001):
+    df = text_jobs.words_by_frequency(spark, sf001)
+    df.collect()
+    plan = _plan(df)
+    final = plan.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+    lines = final.splitlines()
+    real = [line for line in lines if "Exchange rangepartitioning" in line and "ReusedExchange" not in line]
+    reused = [line for line in lines if "ReusedExchange" in line and "rangepartitioning" in line]
+    assert len(real) == 1 and len(reused) == 1
