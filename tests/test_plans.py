@@ -46,3 +46,11 @@ def test_global_rank_shuffles_its_input_once(spark, sf001):
     real = [line for line in lines if "Exchange rangepartitioning" in line and "ReusedExchange" not in line]
     reused = [line for line in lines if "ReusedExchange" in line and "rangepartitioning" in line]
     assert len(real) == 1 and len(reused) == 1
+
+
+def test_late_filter_runs_before_the_dedup_shuffle(spark, sf001):
+    lines = _plan(event_jobs.late_events(spark, sf001)).splitlines()
+    shuffle = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    late_filter = next(i for i, line in enumerate(lines) if "Filter" in line and "5000000" in line)
+    # The plan prints parents first, so a larger index is closer to the scan.
+    assert late_filter > shuffle
