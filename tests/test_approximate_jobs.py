@@ -6,8 +6,10 @@ import math
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from brook.plans import event_jobs, stream_jobs
+from conftest import data_root
 
 
 def _chat_words(data_dir):
@@ -21,18 +23,22 @@ def _chat_words(data_dir):
     return per_topic
 
 
-def test_distinct_words_estimate_within_five_percent(spark, sf001):
-    exact = {t: len(set(ws)) for t, ws in _chat_words(sf001).items()}
-    got = {r["topic"]: r["distinct_words"] for r in stream_jobs.distinct_words_approx(spark, sf001).collect()}
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_words_estimate_within_five_percent(spark, folder):
+    data_dir = str(data_root() / folder)
+    exact = {t: len(set(ws)) for t, ws in _chat_words(data_dir).items()}
+    got = {r["topic"]: r["distinct_words"] for r in stream_jobs.distinct_words_approx(spark, data_dir).collect()}
     assert got.keys() == exact.keys()
     for topic, n in exact.items():
         assert abs(got[topic] - n) <= 0.05 * n
 
 
-def test_heavy_hitters_bounds(spark, sf001):
-    counts = Counter(w for ws in _chat_words(sf001).values() for w in ws)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_heavy_hitters_bounds(spark, folder):
+    data_dir = str(data_root() / folder)
+    counts = Counter(w for ws in _chat_words(data_dir).values() for w in ws)
     total = sum(counts.values())
-    got = {r["word"]: r["n_est"] for r in stream_jobs.heavy_hitter_words_approx(spark, sf001).collect()}
+    got = {r["word"]: r["n_est"] for r in stream_jobs.heavy_hitter_words_approx(spark, data_dir).collect()}
     for word, f in counts.items():
         if f >= 0.01 * total:
             assert word in got
@@ -42,12 +48,14 @@ def test_heavy_hitters_bounds(spark, sf001):
         assert abs(est - counts[word]) <= 0.001 * total
 
 
-def test_lag_percentiles_are_lags_near_the_exact_rank(spark, sf001):
-    decoded = event_jobs.distinct_decoded_events(spark, sf001, ["event_name", "lag_us"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lag_percentiles_are_lags_near_the_exact_rank(spark, folder):
+    data_dir = str(data_root() / folder)
+    decoded = event_jobs.distinct_decoded_events(spark, data_dir, ["event_name", "lag_us"])
     lags = {}
     for r in decoded.where("lag_us is not null").collect():
         lags.setdefault(r["event_name"], []).append(r["lag_us"])
-    got = event_jobs.lag_percentiles_approx(spark, sf001).collect()
+    got = event_jobs.lag_percentiles_approx(spark, data_dir).collect()
     assert {r["event_name"] for r in got} == set(lags)
     for r in got:
         values = sorted(lags[r["event_name"]])
@@ -82,8 +90,10 @@ def _python_normalised_counts(data_dir):
     return counts
 
 
-def test_normalised_counts_match_python_on_the_chat_table(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_normalised_counts_match_python_on_the_chat_table(spark, folder):
+    data_dir = str(data_root() / folder)
     from brook.plans import text_jobs
 
-    got = {r["word"]: r["n"] for r in text_jobs.normalized_word_counts(spark, sf001).collect()}
-    assert got == dict(_python_normalised_counts(sf001))
+    got = {r["word"]: r["n"] for r in text_jobs.normalized_word_counts(spark, data_dir).collect()}
+    assert got == dict(_python_normalised_counts(data_dir))
