@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame transforms for words, events, records, lag, windows, ordering and sketches."""
