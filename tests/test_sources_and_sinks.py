@@ -87,3 +87,12 @@ def test_landed_lines_are_numbered_per_file(spark, scratch_dir):
     landing_jobs.ingest_landed_lines(spark, watched, table, checkpoint)
     rows = sorted((os.path.basename(r["path"]), r["line_no"], r["value"]) for r in landing_jobs.read_landed_lines(spark, table).collect())
     assert rows == [("a.txt", 1, ""), ("a.txt", 2, "x"), ("a.txt", 3, ""), ("a.txt", 4, "y"), ("b.txt", 1, "z")]
+
+
+def test_text_scan_splits_all_line_endings_and_skips_hidden_files(spark, scratch_dir):
+    from brook.sources.text import text_scan
+
+    folder = f"{scratch_dir}/text"
+    _land(folder, "a.txt", "a\rb\r\nc\n\nd", 1_700_000_000)
+    _land(folder, "_part.tmp", "hidden\n", 1_700_000_001)
+    assert sorted(r["value"] for r in text_scan(spark, folder).collect()) == ["", "a", "b", "c", "d"]
