@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from brook.llm.frames import read_table, whole_texts
 from brook.llm.tokenizer import load_encoder
+from brook.llm.words import in_blocks
 
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
-#: Tokens that a task gathers before it packs them: 16 MB of ids.
-BLOCK_TOKENS = 4_000_000
+#: Tokens that a task gathers before it packs them: 4 MB of ids, some 500 windows.
+BLOCK_TOKENS = 1_000_000
 #: A window with more free tokens than this share of its size stays open for the next block.
 LOOSE_SHARE = 1 / 64
 #: Sequence numbers of one task start at its partition number shifted by so many bits.
@@ -139,7 +140,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048
         rest: list[Piece] = []
         full: list[list[Piece]] = []
         rest_tokens = full_tokens = 0
-        for batch in batches:
+        for batch in in_blocks(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = np.array([*encode(text.as_py()), end_id], dtype="<u4")
                 whole = len(ids) - len(ids) % window

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brook.llm.frames import read_table, whole_texts
+from brook.llm.words import in_blocks
 
 KINDS = ("email", "ip", "card", "phone")
 #: Label 0 is no personal data.
@@ -287,7 +288,7 @@ def find_personal_data(
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_blocks(batches):
             texts = batch.column("text").to_pylist()
             each = find_spans(shared.value, texts)
             named = [[[{"kind": KINDS[k], "start": a, "end": b} for k, a, b in part] for part in column] for column in zip(*each, strict=True)]

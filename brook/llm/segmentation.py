@@ -19,7 +19,7 @@ from brook.llm.words import WORD_BASES, RangeHash, in_blocks
 SPACE = "▁"
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 #: Lattice nodes that a worker remembers.
-REMEMBERED_NODES = 1_500_000
+REMEMBERED_NODES = 600_000
 SCHEMA = "doc_id long, sample int, token_ids binary, log_probability double, inclusion double"
 
 

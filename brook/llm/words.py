@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are worked on at a time.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 #: Odd multipliers of the polynomial hashes over bytes and over words.
 BYTE_BASE = 0xD6E8FEB86659FD93
 WORD_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
@@ -74,7 +74,7 @@ def scan(texts: pa.Array) -> Words:
     names = np.empty(len(starts), "u8")
     at = 0
     while at < len(starts):  # in blocks, since every byte takes several numbers
-        to = max(at + 1, int(np.searchsorted(ends, starts[at] + (1 << 20))))
+        to = max(at + 1, int(np.searchsorted(ends, starts[at] + (1 << 18))))
         low = starts[at]
         hashed = RangeHash(raw[low : ends[to - 1]].astype("u8") + np.uint64(1), BYTE_BASE)
         names[at:to] = hashed(starts[at:to] - low, ends[at:to] - low)
