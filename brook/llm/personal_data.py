@@ -17,9 +17,10 @@ from brook.llm.words import in_blocks
 KINDS = ("email", "ip", "card", "phone")
 #: Label 0 is no personal data.
 LABELS = len(KINDS) + 1
-#: Rounds of message passing, and the probability that a new span needs.
+#: Rounds of message passing, and the probabilities that one token and that all tokens of a new span need.
 ROUNDS = 12
 SURE = 0.9
+LIKELY = 0.5
 #: Most weights of one link between two tokens, as a log ratio.
 STRONGEST_LINK = 2.5
 #: Different feature sets that the model learns from; the most frequent ones, if there are more.
@@ -247,17 +248,24 @@ def find_spans(field: Field, texts: list[str]) -> list[tuple[list[Span], list[Sp
     added: list[list[Span]] = [[] for _ in texts]
     if tokens:
         chance = label_probabilities(field, tokens, links)
-        best = chance.argmax(axis=1)
-        before = (-1, -1, 0)
-        for i in np.flatnonzero((best > 0) & (chance.max(axis=1) >= SURE)).tolist():
-            token, kind = tokens[i], int(best[i]) - 1
+        best, most = chance.argmax(axis=1), chance.max(axis=1)
+        runs: list[list[int]] = []  # neighbouring tokens of one kind; a token that is complete by itself stands alone
+        open_run = False
+        for i in np.flatnonzero((best > 0) & (most >= LIKELY)).tolist():
+            token = tokens[i]
             if token.label:
+                open_run = False
                 continue
             whole = bool(pattern_spans(token.word))
-            joins = before == (owner[i], token.place - 1, kind + 1) and not whole
-            start = added[owner[i]].pop()[1] if joins else token.start
-            added[owner[i]].append((kind, start, token.end))
-            before = (owner[i], token.place, 0 if whole else kind + 1)
+            last = runs[-1][-1] if runs else i
+            if open_run and not whole and owner[last] == owner[i] and best[last] == best[i] and tokens[last].place == token.place - 1:
+                runs[-1].append(i)
+            else:
+                runs.append([i])
+            open_run = not whole
+        for run in runs:
+            if most[run].max() >= SURE:
+                added[owner[run[0]]].append((int(best[run[0]]) - 1, tokens[run[0]].start, tokens[run[-1]].end))
     return list(zip(base, added, strict=True))
 
 
