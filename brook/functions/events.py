@@ -23,12 +23,17 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 
+# A wire field with a number. Quoted before parsing, it keeps its text: 1.50 does not become 1.5.
+NUMBER_FIELD = (
+    r'("(?:EventName|EventTime|Value)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+)
+# JSON as the standard has it.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Accepted event-time text: date, time and an optional 1-6 digit fraction.
 EVENT_TIME_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?\\z"
 # Parse pattern for the same text; the appended Z pins the zone to UTC.
 EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]X"
-# Format the producer writes: always six fraction digits.
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # A serial is plain ASCII digits.
 SERIAL_TEXT = "^[0-9]+\\z"
 
@@ -46,17 +51,19 @@ def parse_payload(text: Column | str) -> Column:
     Malformed JSON, non-objects and empty text give null fields; a number or
     nested value in a field gives its JSON text; extra keys are ignored.
     """
-    return F.from_json(_col(text), EVENT_SCHEMA)
+    # As the only element of an array, an object with any text after it is malformed too.
+    quoted = F.regexp_replace(_col(text), F.lit(NUMBER_FIELD), F.lit('$1"$2"'))
+    only = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(EVENT_SCHEMA), STRICT_JSON)
+    nothing = F.struct(*[F.lit(None).cast("string").alias(f) for f in EVENT_SCHEMA.fieldNames()])
+    return F.transform(F.array(only), lambda a: F.coalesce(F.when(F.size(a) == 1, F.get(a, F.lit(0))), nothing))[0]
 
 
 def payload_fields(text: Column | str) -> Column:
     """The three wire fields of payload text as one generator call (one JSON parse per row).
 
-    Gives the same values as ``parse_payload``: text of strings, numbers and
-    nested values; nulls for missing keys, JSON null, malformed text and
-    non-objects. Select it with three aliases.
+    Gives the same values as ``parse_payload``. Select it with three aliases.
     """
-    return F.json_tuple(_col(text), *EVENT_SCHEMA.fieldNames())
+    return F.inline(F.array(parse_payload(text)))
 
 
 def parse_event_time(text: Column | str) -> Column:
@@ -118,6 +125,16 @@ def validation_status(
     )
 
 
+def _clock_text(time: Column) -> Column:
+    """A time as ``yyyy-MM-dd HH:mm:ss`` with six fraction digits.
+
+    Formatting functions take a zone-less time through the session's zone,
+    which moves times that its clocks skip; the text of the value does not.
+    """
+    text = time.cast("timestamp_ntz").cast("string")
+    return F.rpad(F.when(F.contains(text, F.lit(".")), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
+
+
 def encode_payload(name: Column | str, time: Column | str, value: Column | str) -> Column:
     """Wire JSON for one event; a null field's key is left out.
 
@@ -127,7 +144,7 @@ def encode_payload(name: Column | str, time: Column | str, value: Column | str)
     return F.to_json(
         F.struct(
             _col(name).cast("string").alias("EventName"),
-            F.date_format(_col(time), EVENT_TIME_FORMAT).alias("EventTime"),
+            _clock_text(_col(time)).alias("EventTime"),
             _col(value).cast("string").alias("Value"),
         )
     )

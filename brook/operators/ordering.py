@@ -21,9 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brook.operators.joins import bounded_broadcast
+from brook.workspace import materialize
 
 # Rows a single order bucket of a key should hold at most, on average.
 DEFAULT_BUCKET_ROWS = 500_000
+# Buckets a hot key is cut into at most.
+MOST_CUTS = 1000
 # Largest helper table (partition offsets, bucket summaries) that is broadcast.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -41,10 +44,11 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
     frame is range-partitioned by ``order`` into a fixed number of partitions
     (fixed, so adaptive execution does not merge them), sorted within each
     partition and numbered locally; a table with one row per partition gives
-    the offset to add.
+    the offset to add. The partitioned frame is stored before it is read twice:
+    range boundaries come from a sample and could differ the second time.
     """
     n = _partitions(df, partitions)
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
@@ -76,41 +80,28 @@ def add_order_buckets(
 ) -> tuple[DataFrame, int | None]:
     """Add ``_bucket``: a slice of ``order_col`` within each key of about ``target_rows`` rows.
 
-    Bucket width per key is its order span times ``target_rows`` over its row
-    count, so a key with few rows has one bucket and a hot key many. Buckets
-    are monotone in ``order_col``. ``order_col`` must be numeric.
+    A hot key is cut at approximate quantiles of its own values, so outliers
+    do not widen any slice; other keys have one bucket. Buckets are monotone
+    in ``order_col``, which must be numeric, and equal values share one.
 
-    Also returns an upper bound on the number of (key, bucket) pairs, from one
-    small job over the per-key statistics (None when there are too many keys
-    to broadcast them): every per-bucket table built later is at most that
-    long, so it can be broadcast without counting it. The bound is 0 when no
-    key exceeds ``target_rows``: then every key is one bucket and nothing
-    needs carrying between buckets.
+    Also returns an upper bound on the number of (key, bucket) pairs (None
+    when there are too many hot keys to broadcast their cuts). The bound is 0
+    when no key exceeds ``target_rows``: then nothing needs carrying between
+    buckets.
     """
-    stats = df.groupBy(*keys).agg(
-        F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"), F.count(F.lit(1)).alias("_rows")
-    )
-    stats = stats.withColumn(
-        "_width",
-        F.greatest(
-            F.lit(1.0), (F.col("_hi") - F.col("_lo") + 1).cast("double") * target_rows / F.col("_rows")
-        ),
-    )
-    sizes = stats.agg(
-        F.count(F.lit(1)).alias("k"), F.sum("_rows").alias("n"), F.max("_rows").alias("largest")
-    ).first()
-    key_count, row_count = sizes["k"], sizes["n"] or 0
-    small = key_count <= MAX_BROADCAST_ROWS
-    # Each key spans at most rows/target + 1 buckets of its width.
-    bound = row_count // target_rows + 2 * key_count if small else None
-    if (sizes["largest"] or 0) <= target_rows:
-        bound = 0
-    lookup = stats.select(*keys, "_lo", "_width")
-    joined = _null_safe_join(df, F.broadcast(lookup) if small else lookup, keys)
-    bucketed = joined.withColumn(
-        "_bucket", F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width")).cast("long")
-    ).drop("_lo", "_width")
-    return bucketed, bound
+    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > target_rows)
+    sizes = hot.agg(F.count(F.lit(1)).alias("k"), F.max("_rows").alias("largest")).first()
+    if not sizes["k"]:
+        return df.withColumn("_bucket", F.lit(0).cast("long")), 0
+    small = sizes["k"] <= MAX_BROADCAST_ROWS // MOST_CUTS
+    pieces = min(MOST_CUTS, -(-sizes["largest"] // target_rows))
+    shares = F.array(*[F.lit(i / pieces) for i in range(1, pieces)])
+    rows_of_hot = _null_safe_join(df, F.broadcast(hot) if small else hot, keys)
+    cuts = rows_of_hot.groupBy(*keys).agg(F.percentile_approx(order_col, shares, F.lit(10 * MOST_CUTS)).alias("_cuts"))
+    joined = _null_safe_join(df, F.broadcast(cuts) if small else cuts, keys, "left")
+    at = F.size(F.filter("_cuts", lambda c: c < F.col(order_col)))
+    bucketed = joined.withColumn("_bucket", F.when(F.col("_cuts").isNull(), 0).otherwise(at).cast("long")).drop("_cuts")
+    return bucketed, None
 
 
 def prefix_max_in_buckets(

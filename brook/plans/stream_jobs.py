@@ -10,6 +10,8 @@ under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,6 @@ from brook.operators import events as E
 from brook.operators import lag as L
 from brook.operators import records as R
 from brook.operators import words as W
-from brook.operators.joins import bounded_broadcast
 from brook.operators.sketches import heavy_hitters, misra_gries_merge
 from brook.operators.windows import windowed_counts, windowed_word_counts
 from brook.plans.event_jobs import archive_rows
@@ -33,8 +34,8 @@ from brook.workspace import run_folder
 
 # Chat topics of the sentence stream.
 CHAT_TOPICS = ["chat.lines", "chat.lines.support"]
-# How long a repeated capture of a record may trail the first one.
-REPEAT_HORIZON = "30 minutes"
+# Offsets of one topic partition whose keys are stored together.
+OFFSET_BLOCK = 1_000_000
 
 
 def _records_stream(spark: SparkSession, data_dir: str, table: str = "event_records", **selector) -> DataFrame:
@@ -85,17 +86,20 @@ def _complete_snapshot(
 # Words -------------------------------------------------------------------------------------------
 
 
+def report_word_counts(lines: DataFrame, folder: str) -> DataFrame:
+    """Running count of every word of a stream of lines (``value``), printed on each trigger; resumes from ``folder``."""
+    return _complete_snapshot(W.word_counts(W.explode_words(lines)), folder).read_latest(lines.sparkSession)
+
+
 def running_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of every socket word since the query began (complete mode, printed)."""
-    counts = W.word_counts(W.explode_words(_socket_stream(spark, data_dir)))
-    return _complete_snapshot(counts, run_folder(spark, "running_word_report")).read_latest(spark)
+    return report_word_counts(_socket_stream(spark, data_dir), run_folder(spark, "running_word_report"))
 
 
 def topic_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word count over the chat topics, subscribed by name (complete mode, printed)."""
     lines = W.record_lines(_records_stream(spark, data_dir, "sentence_records", subscribe=CHAT_TOPICS))
-    counts = W.word_counts(W.explode_words(lines))
-    return _complete_snapshot(counts, run_folder(spark, "topic_word_report")).read_latest(spark)
+    return report_word_counts(lines, run_folder(spark, "topic_word_report"))
 
 
 def restart_running_word_counts(spark: SparkSession, data_dir: str, restarts: int = 2) -> DataFrame:
@@ -123,7 +127,7 @@ def resume_event_counts(records: DataFrame, folder: str) -> DataFrame:
     return _complete_snapshot(counts, folder, console=False).read_latest(records.sparkSession)
 
 
-def word_count_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_table_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Word counts of each micro-batch merged into a stored word-keyed table.
 
     Every batch writes a new version of the table from the version before
@@ -131,7 +135,7 @@ def word_count_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = W.record_lines(_records_stream(spark, data_dir, "sentence_records"))
     words = W.explode_words(lines)
-    folder = run_folder(spark, "word_count_table_merge")
+    folder = folder or run_folder(spark, "word_count_table_merge")
     table = VersionedTable(f"{folder}/word_counts", T.StructType(
         [T.StructField("word", T.StringType()), T.StructField("n", T.LongType())]))
 
@@ -179,12 +183,17 @@ def micro_batch_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))
 
 
+def report_windowed_words(lines: DataFrame, folder: str) -> DataFrame:
+    """Word counts per 10-second window sliding by 5 seconds of a stream of lines (``value``, ``timestamp``)."""
+    words = W.explode_words(lines, keep=["timestamp"])
+    counts = windowed_word_counts(words, "10 seconds", "5 seconds").orderBy("window_start", "word")
+    table = _complete_snapshot(counts, folder, print_order=["window_start", "word"])
+    return table.read_latest(lines.sparkSession).orderBy("window_start", "word")
+
+
 def windowed_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Socket word counts per 10-second window sliding by 5 seconds, ordered by window."""
-    words = W.explode_words(_socket_stream(spark, data_dir), keep=["timestamp"])
-    counts = windowed_word_counts(words, "10 seconds", "5 seconds").orderBy("window_start", "word")
-    table = _complete_snapshot(counts, run_folder(spark, "windowed_word_report"), print_order=["window_start", "word"])
-    return table.read_latest(spark).orderBy("window_start", "word")
+    return report_windowed_words(_socket_stream(spark, data_dir), run_folder(spark, "windowed_word_report"))
 
 
 def word_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,14 +264,13 @@ def restart_event_counts(spark: SparkSession, data_dir: str, restarts: int = 2)
     return result
 
 
-def event_report(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("A", "B")) -> DataFrame:
-    """Decoded events with lag; A and B written to their own outputs; running counts per name.
+def report_events(records: DataFrame, folder: str, names: tuple[str, ...] = ("A", "B")) -> DataFrame:
+    """Decode a stream of broker records; write and print the events of each name, and the running counts.
 
-    One pass over each micro-batch feeds every output; all are printed.
-    Returns the decoded rows.
+    One pass over each micro-batch feeds every output, and each trigger prints
+    its own events. Resumes from ``folder``. Returns the decoded rows.
     """
-    events = E.decode_events(_records_stream(spark, data_dir))
-    folder = run_folder(spark, "event_report")
+    spark = records.sparkSession
     decoded = BatchTable(f"{folder}/events")
     per_name = {name: BatchTable(f"{folder}/events_{name}") for name in names}
     counts = VersionedTable(f"{folder}/counts", T.StructType(
@@ -272,17 +280,23 @@ def event_report(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("
         df = df.persist()
         decoded.write(df, batch_id)
         for name, table in per_name.items():
-            table.write(E.select_events(df, name), batch_id)
-            show_batch(table.read_all(spark, before=batch_id + 1), batch_id, label=f"events {name}")
+            events = E.select_events(df, name)
+            table.write(events, batch_id)
+            show_batch(events, batch_id, label=f"events {name}")
         counts.apply(E.event_counts(df), batch_id, add_counts(["event_name"]))
         show_batch(counts.read(spark), batch_id, label="counts per event name")
         df.unpersist()
 
-    _run(events, f"{folder}/checkpoint", "append", on_batch)
+    _run(E.decode_events(records), f"{folder}/checkpoint", "append", on_batch)
     return decoded.read_all(spark)
 
 
-def split_events_by_name(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("A", "B")) -> DataFrame:
+def event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded events with lag; A and B written to their own outputs; running counts per name."""
+    return report_events(_records_stream(spark, data_dir), run_folder(spark, "event_report"))
+
+
+def split_events_by_name(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("A", "B"), folder: str | None = None) -> DataFrame:
     """Events of the given names written in one pass to one folder per name.
 
     Spark's file sink partitioned by ``event_name`` gives ``event_name=A``
@@ -290,7 +304,7 @@ def split_events_by_name(spark: SparkSession, data_dir: str, names: tuple[str, .
     from writing a batch twice. Returns what the folders hold.
     """
     events = E.decode_events(_records_stream(spark, data_dir)).where(F.col("event_name").isin(*names))
-    folder = run_folder(spark, "split_events_by_name")
+    folder = folder or run_folder(spark, "split_events_by_name")
     out = f"{folder}/by_name"
     run_until_done(start(events, f"{folder}/checkpoint", "append", fmt="parquet", path=out,
                          partition_by=["event_name"], available_now=True))
@@ -307,30 +321,47 @@ def event_counts_per_arrival_second(spark: SparkSession, data_dir: str) -> DataF
     return out.groupBy("second", "event_name").agg(F.sum("n").alias("n"))
 
 
-def _distinct_stream(df: DataFrame) -> DataFrame:
-    """Drop repeated captures of a record, keeping dedup state for ``REPEAT_HORIZON`` of record time."""
-    return df.withWatermark("record_time", REPEAT_HORIZON).dropDuplicatesWithinWatermark(E.RECORD_KEY)
+def once_per_record(stream: DataFrame, folder: str, on_new: Callable[[DataFrame, int], None]) -> None:
+    """Call ``on_new`` with each batch's records that no earlier batch held, by (topic, partition, offset).
 
+    The keys seen so far are a table under ``folder``, partitioned by block of
+    offsets, of which a batch reads only the blocks it touches. Nothing
+    expires, so topics may progress at any speed. A retried batch gets the
+    same records again.
+    """
+    seen = BatchTable(f"{folder}/seen", T.StructType([
+        T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()), T.StructField("offset_block", T.LongType())]))
+    block = (F.col("offset") - F.pmod("offset", F.lit(OFFSET_BLOCK))).alias("offset_block")
 
-def late_share_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per minute of arrival: events with a lag, late events and their share, as a stream."""
-    events = _distinct_stream(E.decode_events(_records_stream(spark, data_dir)))
-    folder = run_folder(spark, "late_share_per_minute")
-    table = VersionedTable(f"{folder}/minutes", T.StructType([
-        T.StructField("minute", T.TimestampType()), T.StructField("events", T.LongType()),
-        T.StructField("late", T.LongType())]))
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        fresh = unique = df.dropDuplicates(E.RECORD_KEY).persist()
+        stored = seen.read_all(df.sparkSession, before=batch_id)
+        if stored is not None:
+            low, high = unique.select(block).agg(F.min("offset_block"), F.max("offset_block")).first()
+            if low is not None:
+                touched = stored.where(F.col("offset_block").between(low, high)).select(*E.RECORD_KEY)
+                fresh = unique.join(touched, E.RECORD_KEY, "left_anti").persist()
+        on_new(fresh, batch_id)
+        keys = fresh.select(*E.RECORD_KEY, block)
+        seen.write(keys.hint("rebalance", "offset_block"), batch_id, partition_by=["offset_block"])
+        fresh.unpersist()
+        unique.unpersist()
 
-    def combine(prev: DataFrame, batch: DataFrame) -> DataFrame:
-        return prev.unionByName(batch).groupBy("minute").agg(F.sum("events").alias("events"), F.sum("late").alias("late"))
+    _run(stream, f"{folder}/checkpoint", "append", on_batch)
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        table.apply(L.late_share_per_minute(df).drop("late_share"), batch_id, combine)
 
-    _run(events, f"{folder}/checkpoint", "append", on_batch)
-    return table.read(spark).withColumn("late_share", F.col("late") / F.col("events"))
+def late_share_per_minute(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Per minute of arrival: events with a lag, late events and their share, as a stream."""
+    folder = folder or run_folder(spark, "late_share_per_minute")
+    minutes = BatchTable(f"{folder}/minutes")
+    once_per_record(E.decode_events(_records_stream(spark, data_dir)), folder,
+                    lambda df, batch_id: minutes.write(L.late_share_per_minute(df).drop("late_share"), batch_id))
+    counts = minutes.read_all(spark).groupBy("minute").agg(F.sum("events").alias("events"), F.sum("late").alias("late"))
+    return counts.withColumn("late_share", F.col("late") / F.col("events"))
 
 
-def latest_event_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_event_per_name(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A table keeping, per event name, the event with the highest serial received so far.
 
     Each batch's best event per name is merged into the stored table; a row
@@ -338,7 +369,7 @@ def latest_event_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
     their earliest times.
     """
     valid = E.valid_events(E.decode_events(_records_stream(spark, data_dir)))
-    folder = run_folder(spark, "latest_event_per_name")
+    folder = folder or run_folder(spark, "latest_event_per_name")
     schema = T.StructType([
         T.StructField("event_name", T.StringType()), T.StructField("serial", T.LongType()),
         T.StructField("event_time", T.TimestampType()), T.StructField("record_time", T.TimestampType())])
@@ -354,94 +385,60 @@ def latest_event_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
-# Largest per-batch table of (topic, partition) offset ranges that is broadcast.
-MAX_BROADCAST_RANGES = 200_000
-
-
 def append_new_records(stream: DataFrame, folder: str) -> BatchTable:
-    """Add each batch's records whose (topic, partition, offset) the table does not hold yet.
-
-    Repeated captures are verbatim copies, so ``distinct`` removes them
-    within the batch. Against the stored table only offsets inside the
-    batch's own range per topic partition are probed, so the merge reads a
-    slice of the table, not all of it, however long the table grows.
-    """
+    """Add each batch's records whose (topic, partition, offset) the table does not hold yet."""
     table = BatchTable(f"{folder}/table", stream.schema)
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        fresh = df.distinct().persist()
-        stored = table.read_all(df.sparkSession, before=batch_id)
-        if stored is not None:
-            ranges = fresh.groupBy("topic", "partition").agg(
-                F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
-            )
-            seen = (
-                stored.select(*E.RECORD_KEY)
-                .join(bounded_broadcast(ranges, MAX_BROADCAST_RANGES), ["topic", "partition"])
-                .where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
-                .select(*E.RECORD_KEY)
-            )
-            table.write(fresh.join(seen, E.RECORD_KEY, "left_anti"), batch_id)
-        else:
-            table.write(fresh, batch_id)
-        fresh.unpersist()
-
-    _run(stream, f"{folder}/checkpoint", "append", on_batch)
+    once_per_record(stream, folder, table.write)
     return table
 
 
-def ingest_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_event_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Raw event records landed once per (topic, partition, offset) with key and value as text."""
     records = R.decode_envelope(_records_stream(spark, data_dir))
-    table = append_new_records(records, run_folder(spark, "ingest_event_records"))
+    table = append_new_records(records, folder or run_folder(spark, "ingest_event_records"))
     return table.read_all(spark)
 
 
-def ingest_sentence_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_sentence_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Raw chat records landed once per (topic, partition, offset) with key and line as text."""
     records = R.decode_envelope(_records_stream(spark, data_dir, "sentence_records"), "line", with_type=False)
-    table = append_new_records(records, run_folder(spark, "ingest_sentence_records"))
+    table = append_new_records(records, folder or run_folder(spark, "ingest_sentence_records"))
     return table.read_all(spark)
 
 
-ARCHIVE_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("serial", T.LongType()),
-    T.StructField("event_time", T.TimestampType()), T.StructField("record_time", T.TimestampType()),
-    T.StructField("event_date", T.DateType()), T.StructField("event_name", T.StringType()),
-])
+def archive_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Valid events archived once per record into folders by event date and name.
 
+    The name is kept as a column too, since a folder cannot tell an empty name
+    from none. Rows are gathered by folder first, so that files follow the size
+    of the data and not the number of tasks.
+    """
+    folder = folder or run_folder(spark, "archive_events")
+    rows = archive_rows(E.valid_events(E.decode_events(_records_stream(spark, data_dir))))
+    archive = BatchTable(f"{folder}/archive", rows.schema)
 
-def archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid events archived once per record into folders by event date and name."""
-    valid = E.valid_events(E.decode_events(_records_stream(spark, data_dir)))
-    rows = archive_rows(_distinct_stream(valid))
-    folder = run_folder(spark, "archive_events")
-    out = f"{folder}/archive"
-    run_until_done(start(rows, f"{folder}/checkpoint", "append", fmt="parquet", path=out,
-                         partition_by=["event_date", "event_name"], available_now=True))
-    stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(out)
-    return stored.select("topic", "partition", "offset", "event_name", "serial", "event_time", "record_time", "event_date")
+    def on_new(df: DataFrame, batch_id: int) -> None:
+        placed = df.withColumns({"date": F.col("event_date"), "name": F.col("event_name")})
+        archive.write(placed.hint("rebalance", "date", "name"), batch_id, partition_by=["date", "name"])
 
+    once_per_record(rows, folder, on_new)
+    return archive.read_all(spark).select(*rows.columns)
 
-def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def quarantine_bad_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Valid events to a clean table; every other record, with its defect, to a quarantine table.
 
     Returns the quarantine.
     """
-    checked = R.with_status(_records_stream(spark, data_dir))
-    checked = _distinct_stream(checked)
-    folder = run_folder(spark, "quarantine_bad_events")
+    folder = folder or run_folder(spark, "quarantine_bad_events")
     clean = BatchTable(f"{folder}/clean")
     quarantine = BatchTable(f"{folder}/quarantine")
 
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+    def on_new(df: DataFrame, batch_id: int) -> None:
         clean.write(E.valid_events(df.where(F.col("status") == "ok").select(*E.EVENT_COLUMNS)), batch_id)
         quarantine.write(df.where(F.col("status") != "ok").select(*E.RECORD_KEY, "status", "payload"), batch_id)
-        df.unpersist()
 
-    _run(checked, f"{folder}/checkpoint", "append", on_batch)
+    once_per_record(R.with_status(_records_stream(spark, data_dir)), folder, on_new)
     return quarantine.read_all(spark).select(*E.RECORD_KEY, "status", "payload")
 
 

@@ -1,137 +1,80 @@
-"""Event-time watermark outcomes computed over a captured event log.
-
-A streaming query with a 1-second trigger and a watermark of ``delay``
-processes each arrival second as one micro-batch. The watermark in force for
-a batch is the largest event time seen in all earlier batches minus the
-delay (none before the first batch). In a windowed aggregation a row is
-dropped from a window whose end is at or before that watermark, and a
-window is final (emitted in append mode) once the watermark reaches its end.
-
-These jobs apply exactly that rule to the whole record log as batch jobs,
-so the result of a streaming run can be reproduced, audited and explained
-after the fact, at any scale: the per-batch maxima are one row per arrival
-second, their running maximum is computed with ``running_max``, and the
-watermark reaches each event through a join on the arrival second.
+"""Windowed event counts on streams, under Spark's event-time watermark.
+
+Each job takes a stream of broker records and a folder for its checkpoint and
+output, and resumes from that folder. Spark raises the watermark after every
+micro-batch, and drops events for windows that it has passed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brook.functions.time import floor_time
-from brook.operators.joins import bounded_broadcast
-from brook.operators.ordering import running_max
+from brook.operators import events as E
 from brook.operators.windows import allow_lateness, windowed_counts
-from brook.plans.event_jobs import decoded_events
-from brook.workspace import materialize
-
-# Arrival seconds with a known watermark are broadcast up to this many rows.
-MAX_BROADCAST_SECONDS = 500_000
+from brook.streaming.run import run_until_done, start
+from brook.streaming.sinks import show_batch
+from brook.streaming.tables import BatchTable
 
 
-def with_watermark_at_arrival(
-    events: DataFrame, delay_us: int = 5_000_000, trigger_seconds: int = 1, skew_tolerance_us: int | None = None
+def windowed_event_counts_stream(
+    events: DataFrame, size: str = "2 seconds", slide: str = "1 second", delay: str = "5 seconds"
 ) -> DataFrame:
-    """Add ``batch`` (arrival batch start) and ``watermark`` (in force for that batch, or null).
+    """Windowed counts per event name under an event-time watermark.
 
-    With ``skew_tolerance_us`` an event moves the watermark at most as far as
-    its record time plus the tolerance, so a producer whose clock runs ahead
-    cannot push the watermark past everyone else's events.
+    Run it in update mode for revisions as rows arrive, or in append mode to
+    get each window once after the watermark passes its end.
     """
-    timed = events.withColumn("batch", floor_time("record_time", trigger_seconds))
-    progress = F.unix_micros("event_time")
-    if skew_tolerance_us is not None:
-        progress = F.least(progress, F.unix_micros("record_time") + skew_tolerance_us)
-    per_batch = timed.groupBy("batch").agg(F.max(progress).alias("_batch_max"))
-    per_batch = per_batch.withColumn("_all", F.lit(0)).withColumn("_batch_us", F.unix_micros("batch"))
-    prior = running_max(per_batch, ["_all"], "_batch_us", F.col("_batch_max"), "_prior_max", inclusive=False)
-    marks = prior.select("batch", F.timestamp_micros(F.col("_prior_max") - delay_us).alias("watermark"))
-    return timed.join(bounded_broadcast(marks, MAX_BROADCAST_SECONDS), "batch", "left")
-
-
-def _watermarked_events(
-    spark: SparkSession, data_dir: str, delay_us: int, skew_tolerance_us: int | None = None
-) -> DataFrame:
-    events = decoded_events(spark, data_dir).where(F.col("event_time").isNotNull())
-    # Decoded once: the watermark steps and the final counts all read this.
-    timed = materialize(events.select("event_name", "event_time", "record_time"))
-    return with_watermark_at_arrival(timed, delay_us, skew_tolerance_us=skew_tolerance_us)
+    timed = allow_lateness(events.where(F.col("event_time").isNotNull()), "event_time", delay)
+    return windowed_counts(timed, "event_time", ["event_name"], size, slide)
 
 
-def accepted_window_counts(marked: DataFrame, size: str, slide: str) -> DataFrame:
-    """Window counts over the (event, window) pairs whose window was still open on arrival."""
-    win = F.window("event_time", size, slide)
-    pairs = marked.select("event_name", "watermark", win.alias("window"))
-    kept = pairs.where(F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark")))
-    counts = kept.groupBy("window", "event_name").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "event_name", "n"
-    )
+def without_fast_clocks(events: DataFrame, tolerance_us: int = 0) -> DataFrame:
+    """Events stamped at most ``tolerance_us`` after the broker got them.
 
+    One producer whose clock runs ahead would move the watermark past everyone
+    else's events; setting its events aside first keeps those of the others.
+    """
+    return events.where(F.unix_micros("event_time") <= F.unix_micros("record_time") + tolerance_us)
 
-def windowed_event_report(
-    spark: SparkSession, data_dir: str, size: str = "2 seconds", slide: str = "1 second", delay_us: int = 5_000_000
-) -> DataFrame:
-    """Final per-window counts of an update-mode query whose watermark drops late events."""
-    return accepted_window_counts(_watermarked_events(spark, data_dir, delay_us), size, slide)
 
+def _run_counts(counts: DataFrame, folder: str, mode: str, console: bool = True) -> DataFrame:
+    """Run a windowed count to the end of its input; the last count of each window and name."""
+    table = BatchTable(f"{folder}/counts")
 
-def windowed_event_counts_append(
-    spark: SparkSession, data_dir: str, size: str = "2 seconds", slide: str = "1 second", delay_us: int = 5_000_000
-) -> DataFrame:
-    """The windows an append-mode query emits: those the final watermark has passed, once each."""
-    marked = _watermarked_events(spark, data_dir, delay_us)
-    # The watermark after the last batch: one number.
-    final_us = marked.agg((F.max(F.unix_micros("event_time")) - delay_us).alias("w")).first()["w"]
-    counts = accepted_window_counts(marked, size, slide)
-    if final_us is None:
-        return counts.limit(0)
-    return counts.where(F.unix_micros("window_end") <= F.lit(final_us))
-
-
-def watermark_drop_audit(spark: SparkSession, data_dir: str, delay_us: int = 5_000_000) -> DataFrame:
-    """Per event name: events with a time, how many were older than the watermark on arrival, and the share."""
-    marked = _watermarked_events(spark, data_dir, delay_us)
-    late = F.col("watermark").isNotNull() & (F.col("event_time") < F.col("watermark"))
-    audit = marked.groupBy("event_name").agg(F.count(F.lit(1)).alias("events"), F.count_if(late).alias("rejected"))
-    return audit.withColumn("rejected_share", F.col("rejected") / F.col("events"))
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        table.write(df, batch_id)
+        if console:
+            show_batch(table.read_latest(df.sparkSession), batch_id, label="events per window")
 
+    run_until_done(start(counts, f"{folder}/checkpoint", mode, foreach_batch=on_batch, available_now=True))
+    # An update only ever raises a count, so the largest is the last.
+    return table.read_all(counts.sparkSession).groupBy("window_start", "window_end", "event_name").agg(F.max("n").alias("n"))
 
-def guarded_watermark_drop_audit(
-    spark: SparkSession, data_dir: str, delay_us: int = 5_000_000, skew_tolerance_us: int = 0
-) -> DataFrame:
-    """``watermark_drop_audit`` with a watermark guarded against fast producer clocks.
 
-    Each event advances the watermark by at most its record time plus
-    ``skew_tolerance_us``; the rest of the rule is unchanged. Comparing it
-    with the unguarded audit shows how many rejections clock skew caused.
-    """
-    marked = _watermarked_events(spark, data_dir, delay_us, skew_tolerance_us)
-    late = F.col("watermark").isNotNull() & (F.col("event_time") < F.col("watermark"))
-    audit = marked.groupBy("event_name").agg(F.count(F.lit(1)).alias("events"), F.count_if(late).alias("rejected"))
-    return audit.withColumn("rejected_share", F.col("rejected") / F.col("events"))
+def windowed_event_report(records: DataFrame, folder: str, guarded: bool = False) -> DataFrame:
+    """Events per name in 2-second windows sliding by 1 second, printed as they change (update mode)."""
+    events = E.decode_events(records)
+    return _run_counts(windowed_event_counts_stream(without_fast_clocks(events) if guarded else events), folder, "update")
 
 
-def guarded_windowed_event_report(
-    spark: SparkSession,
-    data_dir: str,
-    size: str = "2 seconds",
-    slide: str = "1 second",
-    delay_us: int = 5_000_000,
-    skew_tolerance_us: int = 0,
-) -> DataFrame:
-    """``windowed_event_report`` under the clock-skew-guarded watermark."""
-    return accepted_window_counts(_watermarked_events(spark, data_dir, delay_us, skew_tolerance_us), size, slide)
+def windowed_event_counts_append(records: DataFrame, folder: str) -> DataFrame:
+    """The same counts, each window once after the watermark has passed its end (append mode)."""
+    return _run_counts(windowed_event_counts_stream(E.decode_events(records)), folder, "append", console=False)
 
 
-def windowed_event_counts_stream(
-    events: DataFrame, size: str = "2 seconds", slide: str = "1 second", delay: str = "5 seconds"
-) -> DataFrame:
-    """Streaming form: windowed counts per event name under an event-time watermark.
+def watermark_drop_audit(records: DataFrame, everything: DataFrame, folder: str, guarded: bool = False) -> DataFrame:
+    """Per event name: events with a time, how many a 5-second watermark rejected, and their share.
 
-    Run it in update mode for revisions as rows arrive, or in append mode to
-    get each window once after the watermark passes its end.
+    ``everything`` holds the stream's records as a batch. What the stream
+    counted in windows that do not overlap is taken from all there are.
     """
-    timed = allow_lateness(events.where(F.col("event_time").isNotNull()), "event_time", delay)
-    return windowed_counts(timed, "event_time", ["event_name"], size, slide)
+    keep = without_fast_clocks if guarded else lambda events: events
+    counts = windowed_event_counts_stream(keep(E.decode_events(records)), "1 second", "1 second")
+    counted = _run_counts(counts, folder, "update", console=False).groupBy("event_name").agg(F.sum("n").alias("counted"))
+    timed = keep(E.decode_events(everything)).where(F.col("event_time").isNotNull())
+    total = timed.groupBy("event_name").agg(F.count(F.lit(1)).alias("events"))
+    same = total["event_name"].eqNullSafe(counted["event_name"])
+    rejected = F.col("events") - F.coalesce("counted", F.lit(0))
+    audit = total.join(counted, same, "left").select(total["event_name"], "events", rejected.alias("rejected"))
+    return audit.withColumn("rejected_share", F.col("rejected") / F.col("events"))

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brook.sources.tables import input_bytes, spread, spread_stream
+from brook.sources.tables import input_bytes, spread
+from brook.sources.text import ANY_FILE_AGE
 
 # Record envelope that Spark's Kafka source produces.
 ENVELOPE = T.StructType(
@@ -109,7 +110,7 @@ def archived_records(
     ``partition`` is pushed into the Parquet scan.
     """
     if stream:
-        reader = spark.readStream.schema(ENVELOPE)
+        reader = spark.readStream.schema(ENVELOPE).option("maxFileAge", ANY_FILE_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:
@@ -120,5 +121,5 @@ def archived_records(
     if any(s is not None for s in (subscribe, pattern, assign)):
         df = df.where(selector_filter(subscribe, pattern, assign))
     if stream:
-        return spread_stream(df, input_bytes(spark, path, file_glob))
+        return df
     return spread(df, lambda: input_bytes(spark, path, file_glob))

@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brook.sources.text import ANY_FILE_AGE
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -49,19 +51,6 @@ def spread(df: DataFrame, size_bytes: Callable[[], int]) -> DataFrame:
     return df
 
 
-def spread_stream(df: DataFrame, size_bytes: int) -> DataFrame:
-    """Spread the micro-batches of a small file stream over every core.
-
-    A file source reads each file as few splits; when the watched input is
-    small, reshuffling a micro-batch round-robin lets per-row work use every
-    core. Large or unbounded inputs (many files, Kafka partitions) are left
-    as they are.
-    """
-    if size_bytes <= SPREAD_MAX_BYTES:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``data_dir`` as a batch frame."""
     path = table_path(data_dir, name)
@@ -75,7 +64,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     later under the same name pattern are picked up as new micro-batches.
     """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet").option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return spread_stream(reader.parquet(data_dir), input_bytes(spark, data_dir, f"{name}*.parquet"))
+    return reader.parquet(data_dir)

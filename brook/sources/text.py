@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Spark's file streams skip files much older than the newest one (7 days by
+# default). A watched folder must forward every file, however late it lands.
+ANY_FILE_AGE = "36500d"
+
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 
 
@@ -33,17 +37,22 @@ def text_stream(
     across restarts of a checkpointed query. With ``whole_files`` each row is
     one file's content and ``path`` names the file.
     """
-    reader = spark.readStream.schema(LINE_SCHEMA)
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     df = reader.text(folder, wholetext=whole_files)
     if whole_files:
-        df = df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
+        df = df.select(file_path().alias("path"), F.col("value").alias("content"))
     return df
 
 
+def file_path() -> Column:
+    """Path of the file a row was read from, as it is named; Spark gives it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def socket_stream(spark: SparkSession, host: str, port: int, timestamps: bool = False) -> DataFrame:
     """Newline-delimited UTF-8 lines from a TCP endpoint (``value``).
 

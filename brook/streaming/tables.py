@@ -88,7 +88,8 @@ class BatchTable:
         if not ids:
             return None
         reader = spark.read.schema(self.schema) if self.schema else spark.read
-        return reader.parquet(*[self.folder(i) for i in ids])
+        # Under one base, batches may be partitioned further.
+        return reader.option("basePath", self.base).parquet(*[self.folder(i) for i in ids]).drop("batch")
 
     def read_latest(self, spark: SparkSession) -> DataFrame | None:
         """The most recent committed batch, or None."""

@@ -12,6 +12,7 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
+@pytest.fixture(scope="session")
 def data_root() -> Path:
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
     return Path(os.environ["TEST_DATA_DIR"])
@@ -38,18 +39,18 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001() -> str:
-    return str(data_root() / "sf0.01")
+def sf001(data_root) -> str:
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sf0001() -> str:
-    return str(data_root() / "sf0.001")
+def sf0001(data_root) -> str:
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def odd() -> str:
-    return str(data_root() / "odd")
+def odd(data_root) -> str:
+    return str(data_root / "odd")
 
 
 @pytest.fixture

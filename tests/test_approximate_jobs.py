@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from brook.plans import event_jobs, stream_jobs
-from conftest import data_root
 
 
 def _chat_words(data_dir):
@@ -24,8 +23,8 @@ def _chat_words(data_dir):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_distinct_words_estimate_within_five_percent(spark, folder):
-    data_dir = str(data_root() / folder)
+def test_distinct_words_estimate_within_five_percent(spark, data_root, folder):
+    data_dir = str(data_root / folder)
     exact = {t: len(set(ws)) for t, ws in _chat_words(data_dir).items()}
     got = {r["topic"]: r["distinct_words"] for r in stream_jobs.distinct_words_approx(spark, data_dir).collect()}
     assert got.keys() == exact.keys()
@@ -34,8 +33,8 @@ def test_distinct_words_estimate_within_five_percent(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_heavy_hitters_bounds(spark, folder):
-    data_dir = str(data_root() / folder)
+def test_heavy_hitters_bounds(spark, data_root, folder):
+    data_dir = str(data_root / folder)
     counts = Counter(w for ws in _chat_words(data_dir).values() for w in ws)
     total = sum(counts.values())
     got = {r["word"]: r["n_est"] for r in stream_jobs.heavy_hitter_words_approx(spark, data_dir).collect()}
@@ -49,8 +48,8 @@ def test_heavy_hitters_bounds(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_lag_percentiles_are_lags_near_the_exact_rank(spark, folder):
-    data_dir = str(data_root() / folder)
+def test_lag_percentiles_are_lags_near_the_exact_rank(spark, data_root, folder):
+    data_dir = str(data_root / folder)
     decoded = event_jobs.distinct_decoded_events(spark, data_dir, ["event_name", "lag_us"])
     lags = {}
     for r in decoded.where("lag_us is not null").collect():
@@ -91,8 +90,8 @@ def _python_normalised_counts(data_dir):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_normalised_counts_match_python_on_the_chat_table(spark, folder):
-    data_dir = str(data_root() / folder)
+def test_normalised_counts_match_python_on_the_chat_table(spark, data_root, folder):
+    data_dir = str(data_root / folder)
     from brook.plans import text_jobs
 
     got = {r["word"]: r["n"] for r in text_jobs.normalized_word_counts(spark, data_dir).collect()}

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from brook.functions.events import encode_payload, parse_event_time
+from brook.functions.events import encode_payload, parse_event_time, payload_fields
 from brook.operators import events as E
 from brook.operators import records as R
 from brook.sources.broker import ENVELOPE
@@ -113,3 +113,29 @@ def test_encoding_round_trips(spark):
 def test_event_time_text_rules(spark, text, ok):
     got = spark.createDataFrame([(text,)], "t string").select(parse_event_time("t")).first()[0]
     assert (got is not None) == ok
+
+
+def test_payload_json_is_strict_and_numbers_keep_their_text(spark):
+    texts = ['{"EventName":"A","Value":1.50}', '{"EventName":"A","Value": 1e3 }', "{'EventName':'A'}", '{"EventName":"A"} x',
+             '{"EventName":"A"},{"EventName":"B"}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select("i", payload_fields("t").alias("name", "time", "value")).orderBy("i").collect()
+    assert [(r["name"], r["value"]) for r in got] == [("A", "1.50"), ("A", "1e3"), (None, None), (None, None), (None, None)]
+
+
+def test_times_that_a_zone_skips_are_written_as_they_are(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = spark.sql("select timestamp_ntz'2024-03-10 02:30:00' t").select(encode_payload(F.lit("a"), "t", F.lit(1)).alias("j")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert '"2024-03-10 02:30:00.000000"' in row["j"]
+
+
+def test_far_future_times_keep_their_second_and_date(spark):
+    from brook.functions.time import floor_time, utc_date
+
+    time = F.timestamp_micros(F.lit(32_503_679_999_999_999))  # 2999-12-31 23:59:59.999999 UTC
+    row = spark.range(1).select(utc_date(time).cast("string").alias("d"), F.unix_micros(floor_time(time, 1)).alias("s")).first()
+    assert (row["d"], row["s"]) == ("2999-12-31", 32_503_679_999_000_000)

@@ -21,6 +21,22 @@ def test_global_rank_numbers_rows_in_order(spark):
     assert {w: rank for (w, _), rank in got} == {w: i + 1 for i, (w, _) in enumerate(expected)}
 
 
+def test_global_rank_is_complete_with_extra_columns(spark):
+    df = spark.range(60_000, numPartitions=5).select(
+        F.xxhash64("id").alias("h"), F.col("id").cast("string").alias("text"), F.rand(3).alias("extra"))
+    got = global_rank(df, [F.col("h"), F.col("text")], partitions=9).agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).first()
+    assert tuple(got) == (1, 60_000, 60_000)
+
+
+def test_one_outlier_leaves_no_oversized_bucket(spark):
+    from brook.operators.ordering import add_order_buckets
+
+    rows = spark.range(20_000).select(F.lit("k").alias("k"), F.col("id").alias("t")).union(
+        spark.createDataFrame([("k", 2**63 - 1), ("k", -(2**63))], "k string, t long"))
+    buckets, _ = add_order_buckets(rows, ["k"], "t", target_rows=1_000)
+    assert max(r["count"] for r in buckets.groupBy("_bucket").count().collect()) < 3_000
+
+
 def test_frequency_ranking_is_in_rank_order(spark):
     from brook.operators.words import by_frequency
 

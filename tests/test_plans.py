@@ -27,9 +27,9 @@ def test_partition_assignment_is_pushed_into_the_scan(spark, sf001):
     assert "PushedFilters: [" in plan and "EqualTo(topic,plant.events)" in plan
 
 
-def test_only_needed_json_fields_are_extracted(spark, sf001):
+def test_payloads_are_parsed_once(spark, sf001):
     plan = _plan(event_jobs.lag_by_partition(spark, sf001))
-    assert "json_tuple" in plan and "EventName" not in plan
+    assert plan.count("Generate inline") == 1
 
 
 def test_top_k_is_a_bounded_sort(spark, sf001):
@@ -44,8 +44,8 @@ def test_global_rank_shuffles_its_input_once(spark, sf001):
     final = plan.split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
     lines = final.splitlines()
     real = [line for line in lines if "Exchange rangepartitioning" in line and "ReusedExchange" not in line]
-    reused = [line for line in lines if "ReusedExchange" in line and "rangepartitioning" in line]
-    assert len(real) == 1 and len(reused) == 1
+    # The ranked frame is stored; only the result's own order may shuffle again.
+    assert len(real) <= 1
 
 
 def test_late_filter_runs_before_the_dedup_shuffle(spark, sf001):

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from brook.operators import events as E
 from brook.operators import words as W
-from brook.plans.watermark_jobs import accepted_window_counts, windowed_event_counts_stream, with_watermark_at_arrival
+from brook.plans.watermark_jobs import windowed_event_counts_stream, without_fast_clocks
 from brook.sources.broker import ENVELOPE, archived_records
 from brook.streaming.run import run_until_done, start
 from brook.streaming.tables import BatchTable, VersionedTable, add_counts
@@ -117,16 +117,6 @@ def test_append_mode_emits_only_closed_windows(spark, scratch_dir):
     assert _run_late_stream(spark, scratch_dir, "append") == EXPECTED_APPEND
 
 
-def test_batch_watermark_rule_matches_the_stream(spark):
-    records = spark.createDataFrame([r for _, r in _late_rows()], ENVELOPE)
-    events = E.decode_events(records).select("event_name", "event_time", "record_time")
-    marked = with_watermark_at_arrival(events, 5_000_000)
-    got = {_window_key(r): r["n"] for r in accepted_window_counts(marked, "2 seconds", "1 second").collect()}
-    assert got == EXPECTED_UPDATE
-    late = marked.where(F.col("event_time") < F.col("watermark")).count()
-    assert late == 1
-
-
 def test_ingest_merge_adds_each_offset_once_across_batches(spark, scratch_dir):
     from brook.operators.records import decode_envelope
     from brook.plans.stream_jobs import append_new_records
@@ -144,13 +134,71 @@ def test_ingest_merge_adds_each_offset_once_across_batches(spark, scratch_dir):
     assert sorted(r["offset"] for r in rows) == [0, 1, 2, 3, 4, 5]
 
 
-def test_guarded_watermark_ignores_a_fast_producer_clock(spark):
-    rows = [_event(0, "A", 10.0, 10), _event(1, "A", 3600.0, 11), _event(2, "A", 11.0, 12), _event(3, "B", 12.5, 13)]
-    events = E.decode_events(spark.createDataFrame(rows, ENVELOPE)).select("event_name", "event_time", "record_time")
-    late = F.col("event_time") < F.col("watermark")
-    plain = with_watermark_at_arrival(events, 5_000_000).where(late).count()
-    guarded = with_watermark_at_arrival(events, 5_000_000, skew_tolerance_us=0).where(late).count()
-    assert (plain, guarded) == (2, 0)
+def test_guard_sets_aside_events_of_fast_clocks(spark):
+    rows = [("A", 10, 11), ("A", 12, 11), ("B", 3610, 11)]
+    events = spark.createDataFrame(rows, "event_name string, e long, r long").select(
+        "event_name", F.timestamp_seconds("e").alias("event_time"), F.timestamp_seconds("r").alias("record_time"))
+    assert without_fast_clocks(events).count() == 1
+    assert without_fast_clocks(events, 2_000_000).count() == 2
+
+
+def _write_record_file(spark, folder, name, topic, offsets, start_second, modified):
+    """One Parquet file of made-up broker records with a given file time."""
+    import glob
+    import os
+    import shutil
+
+    payload = F.concat(F.lit('{"EventName":"A","EventTime":"2026-03-02 08:00:00.5","Value":"'), F.col("id").cast("string"), F.lit('"}'))
+    spark.createDataFrame([(o,) for o in offsets], "id long").select(
+        F.lit(None).cast("binary").alias("key"), payload.cast("binary").alias("value"), F.lit(topic).alias("topic"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds(F.lit(start_second) + F.col("id")).alias("timestamp"),
+        F.lit(0).alias("timestampType")).coalesce(1).write.parquet(f"{folder}/raw-{name}")
+    os.makedirs(f"{folder}/in", exist_ok=True)
+    target = f"{folder}/in/event_records-{name}.parquet"
+    shutil.copy(glob.glob(f"{folder}/raw-{name}/part-*")[0], target)
+    os.utime(target, (modified, modified))
+
+
+def test_topics_hours_apart_keep_every_record_once_across_restarts(spark, scratch_dir):
+    from brook.plans.stream_jobs import once_per_record
+    from brook.operators import events as E
+    from brook.sources.broker import archived_records
+    from brook.streaming.tables import BatchTable
+
+    def run():
+        records = archived_records(spark, f"{scratch_dir}/in", stream=True, max_files_per_trigger=1)
+        table = BatchTable(f"{scratch_dir}/state/new")
+        once_per_record(E.decode_events(records), f"{scratch_dir}/state", table.write)
+        return sorted((r["topic"], r["offset"]) for r in table.read_all(spark).collect())
+
+    now = 1_800_000_000
+    _write_record_file(spark, scratch_dir, "a", "t.new", range(0, 40), 1_000_000, now)
+    _write_record_file(spark, scratch_dir, "b", "t.old", range(0, 40), 900_000, now + 1)
+    assert run() == sorted((t, o) for t in ("t.new", "t.old") for o in range(40))
+    # After a restart: a file dated a month back, with repeats of both an old and a new offset.
+    _write_record_file(spark, scratch_dir, "c", "t.old", range(30, 60), 900_000, now - 30 * 86_400)
+    assert run() == sorted([("t.new", o) for o in range(40)] + [("t.old", o) for o in range(60)])
+
+
+def test_old_files_and_odd_names_are_read(spark, scratch_dir):
+    import os
+
+    from brook.plans.landing_jobs import ingest_landed_lines, read_landed_lines
+
+    def land(name, text, modified):
+        os.makedirs(f"{scratch_dir}/land", exist_ok=True)
+        with open(f"{scratch_dir}/land/{name}", "w") as file:
+            file.write(text)
+        os.utime(f"{scratch_dir}/land/{name}", (modified, modified))
+
+    def run():
+        ingest_landed_lines(spark, f"{scratch_dir}/land", f"{scratch_dir}/table", f"{scratch_dir}/cp")
+        return sorted((os.path.basename(r["path"]), r["value"]) for r in read_landed_lines(spark, f"{scratch_dir}/table").collect())
+
+    land("new.txt", "one", 1_800_000_000)
+    assert run() == [("new.txt", "one")]
+    land("a b+c%.txt", "two", 1_800_000_000 - 30 * 86_400)
+    assert run() == [("a b+c%.txt", "two"), ("new.txt", "one")]
 
 
 def test_superseded_versions_and_snapshots_are_removed(spark, scratch_dir):
