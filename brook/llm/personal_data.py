@@ -21,8 +21,9 @@ LABELS = len(KINDS) + 1
 ROUNDS = 12
 SURE = 0.9
 LIKELY = 0.5
-#: Most weights of one link between two tokens, as a log ratio.
+#: Most weight of one link between two tokens, as a log ratio, and the least that equal spelling gives to equal labels.
 STRONGEST_LINK = 2.5
+LEAST_AGREEMENT = 2.0
 #: Different feature sets that the model learns from; the most frequent ones, if there are more.
 FEATURE_SETS = 50_000
 
@@ -201,7 +202,7 @@ def train_field(documents: DataFrame) -> Field:
             slope = x.T @ (n * (share / share.sum(axis=1, keepdims=True) - y)) / n.sum() + 1e-4 * weights
             speed = 0.9 * speed - slope
             weights = weights + speed
-    agree = np.maximum(np.diag(_log_ratio(links["distant"], labels)), 1.0)
+    agree = np.maximum(np.diag(_log_ratio(links["distant"], labels)), LEAST_AGREEMENT)
     return Field(weights, _log_ratio(links["beside"], labels), np.diag(agree))
 
 
