@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from brook.llm.frames import read_table, whole_texts
+from brook.llm.frames import read_table, store, whole_texts
 
 #: Longest character n-gram for words that the model has not seen.
 LONGEST_GRAM = 4
@@ -79,10 +79,10 @@ def train_language_model(labelled: DataFrame) -> LanguageModel | None:
     if n > TRAINING_DOCUMENTS:
         usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * TRAINING_DOCUMENTS / n))
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    counts = usable.select("lang", words.alias("entry")).groupBy("lang", "entry").agg(F.count("*").alias("times"))
+    counts = store(usable.select("lang", words.alias("entry")).groupBy("lang", "entry").agg(F.count("*").alias("times")), "word-counts")
     grams = F.flatten(F.array(*[_grams(F.col("entry"), n) for n in range(1, LONGEST_GRAM + 1)]))
     inside = counts.select("lang", "times", F.explode(grams).alias("g")).groupBy("lang", "g.n", "g.entry").agg(F.sum("times").alias("times"))
-    entries = counts.select("lang", F.lit(0).alias("n"), "entry", "times").unionByName(inside)
+    entries = store(counts.select("lang", F.lit(0).alias("n"), "entry", "times").unionByName(inside), "language-entries")
     rows = _top_entries(entries).collect()
     return LanguageModel(rows) if rows else None
 
