@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import heapq
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,53 +13,89 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brook.llm.frames import read_table, whole_texts
-from brook.llm.words import WORD_BASES, RangeHash, in_blocks
+from brook.llm.words import WORD_BASES, RangeHash, in_blocks, mix
 
 SPACE = "▁"
-CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
+LETTER = r"\p{L}\p{M}"
+#: Ways to cut a text into chunks, the finest first: blanks with the letters or other characters after them, or with all of these.
+CUTS = (rf"{SPACE}*(?:[{LETTER}]+|[^{SPACE}{LETTER}]+|$)", rf"{SPACE}*(?:[^{SPACE}]+|$)")
 #: Lattice nodes that a worker remembers.
-REMEMBERED_NODES = 1_500_000
+REMEMBERED_NODES = 3_000_000
+#: Chance of all other steps at a place under which there are none, but for rounding.
+LEAST_CHANCE = 1e-13
+#: Bits of a hash below those that pieces are looked up by.
+SHIFT = np.uint64(43)
+#: Step from one random key to the next.
+NEXT = np.uint64(WORD_BASES[0])
 SCHEMA = "doc_id long, sample int, token_ids binary, log_probability double, inclusion double"
 
 
 class Lattices:
     """Segmentation lattices of chunks of text, kept as one table of steps.
 
-    Pieces never hold a blank after another character, so a text's lattice is
-    that of its chunks (blanks and the characters after them) in a row. A node
-    is a place in a chunk. Each step from it is a piece, with the probability
+    A text's lattice is that of its chunks in a row, since it is cut only where
+    no piece of the model reaches across. A node is a place in a chunk. Each step from it is a piece, with the probability
     that a random segmentation takes it once it has come there.
     """
 
     def __init__(self, model_file: str, sharpness: float):
+        import regex
         import sentencepiece
 
         self.model = model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         size = model.get_piece_size()
         usable = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
+        self.cut = next(cut for cut in map(regex.compile, CUTS) if all(cut.fullmatch(model.id_to_piece(i)) for i in usable))
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
         # Merge order is frequency order; by Zipf's law, the piece at rank r is about 1/r as frequent.
         self.weight = np.zeros(size)
         self.weight[sorted(usable, key=lambda i: (-model.get_score(i), i))] = -sharpness * np.log(np.arange(3, len(usable) + 3))
-        self.least = -2 * sharpness * float(np.log(size))
-        by_length: dict[int, list[int]] = {}
-        for i in usable:
-            by_length.setdefault(len(model.id_to_piece(i)), []).append(i)
-        #: For each length, sorted hashes of the pieces and their ids.
-        self.pieces: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for length, ids in by_length.items():
-            start = np.arange(len(ids)) * length
-            hashes = RangeHash(_codes("".join(map(model.id_to_piece, ids))), WORD_BASES[0])(start, start + length)
-            order = np.argsort(hashes)
-            self.pieces[length] = hashes[order], np.array(ids)[order]
+        self.least = self.weight[list(self.bytes.values())] = -2 * sharpness * float(np.log(size))
+        #: Every beginning of a piece, by hash: the piece's id if it is a whole one, else -1.
+        beginnings = {piece[:n]: -1 for piece in map(model.id_to_piece, usable) for n in range(1, len(piece) + 1)}
+        beginnings |= {model.id_to_piece(i): i for i in usable}
+        end = np.cumsum([len(b) for b in beginnings])
+        hashes = RangeHash(_codes("".join(beginnings)), WORD_BASES[0])(np.append(0, end[:-1]), end)
+        order = np.argsort(hashes)
+        self.hashes, self.pieces = np.append(hashes[order], ~np.uint64(0)), np.append(np.array(list(beginnings.values()))[order], -1)
+        #: Where the hashes with the same upper bits begin, and the most that share them.
+        upper = (hashes[order] >> SHIFT).astype("i8")
+        self.begin = np.searchsorted(upper, np.arange(1 << (64 - int(SHIFT))))
+        self.crowd = int(np.bincount(upper).max())
         self.clear()
 
+    def chunks_of(self, text: str) -> list[str]:
+        """The chunks of a text after the model's normaliser."""
+        return [c for c in self.cut.findall(self.model.normalize(text).replace(" ", SPACE)) if c]
+
     def clear(self) -> None:
         self.chunks: dict[str, int] = {}
         self.nodes = self.size = 0
         #: By node, its first step; by step, the piece, the next node (-1: end of chunk), its chance, the running sum, and its node.
-        self.first = np.zeros(1, "i8")
-        self.ids, self.to, self.chance, self.upto, self.node = (np.zeros(0, kind) for kind in ("i8", "i8", "f8", "f8", "i8"))
+        self.first = np.zeros(1, "i4")
+        self.ids, self.to, self.chance, self.upto, self.node = (np.zeros(0, kind) for kind in ("i4", "i4", "f8", "f8", "i4"))
+
+    def _pieces_in(self, codes: np.ndarray, left: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """By length from 1, the places and ids of the pieces in ``codes`` that are no longer than what is ``left`` there."""
+        hashed, at, found = RangeHash(codes, WORD_BASES[0]), np.arange(len(codes)), []
+        while len(at):
+            value = hashed(at, at + len(found) + 1)
+            entry = self.begin[(value >> SHIFT).astype("i8")]
+            for _ in range(self.crowd - 1):
+                entry += self.hashes[entry] < value
+            known = self.hashes[entry] == value
+            at, ids = at[known], self.pieces[entry[known]]
+            found.append((at[ids >= 0], ids[ids >= 0]))
+            at = at[left[at] > len(found)]
+        # Characters outside the vocabulary are steps too, written as their bytes.
+        alone = np.ones(len(codes), bool)
+        alone[found[0][0]] = False
+        alone = np.flatnonzero(alone)
+        code = codes[alone].astype("i8") - 1
+        single = np.array([self.bytes.get(i, -1 - i) for i in range(128)])
+        ids = np.where(code < 128, single[np.minimum(code, 127)], -1 - code)
+        found[0] = np.append(found[0][0], alone), np.append(found[0][1], ids)
+        return found
 
     def add(self, chunks: set[str]) -> None:
         """Build the lattices of all new chunks at once."""
@@ -69,44 +104,37 @@ class Lattices:
             return
         size = np.array([len(c) for c in new])
         last = np.cumsum(size)
-        self.chunks.update(zip(new, (self.nodes + last - size).tolist(), strict=True))
         codes = _codes("".join(new))
-        end = np.repeat(last, size)
-        hashed, places = RangeHash(codes, WORD_BASES[0]), np.arange(len(codes))
-        found = []
-        for length, (hashes, ids) in sorted(self.pieces.items()):
-            at = places[places + length <= end]
-            value = hashed(at, at + length)
-            near = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
-            hit = hashes[near] == value
-            found.append((at[hit], at[hit] + length, ids[near[hit]]))
-        alone = np.ones(len(codes), bool)  # characters that only their bytes can write
-        alone[found[0][0]] = False
-        alone = np.flatnonzero(alone)
-        found.append((alone, alone + 1, -codes[alone].astype("i8")))
-        at, to, ids = (np.concatenate(c) for c in zip(*found, strict=True))
-
-        # Log weight of all ways from a node to the end of its chunk, from the last node back.
-        left = end[at] - at
-        order = np.lexsort((at, left))
-        at, to, ids, left = at[order], to[order], ids[order], left[order]
+        left = np.repeat(last, size) - np.arange(len(codes))
+        # Nodes are numbered by what is left of their chunk, so that each follows those it leads to.
+        node = np.empty(len(codes) + 1, "i8")
+        node[np.argsort(left.astype("u2") if size.max() < 1 << 16 else left, kind="stable")] = np.arange(len(codes))
+        self.chunks.update(zip(new, (self.nodes + node[last - size]).tolist(), strict=True))
+
+        found = self._pieces_in(codes, left)
+        count = np.zeros(len(codes), "i8")
+        for at, _ in found:
+            count[node[at]] += 1
+        first = np.append(0, np.cumsum(count))
+        free, ids, to = first[:-1].copy(), np.empty(first[-1], "i8"), np.empty(first[-1], "i8")
+        for length, (at, pieces) in reversed(list(enumerate(found, 1))):  # the longest is mostly the likeliest
+            place = free[node[at]]
+            free[node[at]] += 1
+            ids[place], to[place] = pieces, np.where(left[at] == length, -1, node[at + length])
+
+        # Log weight of all ways from a node to the end of its chunk, where it is 0.
         weight = np.where(ids >= 0, self.weight[np.maximum(ids, 0)], self.least)
-        mass, ends = np.zeros(len(codes) + 1), to == end[at]
-        opens = np.flatnonzero(np.diff(at, prepend=-1) | np.diff(left, prepend=-1))
-        levels = np.append(np.flatnonzero(np.diff(left[opens], prepend=-1)), len(opens))
-        for a, b in zip(levels[:-1], levels[1:], strict=True):
-            low, high = opens[a], opens[b] if b < len(opens) else len(at)
-            weight[low:high] += np.where(ends[low:high], 0.0, mass[to[low:high]])
-            mass[at[opens[a:b]]] = np.logaddexp.reduceat(weight[low:high], opens[a:b] - low)
-        chance = np.exp(weight - mass[at])
-        order = np.lexsort((-chance, at))
-        at, chance = at[order], chance[order]
-        first = np.searchsorted(at, np.arange(len(codes) + 1))
-        total = np.concatenate([[0.0], np.cumsum(chance)])
-        upto = total[1:] - total[first[at]]
-        upto[first[1:] - 1] = np.inf
-        to = np.where(ends[order], -1, to[order] + self.nodes)
-        self._append(first[1:] + self.size, ids[order], to, chance, upto, at + self.nodes)
+        mass, upto = np.zeros(len(codes) + 1), np.cumsum(np.bincount(left))
+        for a, b in zip(upto[:-1].tolist(), upto[1:].tolist(), strict=True):
+            low, high = first[a], first[b]
+            weight[low:high] += mass[to[low:high]]
+            mass[a:b] = np.logaddexp.reduceat(weight[low:high], first[a:b] - low)
+        chance = np.exp(weight - np.repeat(mass[:-1], count))
+        total = np.append(0.0, np.cumsum(chance))
+        running = total[1:] - np.repeat(total[first[:-1]], count)
+        running[first[1:] - 1] = np.inf
+        to[to >= 0] += self.nodes
+        self._append(first[1:] + self.size, ids, to, chance, running, np.repeat(np.arange(len(codes)) + self.nodes, count))
 
     def _append(self, first: np.ndarray, *steps: np.ndarray) -> None:
         """Put nodes and steps at the end of the tables, which grow by half when full."""
@@ -124,23 +152,33 @@ class Lattices:
         self.nodes += len(first)
         self.size += len(steps[0])
 
-    def walk(self, nodes: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """A random way through the chunks that start at ``nodes``: the steps taken, and the chunk of each."""
-        taken, order, chunk = [np.zeros(0, "i8")], [np.zeros(0, "i8")], np.arange(len(nodes))
+    def walk(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A random way through each of the chunks that start at ``nodes``: all steps taken, and how many in each chunk.
+
+        ``keys`` decide the draws, so a chunk's way does not depend on the others.
+        """
+        levels, chunk, count = [], np.arange(len(nodes)), np.zeros(len(nodes), "i8")
         while len(nodes):
-            step, drawn = self.first[nodes], random.random(len(nodes))
+            keys = mix(keys + NEXT)
+            step, drawn = self.first[nodes], _uniform(keys)
             beyond = np.flatnonzero(drawn >= self.upto[step])
             while len(beyond):
                 step[beyond] += 1
                 beyond = beyond[drawn[beyond] >= self.upto[step[beyond]]]
-            taken.append(step)
-            order.append(chunk)
+            levels.append((chunk, step))
+            count[chunk] += 1
             nodes = self.to[step]
             on = nodes >= 0
-            chunk, nodes = chunk[on], nodes[on]
-        chunk = np.concatenate(order)
-        sort = np.argsort(chunk, kind="stable")
-        return np.concatenate(taken)[sort], chunk[sort]
+            chunk, nodes, keys = chunk[on], nodes[on], keys[on]
+        taken, start = np.empty(int(count.sum()), "i4"), np.cumsum(count) - count
+        for level, (chunk, step) in enumerate(levels):
+            taken[start[chunk] + level] = step
+        return taken, count
+
+
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    """A number from 0 to 1 for each 64-bit key."""
+    return (keys >> np.uint64(11)) * 2.0**-53
 
 
 def _codes(text: str) -> np.ndarray:
@@ -148,65 +186,103 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4").astype("u8") + np.uint64(1)
 
 
-def chunks_of(text: str) -> list[str]:
-    """Cut a text, blanks written as ``SPACE``, where a blank follows another character."""
-    return CHUNK.findall(text)
-
+class Search:
+    """The search for one text's segmentations whose log probability with Gumbel noise is largest, from the top down.
 
-def _below(mass: np.ndarray, bound: float, random: np.random.Generator) -> np.ndarray:
-    """Gumbel numbers with the given log masses, each conditioned to lie below ``bound``."""
-    return mass - np.log(np.exp(np.minimum(mass - bound, 700)) + random.exponential(size=len(mass)))
-
-
-def sample_segmentations(lattices: Lattices, chunks: list[str], samples: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
-    """Up to ``samples`` different segmentations: steps taken, log probability and inclusion score.
-
-    Every segmentation's log probability is thought to have Gumbel noise added;
-    the largest sums are a sample without replacement. A heap holds disjoint
-    sets of segmentations, each with the largest sum in it, drawn top down, so
-    the search opens only sets that hold a result. Such a set is: the same
-    steps up to some place, and none of the excluded ones there. The chunks'
-    lattices must have been added.
+    These are a sample without replacement. A heap holds disjoint sets of
+    segmentations, each with the largest sum in it, so that only sets with a
+    result are opened. Such a set is: the same steps up to some place, and none
+    of the excluded ones there.
     """
-    random = np.random.default_rng(seed)
-    nodes = np.array([lattices.chunks[c] for c in chunks], "i8")
-    first, chance = lattices.first, lattices.chance
-    found: list[tuple[np.ndarray, float, float]] = []
-    heap: list[tuple[float, int, np.ndarray, np.ndarray, int, tuple[int, ...]]] = []
-
-    def open_set(value: float, steps: np.ndarray, chunk: np.ndarray, at: int, excluded: tuple[int, ...]) -> None:
-        """Record the best segmentation of a set; what remains of the set is split by the place where it differs."""
-        before = np.concatenate([[0.0], np.cumsum(np.log(chance[steps]))])
-        found.append((steps, float(before[-1]), value))
+
+    def __init__(self, lattices: Lattices, chunks: list[str], samples: int, seed: int):
+        self.lattices, self.samples, self.key = lattices, samples, np.full(1, seed, "u8")
+        self.nodes = np.fromiter(map(lattices.chunks.__getitem__, chunks), "i4", len(chunks))
+        self.found: list[tuple[np.ndarray, float]] = []
+        self.heap: list[tuple[float, int, np.ndarray, np.ndarray, int, list[int]]] = []
+        #: Of the set that is being opened: its largest sum, the place where it differs and the steps excluded there.
+        self.value, self.at, self.excluded = -float(np.log(self._exponential(1)[0])), 0, []
+        #: The steps known of its best segmentation, and the chunk of each.
+        self.steps = self.chunk = np.zeros(0, "i4")
+        #: The nodes from which the rest is to be drawn, one for each of the last chunks.
+        self.starts = self.nodes
+
+    def keys(self, n: int) -> np.ndarray:
+        """New keys for ``n`` random draws, to be mixed."""
+        self.key = mix(self.key + NEXT)
+        return self.key + np.arange(1, n + 1, dtype="u8") * NEXT
+
+    def _uniform(self, n: int) -> np.ndarray:
+        return _uniform(mix(self.keys(n)))
+
+    def _exponential(self, n: int) -> np.ndarray:
+        return -np.log(self._uniform(n) + 2.0**-54)
+
+    def pop(self) -> None:
+        """Turn to the set with the largest sum, and draw the step in which it differs."""
+        value, _, steps, chunk, self.at, self.excluded = heapq.heappop(self.heap)
+        first, to, here = self.lattices.first, self.lattices.to, int(chunk[self.at])
+        node = self.lattices.node[steps[self.at]]
+        ways = [w for w in range(first[node], first[node + 1]) if w not in self.excluded]
+        upto = np.cumsum(self.lattices.chance[ways])
+        way = ways[min(int(np.searchsorted(upto, upto[-1] * self._uniform(1)[0], "right")), len(ways) - 1)]
+        self.value, self.steps, self.chunk = -value, np.append(steps[: self.at], np.int32(way)), chunk[: self.at + 1]
+        self.starts = np.concatenate([to[way : way + 1][to[way : way + 1] >= 0], self.nodes[here + 1 :]])
+
+    def complete(self, rest: np.ndarray, count: np.ndarray) -> None:
+        """Record the segmentation that ends with ``rest``, and split what remains of its set by the place where it differs."""
+        steps = np.concatenate([self.steps, rest])
+        chunk = np.concatenate([self.chunk, np.repeat(np.arange(len(self.nodes) - len(count), len(self.nodes), dtype="i4"), count)])
+        chance, at = self.lattices.chance[steps], self.at
+        before = np.append(0.0, np.cumsum(np.log(chance)))
+        self.found.append((steps, float(before[-1])))
         if at == len(steps):
             return
-        rest, node = 1.0 - chance[steps[at:]], lattices.node[steps[at:]]
-        others = first[node + 1] - first[node] - 1
-        rest[0] -= chance[list(excluded)].sum()
-        others[0] -= len(excluded)
-        possible = np.flatnonzero((others > 0) & (rest > 1e-15))
-        values = _below(before[at:-1][possible] + np.log(rest[possible]), value, random)
+        excluded = self.lattices.chance[self.excluded].sum()
+        if len(self.found) == self.samples:  # what remains is not opened, so one number bounds it
+            left = np.array([1.0 - excluded - np.exp(before[-1] - before[at])])
+        else:
+            left = 1.0 - chance[at:]
+            left[0] -= excluded
+        possible = np.flatnonzero(left > LEAST_CHANCE)
+        # Gumbel numbers with the sets' log masses, each conditioned to lie below the sum of the whole set.
+        mass = before[at + possible] + np.log(left[possible])
+        values = mass - np.log(np.exp(np.minimum(mass - self.value, 700)) + self._exponential(len(mass)))
         # No more sets than this can be opened or bound the others.
-        best = np.argpartition(-values, samples)[: samples + 1] if len(values) > samples + 1 else np.arange(len(values))
-        for i in best.tolist():
+        best = np.argpartition(-values, self.samples)[: self.samples + 1] if len(values) > self.samples + 1 else range(len(values))
+        for i in best:
             place = at + int(possible[i])
-            gone = (*(excluded if place == at else ()), int(steps[place]))
-            heapq.heappush(heap, (-float(values[i]), len(found) * (1 << 40) + place, steps, chunk, place, gone))
-
-    steps, chunk = lattices.walk(nodes, random)
-    open_set(float(random.gumbel()), steps, chunk, 0, ())
-    while heap and len(found) < samples:
-        value, _, steps, chunk, at, excluded = heapq.heappop(heap)
-        node, here = lattices.node[steps[at]], int(chunk[at])
-        ways = np.array([w for w in range(first[node], first[node + 1]) if w not in excluded])
-        way = int(random.choice(ways, p=chance[ways] / chance[ways].sum()))
-        inside = lattices.to[way : way + 1] if lattices.to[way] >= 0 else nodes[:0]
-        following, at_chunk = lattices.walk(np.concatenate([inside, nodes[here + 1 :]]), random)
-        path = np.concatenate([steps[:at], [way], following])
-        open_set(-value, path, np.concatenate([chunk[:at], [here], at_chunk + here + 1 - len(inside)]), at, excluded)
-    # A segmentation is in the sample if its sum exceeds the largest one left out.
-    bound = -heap[0][0] if heap else -np.inf
-    return [(s, logp, float(-np.expm1(-np.exp(min(logp - bound, 700.0))))) for s, logp, _ in found]
+            gone = [*(self.excluded if place == at else []), int(steps[place])]
+            heapq.heappush(self.heap, (-float(values[i]), len(self.found) * (1 << 40) + place, steps, chunk, place, gone))
+
+    def results(self) -> list[tuple[np.ndarray, float, float]]:
+        # A segmentation is in the sample if its sum exceeds the largest one left out.
+        bound = -self.heap[0][0] if self.heap else -np.inf
+        return [(steps, logp, float(-np.expm1(-np.exp(min(logp - bound, 700.0))))) for steps, logp in self.found]
+
+
+def sample_segmentations(lattices: Lattices, texts: list[list[str]], samples: int, seeds: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
+    """For each text, given as chunks, up to ``samples`` different segmentations: steps taken, log probability and inclusion score.
+
+    The chunks' lattices must have been added. The texts' searches advance
+    together, one segmentation at a time, since random ways through many chunks
+    are drawn faster at once; a text's results depend on its seed alone.
+    """
+    searches = [Search(lattices, chunks, samples, seed) for chunks, seed in zip(texts, seeds, strict=True)]
+    active = searches
+    for n in range(samples if searches else 0):
+        if n:
+            active = [s for s in active if s.heap]
+            for search in active:
+                search.pop()
+        if not active:
+            break
+        steps, count = lattices.walk(np.concatenate([s.starts for s in active]), np.concatenate([s.keys(len(s.starts)) for s in active]))
+        cut = np.cumsum([len(s.starts) for s in active])
+        upto = np.append(0, np.cumsum(count))
+        for search, a, b in zip(active, [0, *cut[:-1].tolist()], cut.tolist(), strict=True):
+            search.complete(steps[upto[a] : upto[b]], count[a:b])
+    return [s.results() for s in searches]
 
 
 @lru_cache(maxsize=2)
@@ -245,12 +321,11 @@ def encode_samples(documents: DataFrame, model_file: str, samples: int = 2, shar
             for part in in_blocks(iter([batch])):
                 if lattices.nodes > REMEMBERED_NODES:
                     lattices.clear()
-                texts = [chunks_of(lattices.model.normalize(t).replace(" ", SPACE)) for t in part.column("text").to_pylist()]
+                texts = [lattices.chunks_of(t) for t in part.column("text").to_pylist()]
                 lattices.add(set().union(*texts))
-                rows: list[tuple] = []
-                for doc_id, chunks, seed in zip(part.column("doc_id").to_pylist(), texts, part.column("seed").to_pylist(), strict=True):
-                    for n, (steps, logp, inclusion) in enumerate(sample_segmentations(lattices, chunks, samples, seed & (2**64 - 1)), 1):
-                        rows.append((doc_id, n, _ids(lattices, steps).tobytes(), logp, inclusion))
+                seeds = [seed & (2**64 - 1) for seed in part.column("seed").to_pylist()]
+                sampled = zip(part.column("doc_id").to_pylist(), sample_segmentations(lattices, texts, samples, seeds), strict=True)
+                rows = [(doc_id, n, _ids(lattices, steps).tobytes(), *scores) for doc_id, found in sampled for n, (steps, *scores) in enumerate(found, 1)]
                 kinds = (pa.int64(), pa.int32(), pa.binary(), pa.float64(), pa.float64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], [c.split()[0] for c in SCHEMA.split(", ")])
 

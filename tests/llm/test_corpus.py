@@ -206,8 +206,7 @@ def test_segmentations_follow_their_probabilities_and_decode(spark, documents, r
     chunks = ["▁the"]
     lattices.add(set(chunks))
     drawn, chance, n = Counter(), {}, 4000
-    for seed in range(n):
-        sample = segmentation.sample_segmentations(lattices, chunks, 2, seed)
+    for sample in segmentation.sample_segmentations(lattices, [chunks] * n, 2, list(range(n))):
         assert len({tuple(s) for s, _, _ in sample}) == 2
         drawn[tuple(sample[0][0])] += 1
         chance |= {tuple(s): np.exp(p) for s, p, _ in sample}
