@@ -109,6 +109,21 @@ def top_k_per_group(counts: DataFrame, group: Sequence[str], k: int) -> DataFram
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def keywords(counts: DataFrame, document: str, k: int = 10) -> DataFrame:
+    """The ``k`` words of each document with the highest n * ln(documents / documents with the word).
+
+    ``counts`` has ``document``, ``word`` and ``n``, and is read three times.
+    Scores are compared rounded to 9 decimals, ties by word; a word that every
+    document has scores 0 and is left out.
+    """
+    documents = counts.select(document).distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < documents)
+    scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.log(F.lit(documents) / F.col("files")))
+    order = Window.partitionBy(document).orderBy(F.round("score", 9).desc(), F.col("word"))
+    top = scored.where(F.round("score", 9) > 0).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return top.select(document, "rank", "word", "n", "files", "score")
+
+
 def distinct_words(words: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact number of different words (``distinct_words``) per group.
 

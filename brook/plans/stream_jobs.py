@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brook.functions.events import encode_payload
-from brook.functions.time import floor_time
+from brook.functions.repair import lenient_fields
+from brook.functions.time import bucket_index, floor_time
 from brook.operators import events as E
 from brook.operators import lag as L
 from brook.operators import records as R
 from brook.operators import words as W
 from brook.operators.sketches import heavy_hitters, misra_gries_merge
+from brook.operators.trends import rate_alerts, rising_words
 from brook.operators.windows import windowed_counts, windowed_word_counts
 from brook.plans.event_jobs import archive_rows
 from brook.sources.broker import archived_records
@@ -247,9 +249,63 @@ def heavy_hitter_words_approx(
     return heavy_hitters(summary.read(spark), (total["n"] or 0) if total else 0, share, capacity)
 
 
+def trending_words(spark: SparkSession, data_dir: str, seconds: int = 600, folder: str | None = None) -> DataFrame:
+    """The 20 chat words that gained most in each 10-minute window over the window before.
+
+    The stream stores each batch's counts and resumes from ``folder``; the
+    ranking reads the sums.
+    """
+    lines = W.record_lines(_records_stream(spark, data_dir, "sentence_records"), keep=[floor_time("timestamp", seconds).alias("window_start")])
+    folder = folder or run_folder(spark, "trending_words")
+    table = BatchTable(f"{folder}/counts", T.StructType([
+        T.StructField("window_start", T.TimestampType()), T.StructField("word", T.StringType()), T.StructField("n", T.LongType())]))
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        table.write(W.word_counts(df, by=["window_start"]), batch_id)
+
+    _run(W.explode_words(lines, keep=["window_start"]), f"{folder}/checkpoint", "append", on_batch)
+    return rising_words(table.read_all(spark).groupBy("window_start", "word").agg(F.sum("n").alias("n")), seconds)
+
+
 # Events ------------------------------------------------------------------------------------------
 
 
+def event_rate_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Minutes in which an event name arrived far more or less often than in the hour before.
+
+    Each record counts once. The stream stores each batch's counts per name and
+    minute and resumes from ``folder``.
+    """
+    folder = folder or run_folder(spark, "event_rate_alerts")
+    table = BatchTable(f"{folder}/minutes", T.StructType([
+        T.StructField("event_name", T.StringType()), T.StructField("minute", T.LongType()), T.StructField("n", T.LongType())]))
+    named = E.decode_events(_records_stream(spark, data_dir)).where(F.col("event_name").isNotNull())
+
+    def on_new(df: DataFrame, batch_id: int) -> None:
+        minute = bucket_index("record_time", 60).alias("minute")
+        table.write(df.groupBy("event_name", minute).agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+    once_per_record(named.select(*E.RECORD_KEY, "event_name", "record_time"), folder, on_new)
+    return rate_alerts(table.read_all(spark).groupBy("event_name", "minute").agg(F.sum("n").alias("n")))
+
+
+def recover_rejected_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Events that were rejected only for how they are spelled, repaired and added to the clean events.
+
+    The table of clean events under ``folder`` holds sound and repaired ones,
+    each record once, also after a restart. Returns the repaired ones.
+    """
+    folder = folder or run_folder(spark, "recover_rejected_events")
+    text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
+    read = _records_stream(spark, data_dir).select(
+        *E.RECORD_KEY, F.col("timestamp").alias("record_time"), F.inline(F.array(lenient_fields(text))))
+    usable = F.col("event_name").isNotNull() & F.col("event_time").isNotNull() & F.col("event_value").isNotNull()
+    columns = [*E.RECORD_KEY, "event_name", "event_value", "event_time", "record_time"]
+    clean = append_new_records(read.where(usable).select(*columns, "repaired"), folder)
+    return clean.read_all(spark).where("repaired").select(*columns)
+
+
+
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of records per event name (complete mode, printed each trigger)."""
     counts = E.event_counts(E.decode_events(_records_stream(spark, data_dir)))

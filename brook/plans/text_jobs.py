@@ -15,6 +15,7 @@ from brook.operators import words as W
 from brook.sources.landed import file_stats, landed_lines, repeated_files
 from brook.sources.tables import read_table
 from brook.sources.text import text_scan
+from brook.workspace import materialize
 
 
 def _landed_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +73,12 @@ def landed_file_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_files(read_table(spark, data_dir, "landed_files"))
 
 
+def file_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per visible landed file, the ``k`` words that best set it apart from the other files."""
+    words = W.explode_words(landed_lines(read_table(spark, data_dir, "landed_files")), keep=["path"])
+    return W.keywords(materialize(W.word_counts(words, by=["path"])), "path", k)
+
+
 def explode_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Socket lines as one row per word, carrying the line's arrival time."""
     return W.explode_words(read_table(spark, data_dir, "socket_lines"), keep=["timestamp"])

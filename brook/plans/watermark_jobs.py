@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brook.operators import events as E
+from brook.operators.ordering import running_max
 from brook.operators.windows import allow_lateness, windowed_counts
 from brook.streaming.run import run_until_done, start
 from brook.streaming.sinks import show_batch
-from brook.streaming.tables import BatchTable
+from brook.streaming.tables import BatchTable, VersionedTable
+from brook.workspace import materialize
 
 
 def windowed_event_counts_stream(
@@ -78,3 +81,42 @@ def watermark_drop_audit(records: DataFrame, everything: DataFrame, folder: str,
     rejected = F.col("events") - F.coalesce("counted", F.lit(0))
     audit = total.join(counted, same, "left").select(total["event_name"], "events", rejected.alias("rejected"))
     return audit.withColumn("rejected_share", F.col("rejected") / F.col("events"))
+
+
+def windowed_counts_by_source(records: DataFrame, folder: str, delay_us: int = 5_000_000) -> DataFrame:
+    """Events per name in 2-second windows sliding by 1 second, with a watermark for each producer (``source``).
+
+    An event is late for a window if its own producer had sent, at an earlier
+    record time, an event stamped ``delay_us`` or more past the window's end.
+    Other producers' clocks play no part. Records must arrive in order of
+    record time. Between batches, a table under ``folder`` keeps one row for
+    each producer, so the job resumes.
+    """
+    spark = records.sparkSession
+    counts = BatchTable(f"{folder}/counts")
+    clocks = VersionedTable(f"{folder}/clocks", T.StructType(
+        [T.StructField("source", T.StringType()), *[T.StructField(c, T.LongType()) for c in ("at_us", "high_us", "before_us")]]))
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        events = df.where(F.col("event_time").isNotNull()).select(
+            "source", "event_name", "event_time", F.unix_micros("record_time").alias("at_us"))
+        known = clocks.latest_before(spark, batch_id)
+        highs = (
+            events.select("source", "at_us", F.unix_micros("event_time").alias("high_us"))
+            .unionByName(known.select("source", "at_us", "high_us"))
+            .unionByName(known.where("before_us is not null").select("source", F.col("at_us") - 1, "before_us").toDF("source", "at_us", "high_us"))
+            .groupBy("source", "at_us").agg(F.max("high_us").alias("high_us"))
+        )
+        # The latest event time that each producer had sent before each record time.
+        clock = materialize(running_max(highs, ["source"], "at_us", F.col("high_us"), "before_us", inclusive=False))
+        timed = events.join(clock.select("source", "at_us", "before_us"), ["source", "at_us"], "left")
+        placed = timed.select("event_name", "before_us", F.window("event_time", "2 seconds", "1 second").alias("w"))
+        in_time = placed.where(F.col("before_us").isNull() | (F.col("before_us") < F.unix_micros("w.end") + delay_us))
+        grouped = in_time.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_name")
+        counts.write(grouped.agg(F.count(F.lit(1)).alias("n")), batch_id)
+        latest = clock.groupBy("source").agg(F.max(F.struct("at_us", "high_us", "before_us")).alias("c")).select("source", "c.*")
+        clocks.apply(latest, batch_id, lambda previous, batch: batch)
+
+    decoded = E.decode_events(records, keep=["source"])
+    run_until_done(start(decoded, f"{folder}/checkpoint", "append", foreach_batch=on_batch, available_now=True))
+    return counts.read_all(spark).groupBy("window_start", "window_end", "event_name").agg(F.sum("n").alias("n"))

@@ -58,7 +58,7 @@ def oracle_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-TABLES = ["event_records", "sentence_records", "socket_lines", "landed_files", "stop_words", "events"]
+TABLES = ["event_records", "sentence_records", "socket_lines", "landed_files", "stop_words", "events", "source_event_records"]
 
 
 def assert_matches_oracle(df, name: str, data_dir: str) -> None:
