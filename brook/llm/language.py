@@ -56,7 +56,7 @@ class LanguageModel:
             table = self.tables[n]
             found = [table[g] for i in range(len(padded) - n + 1) if (g := padded[i : i + n]) in table]
             if found:
-                return np.mean(found, axis=0)
+                return np.add.reduce(found) / len(found)
         return np.zeros(len(self.languages))
 
 
@@ -103,20 +103,25 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
     def predict(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         import regex
 
-        known, letters, seen = shared.value, regex.compile(r"\p{L}+"), {}
+        known, letters = shared.value, regex.compile(r"\p{L}+")
+        seen: dict[str, int] = {}  # the row of each word in ``scores``
+        scores = np.empty((1 << 12, len(known.languages) if known else 0))
 
         def one(text: str) -> tuple[str, float]:
             words = Counter(letters.findall(text.lower()))
             if not words or known is None:
                 return "und", 0.0
-            total = np.zeros(len(known.languages))
-            for word, times in words.items():
-                scores = seen.get(word)
-                if scores is None:
-                    if len(seen) >= REMEMBERED:
-                        seen.clear()
-                    scores = seen[word] = known.word(word)
-                total += times * scores
+            nonlocal scores
+            if len(seen) > REMEMBERED:
+                seen.clear()
+            for word in words:
+                if word not in seen:
+                    if len(seen) == len(scores):
+                        scores = np.concatenate([scores, np.empty_like(scores)])
+                    scores[len(seen)] = known.word(word)
+                    seen[word] = len(seen)
+            rows = np.fromiter(map(seen.__getitem__, words), "i8", len(words))
+            total = np.fromiter(words.values(), "f8", len(words)) @ scores[rows]
             share = np.exp((total - total.max()) / sum(words.values()))
             best = int(total.argmax())
             return known.languages[best], float(share[best] / share.sum())
