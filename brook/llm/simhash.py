@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brook.llm.components import connected_components
@@ -48,15 +48,17 @@ def fingerprint(text: str, shingle: int = 3) -> int:
     return int(np.packbits(2 * set_in > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and signed 64-bit ``fp`` of every document."""
+def fingerprints(documents: DataFrame, shingle: int = 3, carry: bool = False) -> DataFrame:
+    """``doc_id`` and signed 64-bit ``fp`` of every document, with ``carry`` the other columns inside ``record``."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch.column(1)), "u8", batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view("i8"))], ["doc_id", "fp"])
+            columns = [batch.column(0), pa.array(prints.view("i8")), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fp", *["record"] * carry])
 
-    return whole_texts(documents).mapInArrow(hashed, "doc_id long, fp long")
+    texts = whole_texts(documents, carry)
+    return texts.mapInArrow(hashed, "doc_id long, fp long" + f", record {texts.dtypes[-1][1]}" * carry)
 
 
 def _agreement(prints: DataFrame) -> np.ndarray:
@@ -198,6 +200,13 @@ def link_fingerprints(prints: DataFrame, distance: int = 2) -> DataFrame:
     return _links_in_groups(small, distance).union(_links_by_midpoints(crowded, distance))
 
 
+def _grouped(hashed: DataFrame, first: Column, distance: int) -> DataFrame:
+    """Every different fingerprint with the aggregate ``first`` of its rows and its component: ``fp, first, component``."""
+    distinct = store(hashed.groupBy("fp").agg(first.alias("first")), "distinct-fingerprints")
+    reached = store(connected_components(link_fingerprints(distinct, distance)), "components")
+    return distinct.join(reached, distinct["fp"] == reached["node"], "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """Group documents whose SimHash fingerprints differ in at most ``distance`` bits.
 
@@ -216,14 +225,29 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -
     gives no rows.
     """
     hashed = store(fingerprints(documents, shingle), "fingerprints")
-    distinct = store(hashed.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    reached = store(connected_components(link_fingerprints(distinct, distance)), "components")
-    named = distinct.join(reached, distinct["fp"] == reached["node"], "left").select("fp", "first", F.coalesce("component", "fp").alias("component"))
+    named = _grouped(hashed, F.min("doc_id"), distance)
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     labels = named.join(smallest, "component").select("fp", "component_id")
     return hashed.join(labels, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(documents: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
+    """Exactly one row of each group of near-duplicates, with all its columns.
+
+    The row with the smallest ``doc_id`` stays, one without an id only if no
+    other has one; among equal ids a hash of the text decides. Rows are told
+    apart by id and text, so different texts that share an id are judged each
+    on its own, and of rows equal in both one stays.
+    """
+    key = [F.xxhash64("doc_id", "text").alias("high"), F.xxhash64(F.lit(1), "text", "doc_id").alias("low")]
+    hashed = store(fingerprints(documents.select("doc_id", "text", *key), shingle, carry=True), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "record.high", "record.low")
+    kept = _grouped(hashed, F.min(order), distance).groupBy("component").agg(F.min("first").alias("first")).select("first.high", "first.low")
+    # Equal rows are merged before the shuffle, so many copies of one row do not meet in one task.
+    rows = documents.select(F.struct("*").alias("document"), *key).dropDuplicates(["high", "low"])
+    return rows.join(kept, ["high", "low"], "left_semi").select("document.*")
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(read_table(spark, data_dir, "documents"))

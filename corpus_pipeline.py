@@ -10,14 +10,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brook.llm.frames import read_table, store, with_new_text
 from brook.llm.packing import pack_documents
 from brook.llm.personal_data import find_personal_data
 from brook.llm.quality import judge_documents
 from brook.llm.repeats import remove_repeats
-from brook.llm.simhash import near_duplicates
+from brook.llm.simhash import without_near_duplicates
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -26,9 +25,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each near-duplicate group; rows without an id stay."""
-    others = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row, that with the smallest id, of each near-duplicate group."""
+    return without_near_duplicates(docs)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -120,6 +120,19 @@ def test_near_duplicates_equal_brute_force(spark, documents, rows):
     assert {(r["doc_id"], int(r["fingerprint"], 16)) for r in got} == prints and len(got) == len(rows)
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    import corpus_pipeline
+
+    rnd = random.Random(6)
+    a, b, c, d = (" ".join(str(rnd.random()) for _ in range(60)) for _ in range(4))
+    # Row 5 stands for two texts, of which one is a copy of row 3; c has no id at all, and d comes twice with one.
+    rows = [(3, a), (3, a), (5, a), (5, b), (None, b), (None, c), (None, c), (7, d), (7, d), (None, d)]
+    frame = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, high string").repartition(3)
+    got = corpus_pipeline.one_of_each_group(spark, frame, "")
+    assert got.columns == frame.columns
+    assert Counter((r["doc_id"], r["text"]) for r in got.collect()) == Counter([(3, a), (5, b), (None, c), (7, d)])
+
+
 @pytest.mark.parametrize("distance", [1, 2, 3])
 @pytest.mark.parametrize("crowd", [1, 64])
 def test_fingerprint_links_keep_every_component(spark, monkeypatch, distance, crowd):
