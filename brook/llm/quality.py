@@ -10,7 +10,22 @@ from brook.llm.frames import computed_once, read_table, record_of
 SPACE = r"[\x20\x09-\x0D]+"
 #: A line with as many words and no sentence end anywhere is no prose.
 UNPUNCTUATED_WORDS = 12
-SENTENCE_END = r"[.!?…。！？؟]"
+#: Marks that end a sentence: Unicode's Sentence_Terminal, the ellipsis and the Tibetan shads. Thai and Lao use a blank.
+SENTENCE_END = (
+    r"[!.?\x{589}\x{61D}-\x{61F}\x{6D4}\x{700}-\x{702}\x{7F9}\x{837}\x{839}\x{83D}\x{83E}\x{964}\x{965}\x{104A}\x{104B}"
+    r"\x{1362}\x{1367}\x{1368}\x{166E}\x{1735}\x{1736}\x{17D4}\x{17D5}\x{1803}\x{1809}\x{1944}\x{1945}"
+    r"\x{1AA8}-\x{1AAB}\x{1B4E}\x{1B4F}\x{1B5A}\x{1B5B}\x{1B5E}\x{1B5F}\x{1B7D}-\x{1B7F}\x{1C3B}\x{1C3C}"
+    r"\x{1C7E}\x{1C7F}\x{2024}\x{203C}\x{203D}\x{2047}-\x{2049}\x{2CF9}-\x{2CFB}\x{2E2E}\x{2E3C}\x{2E53}\x{2E54}"
+    r"\x{2E60}\x{2E61}\x{3002}\x{A4FF}\x{A60E}\x{A60F}\x{A6F3}\x{A6F7}\x{A876}\x{A877}\x{A8CE}\x{A8CF}\x{A92F}"
+    r"\x{A9C8}\x{A9C9}\x{AA5D}-\x{AA5F}\x{AAF0}\x{AAF1}\x{ABEB}\x{FE12}\x{FE15}\x{FE16}\x{FE52}\x{FE56}\x{FE57}"
+    r"\x{FF01}\x{FF0E}\x{FF1F}\x{FF61}\x{10A56}\x{10A57}\x{10F55}-\x{10F59}\x{10F86}-\x{10F89}\x{11047}\x{11048}"
+    r"\x{110BE}-\x{110C1}\x{11141}-\x{11143}\x{111C5}\x{111C6}\x{111CD}\x{111DE}\x{111DF}\x{11238}\x{11239}"
+    r"\x{1123B}\x{1123C}\x{112A9}\x{113D4}\x{113D5}\x{1144B}\x{1144C}\x{115C2}\x{115C3}\x{115C9}-\x{115D7}"
+    r"\x{11641}\x{11642}\x{1173C}-\x{1173E}\x{11944}\x{11946}\x{11A42}\x{11A43}\x{11A9B}\x{11A9C}\x{11C41}\x{11C42}"
+    r"\x{11EF7}\x{11EF8}\x{11F43}\x{11F44}\x{16A6E}\x{16A6F}\x{16AF5}\x{16B37}\x{16B38}\x{16B44}\x{16D6E}\x{16D6F}"
+    r"\x{16E98}\x{1BC9F}\x{1DA88}\x{2026}\x{F0D}-\x{F12}]"
+    r"|[\x{E00}-\x{EFF}][\x20\x09-\x0D]"
+)
 #: Separators between menu entries; a line with several short entries between them is navigation.
 MENU = r"(?:^|\s)[|»›•·>]+(?:\s|$)"
 #: Symbols that prose hardly uses, and how many of them a line may hold for each of its words.
@@ -21,6 +36,8 @@ BOILERPLATE = (
     r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookie policy|(accept|use[sd]?) cookies"
     r"|enable javascript|skip to (main )?content|sign up for our newsletter|click here to)\b"
 )
+#: Share of a line's characters that such notices need to make the line boilerplate; prose may mention them.
+BOILERPLATE_SHARE = 0.25
 #: Share of a document's characters that the line rules may remove.
 LOSS_LIMIT = 0.5
 
@@ -28,10 +45,13 @@ LOSS_LIMIT = 0.5
 def _line_passes(line: Column) -> Column:
     """Whether a line holds a word and breaks none of the line rules."""
     n_words = F.size(F.split(F.trim(line), SPACE))
-    prose = line.rlike(SENTENCE_END) | (n_words < UNPUNCTUATED_WORDS)
+    # Most prose has one of three marks, which are found faster alone.
+    prose = (n_words < UNPUNCTUATED_WORDS) | line.rlike("[.!?]") | line.rlike(SENTENCE_END)
     menu = F.regexp_count(line, F.lit(MENU)) >= 2
     symbols = F.regexp_count(line, F.lit(SYMBOLS)) > SYMBOLS_PER_WORD * n_words
-    return prose & ~menu & ~symbols & ~line.rlike(BOILERPLATE)
+    other = F.length(F.regexp_replace(line, BOILERPLATE, ""))
+    boilerplate = line.rlike(BOILERPLATE) & (other <= (1 - BOILERPLATE_SHARE) * F.length(line))
+    return prose & ~menu & ~symbols & ~boilerplate
 
 
 def _repeated_words(words: DataFrame) -> DataFrame:
@@ -69,7 +89,7 @@ def judge_documents(documents: DataFrame, carry: bool = False) -> DataFrame:
     """Every document with its measures, its cleaned text and a verdict.
 
     First each line is judged alone: navigation menus, lines full of symbols,
-    site boilerplate and long lines without any sentence end are removed, and
+    lines that are largely site boilerplate and long lines without any sentence end are removed, and
     of equal lines only the first stays. A document is then rejected if that
     took more than half of its characters, if it has fewer than 50 words, or
     if over half of its words stand in repeated 3-word windows.

@@ -95,6 +95,16 @@ def test_quality_measures_equal_brute_force_and_rules_work(spark, documents, row
     assert [r["doc_id"] for r in judged.where("not kept").collect()] == [2]
 
 
+def test_prose_may_mention_a_notice_and_end_sentences_in_any_script(spark):
+    prose = " ".join(f"w{i}" for i in range(60))
+    kept = [prose + " and its privacy policy, all rights reserved.", *[prose + end for end in ("\u0964", "\u06d4", "\u1362", "\u17d4", "\u0589", "\u0f0d")],
+            " ".join(f"\u0e01\u0e32{i}\u0e23" for i in range(60))]
+    gone = [prose, prose + ".\nCopyright Example Ltd. All rights reserved."]
+    frame = spark.createDataFrame(list(enumerate(kept + gone)), "doc_id long, text string")
+    got = {r["doc_id"]: r["clean_text"] for r in quality.judge_documents(frame).collect()}
+    assert [got[i] for i in range(len(got))] == [*kept, "", prose + "."]
+
+
 def test_repeated_passages_equal_brute_force(documents, rows):
     first = {}
     for i, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
