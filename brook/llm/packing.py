@@ -122,8 +122,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048
     into the open window with the least room that still holds it. Each task
     packs what it reads, in blocks of bounded size, so no text or id is
     shuffled; windows that a block leaves loosely filled are packed again with
-    the next. The few that are loose at a task's end are cut into windows
-    without padding, whose lengths are ``window`` or powers of two.
+    the next. Those that are loose at a task's end, or all of a block if none is
+    tight, are cut into windows without padding, whose lengths are ``window`` or
+    powers of two.
 
     Columns: ``doc_id``, ``start`` and ``length`` (the piece's place in its
     document), ``doc_tokens``, ``sequence_id``, ``offset`` (its place in the
@@ -158,7 +159,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048
                     tight = [w for w, f in zip(windows, free, strict=True) if f <= window * LOOSE_SHARE]
                     rest = [p for w, f in zip(windows, free, strict=True) if f > window * LOOSE_SHARE for p in w]
                     if not tight:
-                        tight, rest = windows, []
+                        tight, rest = list(cut_exactly(rest, window)), []
                     rest_tokens = sum(len(p[3]) for p in rest)
                     yield _rows(tight, number)
                     number += len(tight)

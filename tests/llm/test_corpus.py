@@ -67,6 +67,13 @@ def test_packing_keeps_every_token_once_with_little_padding(documents, rows):
     assert padding <= 0.02 * sum(p["length"] for p in pieces)
 
 
+def test_packing_cuts_texts_that_leave_half_of_each_window_free(spark):
+    frame = spark.range(1200).select(F.col("id").alias("doc_id"), F.lit("word " * 1100).alias("text")).coalesce(1)
+    pieces = packing.pack_documents(frame, BPE).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
+    total = sum(p["n"] for p in pieces)
+    assert total > packing.BLOCK_TOKENS and len(pieces) * 2048 <= 1.05 * total
+
+
 def test_token_counts_equal_the_library(documents, rows):
     from tokenizers import Tokenizer
 
