@@ -24,6 +24,9 @@ LIKELY = 0.5
 #: Most weight of one link between two tokens, as a log ratio, and the least that equal spelling gives to equal labels.
 STRONGEST_LINK = 2.5
 LEAST_AGREEMENT = 2.0
+#: Last digits that make two numbers the same one, and the weight of that: so many agree by chance once in 10 million.
+ENDING = 7
+SAME_NUMBER = ENDING * float(np.log(10))
 #: Different feature sets that the model learns from; the most frequent ones, if there are more.
 FEATURE_SETS = 50_000
 
@@ -121,16 +124,58 @@ def marked_tokens(text: str, spans: list[Span]) -> list[Token]:
     return tokens
 
 
-def _links(tokens: list[Token]) -> list[tuple[int, int, bool]]:
-    """Neighbours in the text, and distant tokens of equal or similar spelling; each is linked to its last such one."""
-    links, last = [], {}
+def _same_numbers(tokens: list[Token]) -> list[tuple[int, int]]:
+    """Tokens of numbers that end like a proven phone or card number, however grouped, each with a token of that one.
+
+    A number may lack the country code, or have zeros in its place.
+    """
+    written = {KINDS.index("card") + 1, KINDS.index("phone") + 1}
+    if not any(t.label in written for t in tokens):
+        return []
+    parts = ["" if any(c.isalpha() or c == "@" for c in t.word) else "".join(c for c in t.word if "0" <= c <= "9") for t in tokens]
+
+    def growing(i: int) -> Iterator[tuple[int, str]]:
+        """The digits of a token, then with those of more and more tokens right before it."""
+        first, number = i, parts[i]
+        yield first, number
+        while first and len(number) < 20 and parts[first - 1] and tokens[first].place - tokens[first - 1].place == 1 and tokens[first - 1].label == tokens[i].label:
+            first -= 1
+            number = parts[first] + number
+            yield first, number
+
+    proven: dict[str, tuple[int, str]] = {}
+    for i, token in enumerate(tokens):
+        if token.label in written and parts[i]:
+            *_, (_, number) = growing(i)
+            if len(number) >= ENDING:
+                proven[number[-ENDING:]] = i, number
+    found: dict[int, int] = {}
+    for i, token in enumerate(tokens):
+        if not token.label and parts[i]:
+            for first, number in growing(i):
+                number = number.lstrip("0")
+                if len(number) >= ENDING:
+                    at, whole = proven.get(number[-ENDING:], (0, ""))
+                    if not whole.endswith(number):
+                        break
+                    found |= dict.fromkeys(range(first, i + 1), at)
+    return [(at, i) for i, at in found.items()]
+
+
+#: What links two tokens: they are neighbours, are spelled alike, or belong to the same number.
+BESIDE_IT, ALIKE, SAME = range(3)
+
+
+def _links(tokens: list[Token]) -> list[tuple[int, int, int]]:
+    """Neighbours in the text, distant tokens of equal letters and digits, each with its last such one, and same numbers."""
+    links, last = [(a, b, SAME) for a, b in _same_numbers(tokens)], {}
     for i, token in enumerate(tokens):
         if i and token.place - tokens[i - 1].place == 1:
-            links.append((i - 1, i, False))
+            links.append((i - 1, i, BESIDE_IT))
         spelling = "".join(c for c in token.word.lower() if c.isalnum())
         if len(spelling) > 2:
             if spelling in last and token.place - tokens[last[spelling]].place > 1:
-                links.append((last[spelling], i, True))
+                links.append((last[spelling], i, ALIKE))
             last[spelling] = i
     return links
 
@@ -173,7 +218,7 @@ def train_field(documents: DataFrame) -> Field:
             for text in batch.column(0):
                 tokens = marked_tokens(text.as_py(), pattern_spans(text.as_py()))
                 seen = [("token", t.features, t.label) for t in tokens]
-                seen += [("distant" if far else "beside", tokens[a].label, tokens[b].label) for a, b, far in _links(tokens)]
+                seen += [("distant" if kind == ALIKE else "beside", tokens[a].label, tokens[b].label) for a, b, kind in _links(tokens) if kind != SAME]
                 for row in seen:
                     rows[row] = rows.get(row, 0) + 1
             what, a, b = zip(*rows, strict=True) if rows else ((), (), ())
@@ -206,11 +251,11 @@ def train_field(documents: DataFrame) -> Field:
     return Field(weights, _log_ratio(links["beside"], labels), np.diag(agree))
 
 
-def label_probabilities(field: Field, tokens: list[Token], links: list[tuple[int, int, bool]]) -> np.ndarray:
+def label_probabilities(field: Field, tokens: list[Token], links: list[tuple[int, int, int]]) -> np.ndarray:
     """Probability of each label for each token, by loopy belief propagation.
 
     Tokens whose label a pattern proves are fixed. They pass it on to their
-    neighbours and to equal tokens far away.
+    neighbours, to equal tokens far away and to the same number written otherwise.
     """
     own = _matrix(np.array([t.features for t in tokens], "i8")) @ field.weights
     known = np.array([t.label for t in tokens])
@@ -219,10 +264,10 @@ def label_probabilities(field: Field, tokens: list[Token], links: list[tuple[int
     own -= own.max(axis=1, keepdims=True)
     belief = own
     if links:
-        a, b, far = (np.array(c) for c in zip(*links, strict=True))
+        a, b, kind = (np.array(c) for c in zip(*links, strict=True))
         source, target = np.concatenate([a, b]), np.concatenate([b, a])
         back = np.roll(np.arange(len(source)), len(a))
-        weight = np.where(np.concatenate([far, far])[:, None, None], field.distant, field.beside)
+        weight = np.stack([field.beside, field.distant, SAME_NUMBER * np.eye(LABELS)])[np.concatenate([kind, kind])]
         sent = np.zeros((len(source), LABELS))
         for _ in range(ROUNDS):
             ready = (belief[source] - sent[back])[:, :, None] + weight
@@ -239,11 +284,11 @@ def find_spans(field: Field, texts: list[str]) -> list[tuple[list[Span], list[Sp
     """For each text, what patterns prove and what the random field adds to it. All texts form one graph."""
     base = [pattern_spans(text) for text in texts]
     tokens: list[Token] = []
-    links: list[tuple[int, int, bool]] = []
+    links: list[tuple[int, int, int]] = []
     owner: list[int] = []
     for i, (text, spans) in enumerate(zip(texts, base, strict=True)):
         own = marked_tokens(text, spans)
-        links += [(a + len(tokens), b + len(tokens), far) for a, b, far in _links(own)]
+        links += [(a + len(tokens), b + len(tokens), kind) for a, b, kind in _links(own)]
         tokens += own
         owner += [i] * len(own)
     added: list[list[Span]] = [[] for _ in texts]
@@ -279,8 +324,8 @@ def find_personal_data(
     and phone numbers. A skip-chain conditional random field adds what they
     miss: parts of a phone number written without its country code, say, once
     the whole number stands elsewhere in the text. Its links join neighbouring
-    tokens and distant tokens of equal or similar spelling, and loopy message
-    passing makes their labels consistent within a document. ``field`` is
+    tokens, distant tokens of equal spelling, and numbers with the same last
+    digits as a proven one, however they are grouped. Loopy message passing makes their labels consistent within a document. ``field`` is
     learned from the documents themselves by default.
 
     Columns: ``doc_id, base`` and ``added`` (arrays of ``kind, start, end`` in

@@ -204,6 +204,20 @@ def test_a_repeated_number_is_found_without_its_country_code(spark):
     assert not any(got[i]["added"] for i in range(300))
 
 
+def test_a_proven_number_is_found_however_it_is_written(spark):
+    rnd = random.Random(9)
+    lines = [f"call +1-{rnd.randint(200, 999)}-555-{rnd.randint(1000, 9999)} or order {rnd.randint(10**9, 10**10)} by 20{rnd.randint(10, 30)}" for _ in range(300)]
+    # Made-up numbers.
+    pairs = [("+1-604-555-8016", "604-555-8016"), ("+16045558016", "6045558016"), ("+1 604 555 8016", "604.555.8016"), ("+1-604-555-8016", "604 555 8016"),
+             ("+442079460958", "020 7946 0958"), ("+1-604-555-8016", "(604) 555-8016")]
+    texts = [f"call {a} now, later {b} again" for a, b in pairs] + [f"call {b} now, later {a} again" for a, b in pairs]
+    other = "call +1-604-555-8016 now, order 6045558017 again"
+    frame = spark.createDataFrame(list(enumerate([*lines, *texts, other])), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in personal_data.find_personal_data(frame, replace=True).collect()}
+    assert {got[300 + i]["clean_text"] for i in range(len(texts))} == {"call [PHONE] now, later [PHONE] again"}
+    assert not any(got[i]["added"] for i in [*range(300), 300 + len(texts)])
+
+
 def test_languages_of_held_out_documents(spark):
     rnd = random.Random(1)
     parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["str", "en", "ge", "ich"], "cc": ["eau", "oi", "que", "ent"]}
