@@ -37,13 +37,11 @@ class LanguageModel:
     def __init__(self, rows: list):
         self.languages = sorted({r["lang"] for r in rows})
         at = {lang: i for i, lang in enumerate(self.languages)}
-        # An entry that a language lacks counts as half an occurrence there.
-        floor = np.full((LONGEST_GRAM + 1, len(at)), math.log(0.5))
-        for r in rows:
-            floor[r["n"], at[r["lang"]]] = math.log(0.5 / r["total"])
+        # An entry that a language lacks counts as half an occurrence in the largest one, so little text is no advantage.
+        largest = [max((r["total"] for r in rows if r["n"] == n), default=1) for n in range(LONGEST_GRAM + 1)]
         self.tables: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_GRAM + 1)]
         for r in rows:
-            scores = self.tables[r["n"]].setdefault(r["entry"], floor[r["n"]].copy())
+            scores = self.tables[r["n"]].setdefault(r["entry"], np.full(len(at), math.log(0.5 / largest[r["n"]])))
             scores[at[r["lang"]]] = math.log(r["times"] / r["total"])
 
     def word(self, word: str) -> np.ndarray:
@@ -67,17 +65,29 @@ def _grams(word: Column, n: int) -> Column:
     return F.transform(starts, lambda i: F.struct(F.lit(n).alias("n"), F.substring(padded, i, F.lit(n)).alias("entry")))
 
 
+def training_shares(sizes: dict[str, int]) -> dict[str, float]:
+    """Share of each language's documents to learn from: all of small ones, and as many of each larger one as there is room for."""
+    shares, room = {}, TRAINING_DOCUMENTS
+    for done, (lang, n) in enumerate(sorted(sizes.items(), key=lambda s: s[1])):
+        taken = min(n, max(room // (len(sizes) - done), 1))
+        shares[lang] = taken / n
+        room -= taken
+    return shares
+
+
 def train_language_model(labelled: DataFrame) -> LanguageModel | None:
     """Learn from ``text`` and ``lang``; None without any labelled word.
 
-    At most about ``TRAINING_DOCUMENTS`` rows are used, chosen by a hash of the
-    text. Counting runs in Spark; the driver gets ``ENTRIES`` rows at most for
+    At most about ``TRAINING_DOCUMENTS`` rows are used, chosen in each language
+    by a hash of the text. Counting runs in Spark; the driver gets ``ENTRIES`` rows at most for
     each language and length.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    n = usable.count()
-    if n > TRAINING_DOCUMENTS:
-        usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * TRAINING_DOCUMENTS / n))
+    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    if sum(sizes.values()) > TRAINING_DOCUMENTS:
+        shares = usable.sparkSession.createDataFrame(list(training_shares(sizes).items()), "lang string, share double")
+        chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("share") * (1 << 40)
+        usable = usable.join(F.broadcast(shares), "lang").where(chosen)
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     counts = store(usable.select("lang", words.alias("entry")).groupBy("lang", "entry").agg(F.count("*").alias("times")), "word-counts")
     grams = F.flatten(F.array(*[_grams(F.col("entry"), n) for n in range(1, LONGEST_GRAM + 1)]))

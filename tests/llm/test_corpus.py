@@ -230,6 +230,23 @@ def test_languages_of_held_out_documents(spark):
     assert {r["lang_pred"] for r in language.identify_languages(odd, model).collect()} == {"und"}
 
 
+def test_a_language_with_little_text_wins_no_other_documents(spark):
+    rnd = random.Random(3)
+    known = ["".join(rnd.choice("abcdefghij") for _ in range(5)) for _ in range(3000)]
+    docs = [(i, " ".join(rnd.choice(known) for _ in range(60)), "aa") for i in range(200)] + [(200, "ka lo mi tu ka lo mi tu ne so", "rare")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    got = language.identify_languages(frame, language.train_language_model(frame)).collect()
+    assert all(r["lang_pred"] == docs[r["doc_id"]][2] for r in got)
+
+
+def test_training_sample_keeps_rare_languages(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 100)
+    assert language.training_shares({"aa": 1000, "bb": 5, "cc": 400}) == {"bb": 1.0, "cc": 47 / 400, "aa": 48 / 1000}
+    docs = [(f"common{i}", "aa") for i in range(5000)] + [("seldom", "rare")]
+    model = language.train_language_model(spark.createDataFrame(docs, "text string, lang string"))
+    assert model.languages == ["aa", "rare"]
+
+
 def test_neighbours_equal_brute_force(spark):
     rnd = np.random.default_rng(5)
     vectors = [(i, [float(x) for x in rnd.normal(size=6)]) for i in range(400)]
