@@ -80,7 +80,9 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] | None =
     All windows of three words are hashed and joined with those of the known
     notices. Each match votes for a diagonal, its place in the text less its
     place in the notice. Neighbouring diagonals are merged, since a word added
-    or left out moves the rest of a notice by one. A span counts if it holds at
+    or left out moves the rest of a notice by one. Where that gives more than one
+    notice can fill, copies follow each other, and each begins where the place in
+    the notice falls back. A span counts if it holds at
     least 60 % of the notice's windows. Only matches are shuffled.
 
     Columns: ``doc_id, n_words, n_base`` (places of the phrases ``mit license``,
@@ -105,19 +107,21 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] | None =
 
     known = F.broadcast(notice_windows(documents.sparkSession, notices or NOTICES))
     hits = split.select("key", F.posexplode(_windows(words)).alias("at", "w")).select("key", "at", "w.gram", "w.word").join(known, ["gram", "word"])
-    diagonals = (
-        hits.groupBy("key", "notice", "label", "n_windows", (F.col("at") - F.col("place")).alias("diagonal"))
-        .agg(F.countDistinct("place").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
-    )
-    along = Window.partitionBy("key", "notice").orderBy("diagonal")
+    matches = hits.select("key", "notice", "label", "n_windows", "at", "place", (F.col("at") - F.col("place")).alias("diagonal")).distinct()
+    along = Window.partitionBy("key", "notice").orderBy("diagonal", "at")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT
+    chains = matches.withColumn("opens", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("chain", F.sum("opens").over(along))
+    chain = Window.partitionBy("key", "notice", "chain")
+    longest = 2 * F.col("n_windows") + DRIFT
+    onward = chain.orderBy("at", "place")
+    restarts = (F.max("at").over(chain) - F.min("at").over(chain) >= longest) & (F.lag("place").over(onward) >= F.col("place"))
     spans = (
-        diagonals.withColumn("opens", F.coalesce(apart, F.lit(True)).cast("int"))
-        .withColumn("span", F.sum("opens").over(along))
-        .groupBy("key", "notice", "label", "n_windows", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), F.max("last").alias("last"))
+        chains.withColumn("restarts", F.coalesce(restarts, F.lit(False)).cast("int"))
+        .withColumn("copy", F.sum("restarts").over(onward))
+        .groupBy("key", "notice", "label", "n_windows", "chain", "copy")
+        .agg(F.count("*").alias("votes"), F.min("at").alias("start"), F.max("at").alias("last"))
         .withColumn("share", F.least(F.col("votes") / F.col("n_windows"), F.lit(1.0)))
-        .where((F.col("share") >= LEAST_SHARE) & (F.col("last") - F.col("start") < 2 * F.col("n_windows") + DRIFT))
+        .where((F.col("share") >= LEAST_SHARE) & (F.col("last") - F.col("start") < longest))
     )
     found = spans.groupBy("key").agg(
         F.sort_array(F.collect_list(F.struct("label", "start", (F.col("last") + GRAM).alias("end"), "share"))).alias("spans")

@@ -286,6 +286,14 @@ def test_licence_phrases_and_notices(spark):
     assert [got[i]["labels"] for i in (1, 2, 3, 4, 5, 6)] == ["cc-by-nc", "apache", "", "", "", "mit"]
 
 
+def test_a_notice_repeated_many_times_is_found_each_time(spark):
+    times = [1, 2, 3, 4, 50]
+    frame = spark.createDataFrame([(n, "All rights reserved. " * n) for n in times], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in licenses.scan_licenses(frame).collect()}
+    assert all((got[n]["labels"], got[n]["score"]) == ("all-rights-reserved", 1.0) for n in times)
+    assert [(s["start"], s["end"]) for s in got[50]["spans"]] == [(3 * i, 3 * i + 3) for i in range(50)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
