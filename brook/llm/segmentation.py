@@ -300,14 +300,15 @@ def _ids(lattices: Lattices, steps: np.ndarray) -> np.ndarray:
     return np.array([i for each in written for i in each], "<u4")
 
 
-def encode_samples(documents: DataFrame, model_file: str, samples: int = 2, sharpness: float = 1.0) -> DataFrame:
+def encode_samples(documents: DataFrame, model_file: str, samples: int = 2, sharpness: float = 1.0, decode: bool = False) -> DataFrame:
     """Different segmentations of every whole text, sampled without replacement.
 
     Columns: ``doc_id``, ``sample`` (from 1, in the order drawn), ``token_ids``
     (unsigned little-endian 32-bit numbers), ``log_probability`` and
     ``inclusion``, the chance that the sample holds this segmentation given the
-    threshold that was met, for weighting. ``sharpness`` above 1 prefers
-    frequent pieces more. The same id and text always give the same samples.
+    threshold that was met, for weighting. With ``decode``, the ids are decoded
+    too, and ``restored`` tells whether that gives the normalised text again.
+    ``sharpness`` above 1 prefers frequent pieces more. The same id and text always give the same samples.
 
     The model's normaliser is applied first. Texts with fewer segmentations
     give all they have; a null or empty text gives one without tokens. Repeated
@@ -317,6 +318,8 @@ def encode_samples(documents: DataFrame, model_file: str, samples: int = 2, shar
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = load_lattices(model_file, sharpness)
+        # The blank that the normaliser may put first is not part of the text.
+        prefix = " " * lattices.model.normalize("a").startswith(SPACE)
         for batch in batches:
             for part in in_blocks(iter([batch])):
                 if lattices.nodes > REMEMBERED_NODES:
@@ -325,12 +328,18 @@ def encode_samples(documents: DataFrame, model_file: str, samples: int = 2, shar
                 lattices.add(set().union(*texts))
                 seeds = [seed & (2**64 - 1) for seed in part.column("seed").to_pylist()]
                 sampled = zip(part.column("doc_id").to_pylist(), sample_segmentations(lattices, texts, samples, seeds), strict=True)
-                rows = [(doc_id, n, _ids(lattices, steps).tobytes(), *scores) for doc_id, found in sampled for n, (steps, *scores) in enumerate(found, 1)]
-                kinds = (pa.int64(), pa.int32(), pa.binary(), pa.float64(), pa.float64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], [c.split()[0] for c in SCHEMA.split(", ")])
-
+                rows = []
+                for chunks, (doc_id, found) in zip(texts, sampled, strict=True):
+                    plain = "".join(chunks).replace(SPACE, " ").removeprefix(prefix) if decode else None
+                    for n, (steps, *scores) in enumerate(found, 1):
+                        ids = _ids(lattices, steps)
+                        rows.append((doc_id, n, ids.tobytes(), *scores, *[lattices.model.decode(ids.tolist()) == plain] * decode))
+                kinds = (pa.int64(), pa.int32(), pa.binary(), pa.float64(), pa.float64(), *[pa.bool_()] * decode)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], [c.split()[0] for c in schema.split(", ")])
+
+    schema = SCHEMA + ", restored boolean" * decode
     seeded = whole_texts(documents).withColumn("seed", F.xxhash64("doc_id", F.length("text")))
-    return seeded.mapInArrow(encode, SCHEMA)
+    return seeded.mapInArrow(encode, schema)
 
 
 def decode_tokens(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -349,5 +358,6 @@ def decode_tokens(encoded: DataFrame, model_file: str) -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two sampled segmentations of every document."""
-    return encode_samples(read_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Two sampled segmentations of every document, and whether each decodes to its normalised text."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_samples(read_table(spark, data_dir, "documents"), model_file, decode=True)

@@ -276,6 +276,11 @@ def test_segmentations_follow_their_probabilities_and_decode(spark, documents, r
     assert {(r["doc_id"], r["text"]) for r in decoded} == {(i, t or "") for i, t in rows}
 
 
+def test_segmentations_of_a_table_decode_to_its_texts(spark, data_root):
+    got = segmentation.document_segmentations(spark, str(data_root / "odd"))
+    assert got.count() > 0 and got.where("restored is not true").count() == 0
+
+
 def test_licence_phrases_and_notices(spark):
     texts = ["x MIT License y mit-license", "Licensed under CC BY-NC 4.0.", "licensed under the  new Apache License, version 2.0", None, "", "lİcense mit lİcense",
              "permission is hereby granted free of charge to every person obtaining a copy of this software and its associated documentation files the software to deal "
