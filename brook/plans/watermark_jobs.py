@@ -19,6 +19,10 @@ from brook.streaming.sinks import show_batch
 from brook.streaming.tables import BatchTable, VersionedTable
 from brook.workspace import materialize
 
+#: How far ahead of the broker an event may be stamped by ordinary skew. Well under the 5-second delay of the
+#: watermark, so that such events, which move it too, leave room for those of exact clocks.
+ORDINARY_SKEW_US = 2_000_000
+
 
 def windowed_event_counts_stream(
     events: DataFrame, size: str = "2 seconds", slide: str = "1 second", delay: str = "5 seconds"
@@ -58,7 +62,7 @@ def _run_counts(counts: DataFrame, folder: str, mode: str, console: bool = True)
 def windowed_event_report(records: DataFrame, folder: str, guarded: bool = False) -> DataFrame:
     """Events per name in 2-second windows sliding by 1 second, printed as they change (update mode)."""
     events = E.decode_events(records)
-    return _run_counts(windowed_event_counts_stream(without_fast_clocks(events) if guarded else events), folder, "update")
+    return _run_counts(windowed_event_counts_stream(without_fast_clocks(events, ORDINARY_SKEW_US) if guarded else events), folder, "update")
 
 
 def windowed_event_counts_append(records: DataFrame, folder: str) -> DataFrame:
@@ -72,7 +76,9 @@ def watermark_drop_audit(records: DataFrame, everything: DataFrame, folder: str,
     ``everything`` holds the stream's records as a batch. What the stream
     counted in windows that do not overlap is taken from all there are.
     """
-    keep = without_fast_clocks if guarded else lambda events: events
+    def keep(events: DataFrame) -> DataFrame:
+        return without_fast_clocks(events, ORDINARY_SKEW_US) if guarded else events
+
     counts = windowed_event_counts_stream(keep(E.decode_events(records)), "1 second", "1 second")
     counted = _run_counts(counts, folder, "update", console=False).groupBy("event_name").agg(F.sum("n").alias("counted"))
     timed = keep(E.decode_events(everything)).where(F.col("event_time").isNotNull())

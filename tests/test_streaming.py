@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from brook.operators import events as E
 from brook.operators import words as W
-from brook.plans.watermark_jobs import windowed_event_counts_stream, without_fast_clocks
+from brook.plans.watermark_jobs import watermark_drop_audit, windowed_event_counts_stream, windowed_event_report, without_fast_clocks
 from brook.sources.broker import ENVELOPE, archived_records
 from brook.streaming.run import run_until_done, start
 from brook.streaming.tables import BatchTable, VersionedTable, add_counts
@@ -142,6 +142,18 @@ def test_guard_sets_aside_events_of_fast_clocks(spark):
     assert without_fast_clocks(events, 2_000_000).count() == 2
 
 
+def test_guarded_jobs_count_events_of_ordinary_skew(spark, scratch_dir):
+    # Made-up events, stamped on time, a second ahead and an hour ahead.
+    rows = [(b'{"EventName": "A", "EventTime": "2026-03-02 %s"}' % t, "t", 0, i, 1772438400) for i, t in enumerate((b"08:00:00", b"08:00:01", b"09:00:00"))]
+    records = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long, s long")
+    records = records.withColumn("timestamp", F.timestamp_seconds("s")).drop("s")
+    records.write.parquet(f"{scratch_dir}/in")
+    stream = spark.readStream.schema(records.schema).parquet(f"{scratch_dir}/in")
+    audit = watermark_drop_audit(stream, records, f"{scratch_dir}/audit", guarded=True).first()
+    assert (audit["events"], audit["rejected"]) == (2, 0)
+    assert sum(r["n"] for r in windowed_event_report(stream, f"{scratch_dir}/report", guarded=True).collect()) == 4
+
+
 def _write_record_file(spark, folder, name, topic, offsets, start_second, modified):
     """One Parquet file of made-up broker records with a given file time."""
     import glob
