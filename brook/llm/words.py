@@ -82,13 +82,13 @@ def scan(texts: pa.Array) -> Words:
     return Words(names, starts, ends, np.searchsorted(starts, offsets))
 
 
-def in_blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``BLOCK_BYTES`` of text; a longer text is alone in one."""
+def in_blocks(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text; a longer text is alone in one."""
     for batch in batches:
         total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype("i8"))
         at = 0
         while at < batch.num_rows:
             had = total[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(total, had + BLOCK_BYTES, "right")))
+            to = max(at + 1, int(np.searchsorted(total, had + size, "right")))
             yield batch.slice(at, to - at)
             at = to
