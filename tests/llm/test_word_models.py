@@ -104,7 +104,7 @@ def tokens(text):
 
 
 def test_scores_follow_exact_counts(spark, documents, rows):
-    # Words up to w59999 once each, so that the filter has several segments and most words are rare.
+    # Words up to w59999 once each, so that most words are rare and the filter has some 200 KB.
     long = " ".join(f"w{i}" for i in range(60_000)) + " the" * 70_000
     more = spark.createDataFrame([(500, long)], "doc_id long, text string")
     model = language_model.train_model(documents.where("doc_id < 60").select("text").unionByName(more.select("text")))
@@ -112,7 +112,8 @@ def test_scores_follow_exact_counts(spark, documents, rows):
     words = Counter(w for text in trained for w in text)
     pairs = Counter(p for text in trained for p in zip([None, *text], text))
     total, room = sum(words.values()), sum(words.values()) + 0.1 * (len(words) + 1)
-    assert (model.total, model.terms) == (total, len(words)) and model.segments > 1
+    assert (model.total, model.terms) == (total, len(words))
+    assert len(list(model.parts(70_000))) in (3, 4)
 
     def order(row):
         return row[0] is None, row[0] or 0, row[1], round(row[3], 6)
@@ -125,7 +126,7 @@ def test_scores_follow_exact_counts(spark, documents, rows):
     texts = [(i, t) for i, _, _, t in rows] + [(500, long)]
     both = documents.select("doc_id", "text", "levels", "row").unionByName(more, allowMissingColumns=True)
     got = language_model.score_texts(both, model).collect()
-    assert {tuple(r) for r in language_model.score_texts(both, model, part_bytes=1).collect()} == {tuple(r) for r in got}
+    assert {tuple(r) for r in language_model.score_texts(both, model, part_bytes=70_000).collect()} == {tuple(r) for r in got}
     for have, exact in zip(sorted(got, key=order), sorted((want(*r) for r in texts), key=order), strict=True):
         assert tuple(have)[:3] == exact[:3] and have["base_score"] == pytest.approx(exact[3], abs=1e-6)
         assert have["score"] <= 0 and have["score"] == pytest.approx(exact[4], rel=0.25)
