@@ -2,18 +2,23 @@
 
 ``tiktoken`` merges the same vocabulary several times faster, so files it can
 represent exactly (byte-level pre-tokenising, merges in id order, no
-normaliser) are encoded with it; any other file goes through ``tokenizers``.
+normaliser) are encoded with it. Any other file goes through ``tokenizers``, and
+so does a text with thousands of blanks or line breaks in a row.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
 # The split pattern of byte-level BPE vocabularies, as their ``ByteLevel`` pre-tokenizer applies it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that ``tiktoken``'s pattern matcher would need too deep a stack for.
+LONG_BLANKS = re.compile(r"\s{5000}")
+
 
 def byte_of_character() -> dict[str, int]:
     """Byte that each character of a byte-level vocabulary stands for.
@@ -58,11 +63,11 @@ def load_encoder(path: str) -> Callable[[str], list[int]]:
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(path)
     ranks = byte_ranks(spec)
     if ranks is None:
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_file(path)
         return lambda text: library.encode(text, add_special_tokens=False).ids
     import tiktoken
 
@@ -70,6 +75,8 @@ def load_encoder(path: str) -> Callable[[str], list[int]]:
     encoding = tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(text: str) -> list[int]:
+        if LONG_BLANKS.search(text):
+            return library.encode(text, add_special_tokens=False).ids
         if any(s in text for s in special):
             return encoding.encode(text, allowed_special="all")
         return encoding.encode_ordinary(text)

@@ -82,6 +82,17 @@ def test_token_counts_equal_the_library(documents, rows):
     assert got == Counter((i, len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for i, t in rows)
 
 
+def test_texts_with_millions_of_blanks_are_encoded(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 1_000_000, "x \t" * 300_000]
+    want = [len(ids.ids) for ids in Tokenizer.from_file(BPE).encode_batch(texts, add_special_tokens=False)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r["n_tokens"] for r in token_counts.count_tokens(frame, BPE).orderBy("doc_id").collect()] == want
+    packed = packing.pack_documents(frame, BPE).groupBy("doc_id").agg(F.sum("length").alias("n")).orderBy("doc_id").collect()
+    assert [r["n"] for r in packed] == [n + 1 for n in want]
+
+
 def test_quality_measures_equal_brute_force_and_rules_work(spark, documents, rows):
     def measures(text):
         w = words(text)
