@@ -1,15 +1,19 @@
 """Time-window counts over batch or streaming frames.
 
-Windows are epoch-aligned and half-open. A sliding window puts each row in
-``size / slide`` windows (Spark expands rows before the aggregate); rows
-with a null time fall in none. With ``allow_lateness`` a stream keeps state
-only for windows the watermark has not passed.
+Windows are epoch-aligned and half-open; rows with a null time fall in none. A
+sliding window puts each row in ``size / slide`` windows. A batch counts rows
+once per slide and adds neighbouring slices up, so only counts are copied. A
+stream may do the same with ``windows_of_slices`` on what it has stored; under a
+watermark Spark expands the rows itself. With
+``allow_lateness`` a stream keeps state only for windows the watermark has not
+passed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,9 @@ def windowed_counts(
     df: DataFrame, time_col: str, keys: Sequence[str], size: str, slide: str | None = None
 ) -> DataFrame:
     """Rows per window and key: ``window_start``, ``window_end``, keys, ``n``."""
+    if slide and not df.isStreaming and slide != size and pd.Timedelta(size) % pd.Timedelta(slide) == pd.Timedelta(0):
+        slices = windowed_counts(df, time_col, keys, slide).withColumnRenamed("window_start", "slice")
+        return windows_of_slices(slices, keys, size, slide)
     win = F.window(time_col, size, slide) if slide else F.window(time_col, size)
     counts = df.groupBy(win.alias("window"), *keys).agg(F.count(F.lit(1)).alias("n"))
     return counts.select(
@@ -32,6 +39,17 @@ def windowed_counts(
     )
 
 
+def windows_of_slices(slices: DataFrame, keys: Sequence[str], size: str, slide: str) -> DataFrame:
+    """Sliding windows from counts per slide: ``slices`` has the start of each as ``slice``, keys and ``n``."""
+    step, reach = pd.Timedelta(slide), pd.Timedelta(size)
+    micros = F.unix_micros("slice")
+    starts = F.array(*[F.timestamp_micros(micros - F.lit(i * (step // pd.Timedelta("1us")))) for i in range(reach // step)])
+    placed = slices.select(F.explode(starts).alias("window_start"), *keys, "n")
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(reach // pd.Timedelta("1us")))
+    counts = placed.groupBy("window_start", *keys).agg(F.sum("n").alias("n"))
+    return counts.select("window_start", end.alias("window_end"), *keys, "n")
+
+
 def windowed_word_counts(words: DataFrame, size: str = "10 seconds", slide: str = "5 seconds",
                          time_col: str = "timestamp") -> DataFrame:
     """Words per sliding arrival-time window: ``window_start``, ``window_end``, ``word``, ``n``.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,19 +25,17 @@ from brook.operators import records as R
 from brook.operators import words as W
 from brook.operators.sketches import heavy_hitters, misra_gries_merge
 from brook.operators.trends import rate_alerts, rising_words
-from brook.operators.windows import windowed_counts, windowed_word_counts
+from brook.operators.windows import by_window, windowed_counts, windows_of_slices
 from brook.plans.event_jobs import archive_rows
 from brook.sources.broker import archived_records
 from brook.sources.tables import stream_table
 from brook.streaming.run import drain, run_until_done, start
 from brook.streaming.sinks import show_batch, to_record_archive
-from brook.streaming.tables import BatchTable, VersionedTable, add_counts
+from brook.streaming.tables import BatchTable, VersionedTable, add_counts, one_row_per_key
 from brook.workspace import run_folder
 
 # Chat topics of the sentence stream.
 CHAT_TOPICS = ["chat.lines", "chat.lines.support"]
-# Offsets of one topic partition whose keys are stored together.
-OFFSET_BLOCK = 1_000_000
 
 
 def _records_stream(spark: SparkSession, data_dir: str, table: str = "event_records", **selector) -> DataFrame:
@@ -48,12 +46,25 @@ def _socket_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "socket_lines")
 
 
-def _run(stream: DataFrame, checkpoint: str, mode: str, on_batch, every: str | None = None) -> None:
+def _run(stream: DataFrame, checkpoint: str, mode: str, on_batch, every: str | None = None, disk_state: bool = False) -> None:
     """Run to the end of the available input: at a fixed interval if ``every`` is set."""
     if every:
-        drain(start(stream, checkpoint, mode, foreach_batch=on_batch, every=every))
+        drain(start(stream, checkpoint, mode, foreach_batch=on_batch, every=every, disk_state=disk_state))
     else:
-        run_until_done(start(stream, checkpoint, mode, foreach_batch=on_batch, available_now=True))
+        run_until_done(start(stream, checkpoint, mode, foreach_batch=on_batch, available_now=True, disk_state=disk_state))
+
+
+def running_table(counts: DataFrame, folder: str, keys: list[str], **values: Callable[[str], Column]) -> DataFrame:
+    """Run (or resume) a running aggregate in update mode; the latest value of every key.
+
+    A trigger writes only the keys that it changed. ``values`` tells how each
+    column's latest value is found among those written, such as ``F.max`` for a
+    count, which only grows. The state is kept on disk, so there may be more keys
+    than the executors' memory holds.
+    """
+    table = BatchTable(f"{folder}/result", counts.schema, one_row_per_key(keys, **values))
+    _run(counts, f"{folder}/checkpoint", "update", table.write, disk_state=True)
+    return table.read_all(counts.sparkSession)
 
 
 def _complete_snapshot(
@@ -62,26 +73,19 @@ def _complete_snapshot(
     console: bool = True,
     restarts: int = 0,
     every: str | None = None,
-    print_order: list[str] | None = None,
+    disk_state: bool = False,
 ) -> BatchTable:
-    """Run a complete-mode aggregate, storing each trigger's full result and printing it.
-
-    ``print_order`` sorts what is printed (the first rows of the result in
-    that order, found with a bounded top-k, not a full sort).
-    """
+    """Run a complete-mode aggregate, storing each trigger's full result and printing it."""
     table = BatchTable(f"{folder}/result")
     store = table.snapshot_writer()
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         store(df, batch_id)
         if console:
-            latest = table.read_latest(df.sparkSession)
-            if print_order:
-                latest = latest.orderBy(*print_order).limit(20)
-            show_batch(latest, batch_id)
+            show_batch(table.read_latest(df.sparkSession), batch_id)
 
     for _ in range(restarts + 1):
-        _run(stream, f"{folder}/checkpoint", "complete", on_batch, every)
+        _run(stream, f"{folder}/checkpoint", "complete", on_batch, every, disk_state)
     return table
 
 
@@ -90,7 +94,7 @@ def _complete_snapshot(
 
 def report_word_counts(lines: DataFrame, folder: str) -> DataFrame:
     """Running count of every word of a stream of lines (``value``), printed on each trigger; resumes from ``folder``."""
-    return _complete_snapshot(W.word_counts(W.explode_words(lines)), folder).read_latest(lines.sparkSession)
+    return _complete_snapshot(W.word_counts(W.explode_words(lines)), folder, disk_state=True).read_latest(lines.sparkSession)
 
 
 def running_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +123,7 @@ def resume_word_counts(records: DataFrame, folder: str) -> DataFrame:
     the offsets and the counts, so the next call reads only new records.
     Returns the counts so far.
     """
-    counts = W.word_counts(W.explode_words(W.record_lines(records)))
-    return _complete_snapshot(counts, folder, console=False).read_latest(records.sparkSession)
+    return running_table(W.word_counts(W.explode_words(W.record_lines(records))), folder, ["word"], n=F.max)
 
 
 def resume_event_counts(records: DataFrame, folder: str) -> DataFrame:
@@ -132,25 +135,26 @@ def resume_event_counts(records: DataFrame, folder: str) -> DataFrame:
 def word_count_table_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Word counts of each micro-batch merged into a stored word-keyed table.
 
-    Every batch writes a new version of the table from the version before
-    it, so a retried batch rewrites the same version and adds nothing twice.
+    A batch writes its own words only; earlier batches are folded into totals
+    now and then. A retried batch replaces what it wrote, so nothing counts twice.
     """
     lines = W.record_lines(_records_stream(spark, data_dir, "sentence_records"))
     words = W.explode_words(lines)
     folder = folder or run_folder(spark, "word_count_table_merge")
-    table = VersionedTable(f"{folder}/word_counts", T.StructType(
-        [T.StructField("word", T.StringType()), T.StructField("n", T.LongType())]))
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        table.apply(W.word_counts(df), batch_id, add_counts(["word"]))
-
-    _run(words, f"{folder}/checkpoint", "append", on_batch)
-    return table.read(spark)
+    table = BatchTable(f"{folder}/word_counts", T.StructType(
+        [T.StructField("word", T.StringType()), T.StructField("n", T.LongType())]), one_row_per_key(["word"], n=F.sum))
+    _run(words, f"{folder}/checkpoint", "append", lambda df, batch_id: table.write(W.word_counts(df), batch_id))
+    return table.read_all(spark)
 
 
 def per_batch_counts(stream: DataFrame, folder: str, keys: list, label: str, every: str = "1 second") -> DataFrame:
-    """Counts within each micro-batch, grouped by ``keys``; nothing is carried between batches."""
-    table = BatchTable(f"{folder}/result")
+    """Counts within each micro-batch, grouped by ``keys``; nothing is carried between batches.
+
+    Returns all of them, added up where several batches hold the same keys.
+    """
+    kept = stream.select(*keys)
+    table = BatchTable(f"{folder}/result", T.StructType([*kept.schema.fields, T.StructField("n", T.LongType())]),
+                       one_row_per_key(kept.columns, n=F.sum))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         table.write(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), batch_id)
@@ -180,17 +184,36 @@ def word_counts_per_batch(lines: DataFrame, folder: str, every: str = "1 second"
 def micro_batch_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts of socket lines within each one-second arrival batch, printed every second."""
     words = W.explode_words(_socket_stream(spark, data_dir), keep=[floor_time("timestamp", 1).alias("batch_start")])
-    out = per_batch_counts(words, run_folder(spark, "micro_batch_word_report"), ["batch_start", "word"], "word counts")
-    # A batch is an arrival second; combine a second that straddled two triggers.
-    return out.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))
+    # A batch is an arrival second; one that straddled two triggers is added up.
+    return per_batch_counts(words, run_folder(spark, "micro_batch_word_report"), ["batch_start", "word"], "word counts")
+
+
+def windowed_running_counts(words: DataFrame, folder: str, time_col: str, console: bool = False) -> DataFrame:
+    """Running counts of words per 10-second window sliding by 5 seconds, resumed from ``folder``.
+
+    The stream counts each word once, in the 5 seconds it belongs to, and a
+    trigger writes only the counts that it changed. Two neighbouring ones make a
+    window. With ``console``, each trigger prints the first windows so far.
+    """
+    spark = words.sparkSession
+    slices = windowed_counts(words, time_col, ["word"], "5 seconds").drop("window_end").withColumnRenamed("window_start", "slice")
+    table = BatchTable(f"{folder}/slices", slices.schema, one_row_per_key(["slice", "word"], n=F.max))
+
+    def windows() -> DataFrame:
+        return windows_of_slices(table.read_all(spark), ["word"], "10 seconds", "5 seconds")
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        table.write(df, batch_id)
+        if console:
+            show_batch(by_window(windows(), "word").limit(20), batch_id)
+
+    _run(slices, f"{folder}/checkpoint", "update", on_batch, disk_state=True)
+    return windows()
 
 
 def report_windowed_words(lines: DataFrame, folder: str) -> DataFrame:
-    """Word counts per 10-second window sliding by 5 seconds of a stream of lines (``value``, ``timestamp``)."""
-    words = W.explode_words(lines, keep=["timestamp"])
-    counts = windowed_word_counts(words, "10 seconds", "5 seconds").orderBy("window_start", "word")
-    table = _complete_snapshot(counts, folder, print_order=["window_start", "word"])
-    return table.read_latest(lines.sparkSession).orderBy("window_start", "word")
+    """Word counts per 10-second window sliding by 5 seconds of a stream of lines (``value``, ``timestamp``), printed and ordered by window."""
+    return by_window(windowed_running_counts(W.explode_words(lines, keep=["timestamp"]), folder, "timestamp", console=True), "word")
 
 
 def windowed_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,16 +225,15 @@ def word_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per socket word: first arrival and occurrences so far, kept as a running aggregate."""
     words = W.explode_words(_socket_stream(spark, data_dir), keep=["timestamp"])
     agg = words.groupBy("word").agg(F.min("timestamp").alias("first_seen"), F.count(F.lit(1)).alias("n"))
-    return _complete_snapshot(agg, run_folder(spark, "word_first_seen"), console=False).read_latest(spark)
+    return running_table(agg, run_folder(spark, "word_first_seen"), ["word"], first_seen=F.min, n=F.max)
 
 
 def topic_windowed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat word counts per 10-second window sliding by 5 seconds over record time."""
     records = _records_stream(spark, data_dir, "sentence_records")
     lines = W.record_lines(records, keep=[F.col("timestamp").alias("record_time")])
-    counts = windowed_counts(W.explode_words(lines, keep=["record_time"]), "record_time", ["word"], "10 seconds", "5 seconds")
     folder = run_folder(spark, "topic_windowed_word_counts")
-    return _complete_snapshot(counts, folder, console=False).read_latest(spark)
+    return windowed_running_counts(W.explode_words(lines, keep=["record_time"]), folder, "record_time")
 
 
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,13 +280,14 @@ def trending_words(spark: SparkSession, data_dir: str, seconds: int = 600, folde
     lines = W.record_lines(_records_stream(spark, data_dir, "sentence_records"), keep=[floor_time("timestamp", seconds).alias("window_start")])
     folder = folder or run_folder(spark, "trending_words")
     table = BatchTable(f"{folder}/counts", T.StructType([
-        T.StructField("window_start", T.TimestampType()), T.StructField("word", T.StringType()), T.StructField("n", T.LongType())]))
+        T.StructField("window_start", T.TimestampType()), T.StructField("word", T.StringType()), T.StructField("n", T.LongType())]),
+        one_row_per_key(["window_start", "word"], n=F.sum))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         table.write(W.word_counts(df, by=["window_start"]), batch_id)
 
     _run(W.explode_words(lines, keep=["window_start"]), f"{folder}/checkpoint", "append", on_batch)
-    return rising_words(table.read_all(spark).groupBy("window_start", "word").agg(F.sum("n").alias("n")), seconds)
+    return rising_words(table.read_all(spark), seconds)
 
 
 # Events ------------------------------------------------------------------------------------------
@@ -278,7 +301,8 @@ def event_rate_alerts(spark: SparkSession, data_dir: str, folder: str | None = N
     """
     folder = folder or run_folder(spark, "event_rate_alerts")
     table = BatchTable(f"{folder}/minutes", T.StructType([
-        T.StructField("event_name", T.StringType()), T.StructField("minute", T.LongType()), T.StructField("n", T.LongType())]))
+        T.StructField("event_name", T.StringType()), T.StructField("minute", T.LongType()), T.StructField("n", T.LongType())]),
+        one_row_per_key(["event_name", "minute"], n=F.sum))
     named = E.decode_events(_records_stream(spark, data_dir)).where(F.col("event_name").isNotNull())
 
     def on_new(df: DataFrame, batch_id: int) -> None:
@@ -286,7 +310,7 @@ def event_rate_alerts(spark: SparkSession, data_dir: str, folder: str | None = N
         table.write(df.groupBy("event_name", minute).agg(F.count(F.lit(1)).alias("n")), batch_id)
 
     once_per_record(named.select(*E.RECORD_KEY, "event_name", "record_time"), folder, on_new)
-    return rate_alerts(table.read_all(spark).groupBy("event_name", "minute").agg(F.sum("n").alias("n")))
+    return rate_alerts(table.read_all(spark))
 
 
 def recover_rejected_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -373,36 +397,25 @@ def event_counts_per_arrival_second(spark: SparkSession, data_dir: str) -> DataF
     events = E.decode_events(_records_stream(spark, data_dir))
     keyed = events.select(floor_time("record_time", 1).alias("second"), "event_name")
     folder = run_folder(spark, "event_counts_per_arrival_second")
-    out = per_batch_counts(keyed, folder, ["second", "event_name"], "event counts")
-    return out.groupBy("second", "event_name").agg(F.sum("n").alias("n"))
+    return per_batch_counts(keyed, folder, ["second", "event_name"], "event counts")
 
 
 def once_per_record(stream: DataFrame, folder: str, on_new: Callable[[DataFrame, int], None]) -> None:
     """Call ``on_new`` with each batch's records that no earlier batch held, by (topic, partition, offset).
 
-    The keys seen so far are a table under ``folder``, partitioned by block of
-    offsets, of which a batch reads only the blocks it touches. Nothing
-    expires, so topics may progress at any speed. A retried batch gets the
-    same records again.
+    What was seen is kept under ``folder`` as intervals of offsets, so it grows
+    with the gaps in them and not with the records. A batch reads the intervals
+    between its own lowest and highest offset of each topic. Nothing expires, so
+    topics may progress at any speed. A retried batch gets the same records again.
     """
-    seen = BatchTable(f"{folder}/seen", T.StructType([
-        T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()), T.StructField("offset_block", T.LongType())]))
-    block = (F.col("offset") - F.pmod("offset", F.lit(OFFSET_BLOCK))).alias("offset_block")
+    seen = BatchTable(f"{folder}/seen", T.StructType.fromDDL(R.INTERVALS), R.joined_intervals)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        fresh = unique = df.dropDuplicates(E.RECORD_KEY).persist()
-        stored = seen.read_all(df.sparkSession, before=batch_id)
-        if stored is not None:
-            low, high = unique.select(block).agg(F.min("offset_block"), F.max("offset_block")).first()
-            if low is not None:
-                touched = stored.where(F.col("offset_block").between(low, high)).select(*E.RECORD_KEY)
-                fresh = unique.join(touched, E.RECORD_KEY, "left_anti").persist()
+        before = R.intervals_near(seen.read_all(df.sparkSession, before=batch_id), df)
+        fresh = R.unseen_records(df, before).persist()
         on_new(fresh, batch_id)
-        keys = fresh.select(*E.RECORD_KEY, block)
-        seen.write(keys.hint("rebalance", "offset_block"), batch_id, partition_by=["offset_block"])
+        seen.write(R.offset_intervals(fresh), batch_id)
         fresh.unpersist()
-        unique.unpersist()
 
     _run(stream, f"{folder}/checkpoint", "append", on_batch)
 
@@ -410,11 +423,10 @@ def once_per_record(stream: DataFrame, folder: str, on_new: Callable[[DataFrame,
 def late_share_per_minute(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Per minute of arrival: events with a lag, late events and their share, as a stream."""
     folder = folder or run_folder(spark, "late_share_per_minute")
-    minutes = BatchTable(f"{folder}/minutes")
+    minutes = BatchTable(f"{folder}/minutes", merge=one_row_per_key(["minute"], events=F.sum, late=F.sum))
     once_per_record(E.decode_events(_records_stream(spark, data_dir)), folder,
                     lambda df, batch_id: minutes.write(L.late_share_per_minute(df).drop("late_share"), batch_id))
-    counts = minutes.read_all(spark).groupBy("minute").agg(F.sum("events").alias("events"), F.sum("late").alias("late"))
-    return counts.withColumn("late_share", F.col("late") / F.col("events"))
+    return minutes.read_all(spark).withColumn("late_share", F.col("late") / F.col("events"))
 
 
 def latest_event_per_name(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -471,13 +483,8 @@ def archive_events(spark: SparkSession, data_dir: str, folder: str | None = None
     """
     folder = folder or run_folder(spark, "archive_events")
     rows = archive_rows(E.valid_events(E.decode_events(_records_stream(spark, data_dir))))
-    archive = BatchTable(f"{folder}/archive", rows.schema)
-
-    def on_new(df: DataFrame, batch_id: int) -> None:
-        placed = df.withColumns({"date": F.col("event_date"), "name": F.col("event_name")})
-        archive.write(placed.hint("rebalance", "date", "name"), batch_id, partition_by=["date", "name"])
-
-    once_per_record(rows, folder, on_new)
+    archive = BatchTable(f"{folder}/archive", rows.schema, folders={"date": "event_date", "name": "event_name"})
+    once_per_record(rows, folder, archive.write)
     return archive.read_all(spark).select(*rows.columns)
 
 

@@ -7,13 +7,33 @@ from committed offsets and state instead of rereading its input.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 BatchFn = Callable[[DataFrame, int], None]
 
+# Keeps aggregation state on the executors' disks, and writes only changes to the checkpoint.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Settings of the session for as long as the block runs."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
 
 def start(
     stream: DataFrame,
@@ -27,6 +47,7 @@ def start(
     available_now: bool = False,
     options: dict[str, str] | None = None,
     name: str | None = None,
+    disk_state: bool = False,
 ) -> StreamingQuery:
     """Start ``stream`` into a sink and return the running query.
 
@@ -34,6 +55,10 @@ def start(
     a sink format ``fmt`` with an optional ``path``. ``every`` runs a trigger
     on that processing-time interval; ``available_now`` processes what is
     there, in as many batches as the source limits allow, and stops.
+
+    ``disk_state`` keeps aggregates such as running word counts in RocksDB, so
+    they may outgrow the executors' memory. A checkpoint remembers which store it
+    was written with; a restart goes on with that one.
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if name:
@@ -50,7 +75,9 @@ def start(
         writer = writer.trigger(availableNow=True)
     elif every:
         writer = writer.trigger(processingTime=every)
-    return writer.start(path) if path else writer.start()
+    # A query copies the session's settings when it starts.
+    with session_settings(stream.sparkSession, DISK_STATE if disk_state else {}):
+        return writer.start(path) if path else writer.start()
 
 
 def drain(query: StreamingQuery, stop: bool = True) -> StreamingQuery:
