@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brook.functions.text import split_words, strip_non_alnum, unicode_words, utf8_text
-from brook.operators.joins import bounded_broadcast
+from brook.operators.joins import without_matches
 from brook.operators.ordering import global_rank
 
 # Stop-word tables at most this long are broadcast to every task.
@@ -61,10 +61,11 @@ def drop_stop_words(words: DataFrame, stop: DataFrame | Iterable[str], column: s
 
     ``stop`` is a frame (its ``column`` holds one word per row) or a list.
     The stop table is broadcast after its size is checked, and the anti join
-    runs before any aggregation, so removed words are never shuffled.
+    runs before any aggregation. Of a table too large for that, a filter is
+    broadcast, and only words that may be stop words are shuffled.
     """
     table = stop_word_table(stop, words.sparkSession, column)
-    return words.join(bounded_broadcast(table, MAX_BROADCAST_STOP_WORDS), "word", "left_anti")
+    return without_matches(words, table, "word", MAX_BROADCAST_STOP_WORDS)
 
 
 def min_count(counts: DataFrame, threshold: int = 10) -> DataFrame:

@@ -4,8 +4,7 @@ The folder is read with Spark's file stream source: files are taken oldest
 first by modification time, names starting with '.' or '_' (uploads in
 progress) are skipped, and the checkpoint records which files were
 committed, so a stopped query resumes with the next new file and never
-reads a file twice. Sinks are Spark's file sink, whose commit log makes
-every micro-batch appear exactly once.
+reads a file twice. Sinks make every micro-batch appear exactly once.
 """
 
 from __future__ import annotations
@@ -13,35 +12,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brook.sources.landed import landed_lines
+from brook.sources.landed import numbered_lines
 from brook.sources.text import text_stream
 from brook.streaming.run import run_until_done, start
 from brook.streaming.sinks import to_record_archive
+from brook.streaming.tables import BatchTable
 
-LINES_TABLE_COLUMNS = ["path", "line_no", "value"]
+LINES_TABLE = "path string, line_no int, value string"
 
 
 def ingest_landed_lines(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> None:
+                        max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> None:
     """Land every line of newly arrived files into ``table``: path, line_no and value.
 
     Runs until the files present now are committed, then stops; call it
-    again after more files land. Whole files are read so that each line gets
-    its number within its file.
+    again after more files land. Many tasks may read one large file; each line
+    still gets its number within the file.
     """
-    files = text_stream(spark, folder, max_files_per_trigger, whole_files=True, recursive=True)
-    lines = landed_lines(files.select(F.regexp_replace("path", "^file:", "").alias("path"), "content"))
-    query = start(lines, checkpoint, "append", fmt="parquet", path=table, available_now=True)
-    run_until_done(query)
+    lines = text_stream(spark, folder, max_files_per_trigger, recursive=True, max_bytes_per_trigger=max_bytes_per_trigger, places=True)
+    lines = lines.withColumn("path", F.regexp_replace("path", "^file:", ""))
+    landed = BatchTable(table, LINES_TABLE)
+    run_until_done(start(lines, checkpoint, "append", available_now=True,
+                         foreach_batch=lambda df, batch_id: landed.write(numbered_lines(df), batch_id)))
 
 
 def read_landed_lines(spark: SparkSession, table: str) -> DataFrame:
     """The lines table written by ``ingest_landed_lines``."""
-    return spark.read.schema("path string, line_no int, value string").parquet(table)
+    return BatchTable(table, LINES_TABLE).read_all(spark)
 
 
 def forward_lines(spark: SparkSession, folder: str, archive: str, checkpoint: str, topic: str = "lines.forwarded",
-                  max_files_per_trigger: int | None = None) -> None:
+                  max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> None:
     """Publish every line of newly arrived files as an unkeyed record on ``topic``.
 
     Lines come from Spark's text reader (LF, CR LF or CR end a line). The
@@ -49,7 +50,7 @@ def forward_lines(spark: SparkSession, folder: str, archive: str, checkpoint: st
     publishes the same frame to a live broker. Runs until the files present
     now are committed.
     """
-    lines = text_stream(spark, folder, max_files_per_trigger, recursive=True)
+    lines = text_stream(spark, folder, max_files_per_trigger, recursive=True, max_bytes_per_trigger=max_bytes_per_trigger)
     run_until_done(to_record_archive(lines, archive, topic, checkpoint, value="value", available_now=True))
 
 

@@ -408,7 +408,7 @@ def once_per_record(stream: DataFrame, folder: str, on_new: Callable[[DataFrame,
     between its own lowest and highest offset of each topic. Nothing expires, so
     topics may progress at any speed. A retried batch gets the same records again.
     """
-    seen = BatchTable(f"{folder}/seen", T.StructType.fromDDL(R.INTERVALS), R.joined_intervals)
+    seen = BatchTable(f"{folder}/seen", R.INTERVALS, R.joined_intervals)
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         before = R.intervals_near(seen.read_all(df.sparkSession, before=batch_id), df)

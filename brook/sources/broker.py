@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brook.sources.tables import input_bytes, spread
-from brook.sources.text import ANY_FILE_AGE
+from brook.sources.text import watched_files
 
 # Record envelope that Spark's Kafka source produces.
 ENVELOPE = T.StructType(
@@ -102,6 +102,7 @@ def archived_records(
     stream: bool = False,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Broker records archived as Parquet files, as a batch or a stream.
 
@@ -110,9 +111,7 @@ def archived_records(
     ``partition`` is pushed into the Parquet scan.
     """
     if stream:
-        reader = spark.readStream.schema(ENVELOPE).option("maxFileAge", ANY_FILE_AGE)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        reader = watched_files(spark, ENVELOPE, max_files_per_trigger, max_bytes_per_trigger)
     else:
         reader = spark.read.schema(ENVELOPE)
     if file_glob:

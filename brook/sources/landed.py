@@ -7,7 +7,7 @@ content and a watched folder read with whole-file rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brook.functions.text import file_lines, is_visible_file, line_count, word_count
@@ -33,6 +33,21 @@ def landed_lines(files: DataFrame) -> DataFrame:
     return exploded.select("path", (F.col("_pos") + 1).cast("int").alias("line_no"), "value")
 
 
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``path``, ``line_no`` (from 1) and ``value`` of lines that several tasks read from one file.
+
+    ``lines`` has ``path``, ``block`` and ``value`` as a scan gives them, the lines of
+    a block in a row. Blocks are counted first; the running sum of the blocks
+    before, plus a line's place in its own, is its number. Only counts are shuffled.
+    """
+    placed = lines.withColumn("at", F.monotonically_increasing_id())
+    blocks = placed.groupBy("path", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    starts = materialize(blocks.select("path", "block", (F.coalesce(earlier, F.lit(0)) - F.col("first") + 1).alias("shift")))
+    joined = placed.join(bounded_broadcast(starts, MAX_BROADCAST_FILES), ["path", "block"])
+    return joined.select("path", (F.col("at") + F.col("shift")).cast("int").alias("line_no"), "value")
+
+
 def file_stats(files: DataFrame) -> DataFrame:
     """Per visible file: lines, words, UTF-8 bytes and whether it uses CR LF.
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brook.sources.text import ANY_FILE_AGE
+from brook.sources.text import watched_files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -57,14 +57,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(path), lambda: input_bytes(spark, path))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """The Parquet table ``name`` of ``data_dir`` as a stream of its files.
 
     The folder is watched for files named like the table, so files added
     later under the same name pattern are picked up as new micro-batches.
     """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet").option("maxFileAge", ANY_FILE_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    reader = watched_files(spark, schema, max_files_per_trigger, max_bytes_per_trigger)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)

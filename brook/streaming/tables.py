@@ -84,7 +84,7 @@ class BatchTable:
 
     prefix = "batch="
 
-    def __init__(self, base: str, schema: T.StructType | None = None, merge: Callable[[DataFrame], DataFrame] | None = None,
+    def __init__(self, base: str, schema: T.StructType | str | None = None, merge: Callable[[DataFrame], DataFrame] | None = None,
                  folders: dict[str, str] | None = None):
         self.base = base.rstrip("/")
         self.schema = schema
