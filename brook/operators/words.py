@@ -11,6 +11,8 @@ import unicodedata
 from collections.abc import Iterable, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 from brook.functions.text import split_words, strip_non_alnum, unicode_words, utf8_text
 from brook.operators.joins import without_matches
 from brook.operators.ordering import global_rank
+from brook.workspace import materialize
 
 # Stop-word tables at most this long are broadcast to every task.
 MAX_BROADCAST_STOP_WORDS = 500_000
@@ -144,6 +147,42 @@ def approx_distinct_words(words: DataFrame, by: Sequence[str], rsd: float = 0.01
     return words.groupBy(*by).agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
 
 
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def nfkc_lower_all(lines: pa.Array) -> pa.Array:
+    """``nfkc_lower`` of every token of each line; a token that occurs often is worked out once per batch."""
+    tokens = lines.flatten().dictionary_encode()
+    normal = pa.array([unicodedata.normalize("NFKC", t).lower() for t in tokens.dictionary.to_pylist()], pa.string())
+    ends = pc.cumulative_sum(pc.fill_null(pc.list_value_length(lines), 0))
+    offsets = pa.concat_arrays([pa.array([0], pa.int32()), ends.cast(pa.int32())])
+    return pa.ListArray.from_arrays(offsets, normal.take(tokens.indices))
+
+
+def normal_words(text: Column | str) -> Column:
+    """The words of a line after Unicode, case and punctuation normalisation, in order; see ``normalized_word_counts``."""
+    tokens = nfkc_lower_all(F.coalesce(unicode_words(text), F.array().cast("array<string>")))
+    return F.filter(F.transform(tokens, strip_non_alnum), lambda word: word != "")
+
+
+def phrases(lines: DataFrame, least: int = 10, text: str = "value") -> DataFrame:
+    """Neighbouring words that stand together more often than by chance.
+
+    Columns: ``first_word, second_word, n`` (times they stand together, at least
+    ``least``), ``first_n`` and ``second_n`` (pairs with the same first or second
+    word) and ``score``, the log-likelihood term n * ln(n * all pairs / (first_n *
+    second_n)). Pairs are counted on every task before the shuffle.
+    """
+    words = lines.select(normal_words(text).alias("words")).where(F.size("words") > 1)
+    pair = F.explode(F.arrays_zip(F.slice("words", 1, F.size("words") - 1).alias("first_word"), F.slice("words", 2, F.size("words") - 1).alias("second_word")))
+    counts = materialize(words.select(pair.alias("p")).groupBy("p.first_word", "p.second_word").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    by_first, by_second = (counts.groupBy(f"{c}_word").agg(F.sum("n").alias(f"{c}_n")) for c in ("first", "second"))
+    frequent = counts.where(F.col("n") >= least).join(by_first, "first_word").join(by_second, "second_word")
+    # Whole numbers of this size need more than 64 bits.
+    together, apart = F.col("n").cast("decimal(19,0)") * F.lit(total).cast("decimal(19,0)"), F.col("first_n").cast("decimal(19,0)") * F.col("second_n").cast("decimal(19,0)")
+    score = F.col("n") * F.log(together.cast("double") / apart.cast("double"))
+    return frequent.where(together > apart).select("first_word", "second_word", "n", "first_n", "second_n", score.alias("score"))
+
+
 @F.pandas_udf(T.StringType())
 def nfkc_lower(tokens: pd.Series) -> pd.Series:
     """Unicode NFKC normal form, then default full lower-casing."""

@@ -188,6 +188,43 @@ def micro_batch_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_batch_counts(words, run_folder(spark, "micro_batch_word_report"), ["batch_start", "word"], "word counts")
 
 
+def by_second_then_minute(counts: DataFrame) -> DataFrame:
+    """Counts of words per second for the last hour, and per minute before it.
+
+    ``counts`` has ``period_start, period_s`` (1 or 60), ``word`` and ``n``. The last hour
+    is the minute of the latest period and the 59 before it. Since that only moves
+    on, counts may be folded at any time and in any parts.
+    """
+    latest = counts.agg(F.max(F.unix_seconds("period_start"))).first()[0] or 0
+    old = F.unix_seconds("period_start") < (latest // 60 - 59) * 60
+    period = [F.when(old, floor_time("period_start", 60)).otherwise(F.col("period_start")).alias("period_start"),
+              F.when(old, 60).otherwise(F.col("period_s")).cast("int").alias("period_s")]
+    return counts.groupBy(*period, "word").agg(F.sum("n").alias("n"))
+
+
+def report_word_history(lines: DataFrame, folder: str) -> DataFrame:
+    """Word counts of a stream of lines (``value``, ``timestamp``), by second for the last hour and by minute before it.
+
+    Every second the counts of what arrived are stored and printed. Older batches
+    are folded together, and their seconds into minutes, so the report may run for
+    weeks. Resumes from ``folder``.
+    """
+    seconds = [floor_time("timestamp", 1).alias("period_start"), F.lit(1).alias("period_s")]
+    table = BatchTable(f"{folder}/periods", "period_start timestamp, period_s int, word string, n long", by_second_then_minute)
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        table.write(W.word_counts(W.explode_words(df, keep=["timestamp"]), by=seconds), batch_id)
+        show_batch(table.read_latest(df.sparkSession), batch_id, label="word counts")
+
+    _run(lines, f"{folder}/checkpoint", "append", on_batch, every="1 second")
+    return table.read_all(lines.sparkSession)
+
+
+def word_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Socket words per second for the last hour, and per minute before it."""
+    return report_word_history(_socket_stream(spark, data_dir), run_folder(spark, "word_report_history"))
+
+
 def windowed_running_counts(words: DataFrame, folder: str, time_col: str, console: bool = False) -> DataFrame:
     """Running counts of words per 10-second window sliding by 5 seconds, resumed from ``folder``.
 

@@ -136,6 +136,11 @@ def normalized_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.normalized_word_counts(_chat_lines(spark, data_dir, keep=()))
 
 
+def chat_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words of the chat that stand together more often than by chance, and how strongly."""
+    return W.phrases(_chat_lines(spark, data_dir, keep=()))
+
+
 def chat_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over every chat record, as a batch."""
     return W.word_counts(W.explode_words(_chat_lines(spark, data_dir, keep=())))

@@ -17,7 +17,7 @@ changes nothing:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,17 +79,19 @@ class BatchTable:
 
     ``merge`` combines rows of several batches, as a sum per key does; readers get
     the combined rows. ``folders`` names partition folders and the column each
-    one's name comes from.
+    one's name comes from; a reader may ask for one folder alone. Files are sorted
+    by the columns in ``order``, so a filter on them skips most of a file.
     """
 
     prefix = "batch="
 
     def __init__(self, base: str, schema: T.StructType | str | None = None, merge: Callable[[DataFrame], DataFrame] | None = None,
-                 folders: dict[str, str] | None = None):
+                 folders: dict[str, str] | None = None, order: Sequence[str] = ()):
         self.base = base.rstrip("/")
         self.schema = schema
         self.merge = merge
         self.folders = folders or {}
+        self.order = list(order)
         # Committed ranges of batches: listed once, then kept up to date by ``write``,
         # so a long stream does not list its table on every batch.
         self._ranges: list[tuple[int, int]] | None = None
@@ -130,6 +132,8 @@ class BatchTable:
         known = self.ranges(df.sparkSession)
         if self.folders:
             df = df.withColumns({name: F.col(column) for name, column in self.folders.items()}).hint("rebalance", *self.folders)
+        if self.order:
+            df = df.sortWithinPartitions(*self.folders, *self.order)
         df.write.mode("overwrite").parquet(self.folder(first, last), partitionBy=list(self.folders) or None)
         self._written.add((first, last))
         self._ranges = without_folded([*known, (first, last)])
@@ -154,18 +158,24 @@ class BatchTable:
                 return []
         return older
 
-    def _read(self, spark: SparkSession, ranges: list[tuple[int, int]]) -> DataFrame:
+    def _read(self, spark: SparkSession, ranges: list[tuple[int, int]], only: dict[str, str | int] | None = None) -> DataFrame:
         reader = spark.read.schema(self.schema) if self.schema else spark.read
         # Under one base, batches may be partitioned further.
-        rows = reader.option("basePath", self.base).parquet(*[self.folder(*r) for r in ranges]).drop("batch", *self.folders)
+        rows = reader.option("basePath", self.base).parquet(*[self.folder(*r) for r in ranges])
+        for name, value in (only or {}).items():
+            rows = rows.where(F.col(name) == value)
+        rows = rows.drop("batch", *self.folders)
         return self.merge(rows) if self.merge else rows
 
-    def read_all(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """Rows of all committed batches (older than ``before`` if given); without any, None or an empty table if the schema is known."""
+    def read_all(self, spark: SparkSession, before: int | None = None, only: dict[str, str | int] | None = None) -> DataFrame | None:
+        """Rows of all committed batches (older than ``before`` if given); without any, None or an empty table if the schema is known.
+
+        ``only`` picks partition folders by name and value.
+        """
         ranges = [r for r in self.ranges(spark) if before is None or r[1] < before]
         if not ranges:
             return spark.createDataFrame([], self.schema) if self.schema else None
-        return self._read(spark, ranges)
+        return self._read(spark, ranges, only)
 
     def read_latest(self, spark: SparkSession) -> DataFrame | None:
         """The most recent committed batch, or None."""

@@ -32,6 +32,7 @@ STREAM_JOBS = {
     "quarantine_bad_events": stream_jobs.quarantine_bad_events,
     "subscribe_topic_pattern": stream_jobs.subscribe_topic_pattern,
     "read_assigned_partitions": stream_jobs.read_assigned_partitions,
+    "word_report_history": stream_jobs.word_report_history,
     "trending_words": stream_jobs.trending_words,
     "event_rate_alerts": stream_jobs.event_rate_alerts,
     "publish_events_keyed": stream_jobs.publish_events_keyed,
