@@ -26,8 +26,18 @@ NOTICES = [
             "following conditions are met"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by", "Licensed under CC BY 4.0"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("lgpl", "GNU Lesser General Public License"),
+    ("agpl", "GNU Affero General Public License"),
+    ("cc0", "CC0 1.0 Universal"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("boost", "Boost Software License, Version 1.0"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies"),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
+             "for any damages arising from the use of this software"),
     ("all-rights-reserved", "All rights reserved"),
 ]
 #: Words in a hashed window, and how far diagonals of one span may lie apart (words added or left out).
@@ -82,8 +92,8 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] | None =
     place in the notice. Neighbouring diagonals are merged, since a word added
     or left out moves the rest of a notice by one. Where that gives more than one
     notice can fill, copies follow each other, and each begins where the place in
-    the notice falls back. A span counts if it holds at
-    least 60 % of the notice's windows. Only matches are shuffled.
+    the notice falls back. A span counts if it holds at least 60 % of the
+    notice's windows; one that repeats counts once. Only matches are shuffled.
 
     Columns: ``doc_id, n_words, n_base`` (places of the phrases ``mit license``,
     ``apache license`` and ``general public license``), ``first_word`` and
@@ -119,7 +129,7 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] | None =
         chains.withColumn("restarts", F.coalesce(restarts, F.lit(False)).cast("int"))
         .withColumn("copy", F.sum("restarts").over(onward))
         .groupBy("key", "notice", "label", "n_windows", "chain", "copy")
-        .agg(F.count("*").alias("votes"), F.min("at").alias("start"), F.max("at").alias("last"))
+        .agg(F.size(F.collect_set("place")).alias("votes"), F.min("at").alias("start"), F.max("at").alias("last"))
         .withColumn("share", F.least(F.col("votes") / F.col("n_windows"), F.lit(1.0)))
         .where((F.col("share") >= LEAST_SHARE) & (F.col("last") - F.col("start") < longest))
     )

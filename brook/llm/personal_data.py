@@ -114,8 +114,16 @@ def marked_tokens(text: str, spans: list[Span]) -> list[Token]:
             start = m.start() + m[0].find(word)
             marked.append((place, start, start + len(word), word, _own_features(word)))
     tokens = []
+    # Spans of one kind don't overlap, so each kind's are walked in order beside the tokens.
+    ahead = [sorted((b, a) for k, a, b in spans if k == kind)[::-1] for kind in range(len(KINDS))]
     for i, (place, start, end, word, own) in enumerate(marked):
-        label = next((k + 1 for k, a, b in spans if a < end and start < b), 0)
+        label = 0
+        for kind, left in enumerate(ahead):
+            while left and left[-1][0] <= start:
+                left.pop()
+            if left and left[-1][1] < end:
+                label = kind + 1
+                break
         features = own
         for side, j in enumerate((i - 1, i + 1)):
             if 0 <= j < len(marked) and abs(marked[j][0] - place) == 1:
@@ -228,7 +236,8 @@ def train_field(documents: DataFrame) -> Field:
             )
 
     counts = whole_texts(documents).where(F.col("text").rlike("[0-9@]")).select("text").mapInArrow(counted, "what string, a long, b long, n long")
-    rows = counts.groupBy("what", "a", "b").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "what", "a", "b").limit(FEATURE_SETS).collect()
+    # Links have few different labels and come first, so that rare ones stay.
+    rows = counts.groupBy("what", "a", "b").agg(F.sum("n").alias("n")).orderBy(F.col("what") == "token", F.desc("n"), "what", "a", "b").limit(FEATURE_SETS).collect()
     links = {kind: np.zeros((LABELS, LABELS)) for kind in ("beside", "distant")}
     for r in rows:
         if r["what"] != "token":

@@ -93,6 +93,30 @@ def test_texts_with_millions_of_blanks_are_encoded(spark):
     assert [r["n"] for r in packed] == [n + 1 for n in want]
 
 
+def test_notices_count_whole_and_not_by_repeated_fragments(spark):
+    notices = {text: label for label, text in licenses.NOTICES}
+    cases = [(f"before {text}. After it", label) for text, label in notices.items()]
+    cases += [("source and binary " * 13, ""), ("licensed under cc " * 3, ""), ("permission is hereby " * 40, ""), ("Licensed under CC BY 4.0", "cc-by")]
+    frame = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in licenses.scan_licenses(frame).collect()}
+    for i, (text, label) in enumerate(cases):
+        found = set(filter(None, got[i]["labels"].split(",")))
+        assert (label in found) if label else not found, text
+        # Only licences that name another may bring its label.
+        assert len(found) <= 1 or label in ("lgpl", "agpl", "gpl"), (text, found)
+
+
+def test_many_addresses_in_one_text_take_linear_time(spark):
+    import time
+
+    text = " ".join(f"user{i}@mail{i % 7}.example" for i in range(100_000))
+    frame = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    began = time.time()
+    tokens = personal_data.marked_tokens(text, personal_data.pattern_spans(text))
+    assert len(tokens) == 100_000 and {t.label for t in tokens} == {1} and time.time() - began < 20
+    assert len(personal_data.find_personal_data(frame).first()["base"]) == 100_000
+
+
 def test_quality_measures_equal_brute_force_and_rules_work(spark, documents, rows):
     def measures(text):
         w = words(text)
