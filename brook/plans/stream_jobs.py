@@ -340,13 +340,13 @@ def event_rate_alerts(spark: SparkSession, data_dir: str, folder: str | None = N
     table = BatchTable(f"{folder}/minutes", T.StructType([
         T.StructField("event_name", T.StringType()), T.StructField("minute", T.LongType()), T.StructField("n", T.LongType())]),
         one_row_per_key(["event_name", "minute"], n=F.sum))
-    named = E.decode_events(_records_stream(spark, data_dir)).where(F.col("event_name").isNotNull())
+    events = E.decode_events(_records_stream(spark, data_dir))
 
     def on_new(df: DataFrame, batch_id: int) -> None:
         minute = bucket_index("record_time", 60).alias("minute")
         table.write(df.groupBy("event_name", minute).agg(F.count(F.lit(1)).alias("n")), batch_id)
 
-    once_per_record(named.select(*E.RECORD_KEY, "event_name", "record_time"), folder, on_new)
+    once_per_record(events.select(*E.RECORD_KEY, "event_name", "record_time"), folder, on_new)
     return rate_alerts(table.read_all(spark))
 
 
