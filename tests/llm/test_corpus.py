@@ -5,7 +5,6 @@ All texts are made up for the tests, the phone, card and mail numbers too.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 import re
