@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +23,8 @@ SPACE = "▁"
 LETTER = r"\p{L}\p{M}"
 #: Ways to cut a text into chunks, the finest first: blanks with the letters or other characters after them, or with all of these.
 CUTS = (rf"{SPACE}*(?:[{LETTER}]+|[^{SPACE}{LETTER}]+|$)", rf"{SPACE}*(?:[^{SPACE}]+|$)")
+#: A word with the blanks before it; what is left of a text at its end may be blanks alone.
+WORD = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 #: Lattice nodes that a worker remembers.
 REMEMBERED_NODES = 3_000_000
 #: Chance of all other steps at a place under which there are none, but for rounding.
@@ -62,13 +68,58 @@ class Lattices:
         upper = (hashes[order] >> SHIFT).astype("i8")
         self.begin = np.searchsorted(upper, np.arange(1 << (64 - int(SHIFT))))
         self.crowd = int(np.bincount(upper).max())
+        written = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.written = pa.array([written.get(i, b"" if model.is_control(i) else model.id_to_piece(i).encode()) for i in range(size)], pa.binary())
         self.clear()
 
-    def chunks_of(self, text: str) -> list[str]:
-        """The chunks of a text after the model's normaliser."""
-        return [c for c in self.cut.findall(self.model.normalize(text).replace(" ", SPACE)) if c]
+    def normalized(self, text: str) -> str:
+        """A text after the model's normaliser."""
+        return self.model.normalize(text).replace(" ", SPACE)
+
+    def starts_of(self, texts: list[str]) -> list[np.ndarray]:
+        """The first node of every chunk of each normalised text, whose lattices are built if they are new.
+
+        Most words come again and again, so only new ones are cut into chunks.
+        """
+        known, words = len(self.words), [_words_of(text) for text in texts]
+        size = np.fromiter(map(len, words), "i8", len(words))
+        word = np.fromiter(map(self.words.__getitem__, chain.from_iterable(words)), "i4", int(size.sum()))
+        if len(self.words) > known:
+            new = [[c for c in self.cut.findall(w) if c] for w in islice(reversed(self.words), len(self.words) - known)][::-1]
+            self.add(set().union(*new))
+            nodes = np.array([self.chunks[c] for chunks in new for c in chunks], "i4")
+            self.upto_word = np.append(self.upto_word, self.upto_word[-1] + np.cumsum([len(chunks) for chunks in new]))
+            self.starts = np.append(self.starts, nodes)
+        begin = self.upto_word[word]
+        n = self.upto_word[word + 1] - begin
+        end = np.cumsum(n)
+        nodes = self.starts[np.repeat(begin - end + n, n) + np.arange(end[-1] if len(end) else 0)]
+        return np.split(nodes, np.append(0, end)[np.cumsum(size)[:-1]])
+
+    def ids_of(self, steps: list[np.ndarray]) -> pa.ListArray:
+        """Piece ids of each row of steps; characters outside the vocabulary are written as their bytes."""
+        ids = self.ids[np.concatenate([*steps, np.zeros(0, "i4")])]
+        end = np.cumsum([0, *map(len, steps)])
+        other = np.flatnonzero(ids < 0)
+        if len(other):
+            unknown = self.model.unk_id()
+            written = [[self.bytes.get(b, unknown) for b in chr(-1 - i).encode()] for i in ids[other].tolist()]
+            size = np.ones(len(ids), "i8")
+            size[other] = [len(w) for w in written]
+            upto = np.append(0, np.cumsum(size))
+            ids, end = np.repeat(ids, size), upto[end]
+            ids[ids < 0] = [i for each in written for i in each]
+        return pa.ListArray.from_arrays(pa.array(end, pa.int32()), pa.array(ids, pa.int32()))
+
+    def texts_of(self, ids: pa.ListArray) -> pa.Array:
+        """The normalised text, as UTF-8, that each row of ``ids`` stands for."""
+        pieces = self.written.take(ids.values)
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pieces), b"")
 
     def clear(self) -> None:
+        #: By word, its number; by number, where its chunks end in ``starts``, which holds their first nodes.
+        self.words: dict[str, int] = defaultdict(count().__next__)
+        self.upto_word, self.starts = np.zeros(1, "i8"), np.zeros(0, "i4")
         self.chunks: dict[str, int] = {}
         self.nodes = self.size = 0
         #: By node, its first step; by step, the piece, the next node (-1: end of chunk), its chance, the running sum, and its node.
@@ -176,6 +227,13 @@ class Lattices:
         return taken, count
 
 
+def _words_of(text: str) -> list[str]:
+    """The words of a normalised text, each with the blanks before it."""
+    if SPACE * 2 in text or "\0" in text or text.endswith(SPACE):
+        return WORD.findall(text)
+    return text.replace(SPACE, "\0" + SPACE).split("\0")
+
+
 def _uniform(keys: np.ndarray) -> np.ndarray:
     """A number from 0 to 1 for each 64-bit key."""
     return (keys >> np.uint64(11)) * 2.0**-53
@@ -195,9 +253,9 @@ class Search:
     of the excluded ones there.
     """
 
-    def __init__(self, lattices: Lattices, chunks: list[str], samples: int, seed: int):
+    def __init__(self, lattices: Lattices, nodes: np.ndarray, samples: int, seed: int):
         self.lattices, self.samples, self.key = lattices, samples, np.full(1, seed, "u8")
-        self.nodes = np.fromiter(map(lattices.chunks.__getitem__, chunks), "i4", len(chunks))
+        self.nodes = nodes
         self.found: list[tuple[np.ndarray, float]] = []
         self.heap: list[tuple[float, int, np.ndarray, np.ndarray, int, list[int]]] = []
         #: Of the set that is being opened: its largest sum, the place where it differs and the steps excluded there.
@@ -261,14 +319,14 @@ class Search:
         return [(steps, logp, float(-np.expm1(-np.exp(min(logp - bound, 700.0))))) for steps, logp in self.found]
 
 
-def sample_segmentations(lattices: Lattices, texts: list[list[str]], samples: int, seeds: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
-    """For each text, given as chunks, up to ``samples`` different segmentations: steps taken, log probability and inclusion score.
+def sample_segmentations(lattices: Lattices, texts: list[np.ndarray], samples: int, seeds: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
+    """For each text, given as the first nodes of its chunks, up to ``samples`` different segmentations: steps taken, log probability and inclusion score.
 
-    The chunks' lattices must have been added. The texts' searches advance
+    The texts' searches advance
     together, one segmentation at a time, since random ways through many chunks
     are drawn faster at once; a text's results depend on its seed alone.
     """
-    searches = [Search(lattices, chunks, samples, seed) for chunks, seed in zip(texts, seeds, strict=True)]
+    searches = [Search(lattices, nodes, samples, seed) for nodes, seed in zip(texts, seeds, strict=True)]
     active = searches
     for n in range(samples if searches else 0):
         if n:
@@ -290,16 +348,6 @@ def load_lattices(model_file: str, sharpness: float) -> Lattices:
     return Lattices(model_file, sharpness)
 
 
-def _ids(lattices: Lattices, steps: np.ndarray) -> np.ndarray:
-    """Piece ids of the steps; characters outside the vocabulary are written as their bytes."""
-    ids = lattices.ids[steps]
-    if (ids >= 0).all():
-        return ids.astype("<u4")
-    unknown = lattices.model.unk_id()
-    written = [[i] if i >= 0 else [lattices.bytes.get(b, unknown) for b in chr(-1 - i).encode()] for i in ids.tolist()]
-    return np.array([i for each in written for i in each], "<u4")
-
-
 def encode_samples(documents: DataFrame, model_file: str, samples: int = 2, sharpness: float = 1.0, decode: bool = False) -> DataFrame:
     """Different segmentations of every whole text, sampled without replacement.
 
@@ -318,24 +366,25 @@ def encode_samples(documents: DataFrame, model_file: str, samples: int = 2, shar
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = load_lattices(model_file, sharpness)
-        # The blank that the normaliser may put first is not part of the text.
-        prefix = " " * lattices.model.normalize("a").startswith(SPACE)
         for batch in batches:
             for part in in_blocks(iter([batch])):
                 if lattices.nodes > REMEMBERED_NODES:
                     lattices.clear()
-                texts = [lattices.chunks_of(t) for t in part.column("text").to_pylist()]
-                lattices.add(set().union(*texts))
+                texts = [lattices.normalized(t) for t in part.column("text").to_pylist()]
                 seeds = [seed & (2**64 - 1) for seed in part.column("seed").to_pylist()]
-                sampled = zip(part.column("doc_id").to_pylist(), sample_segmentations(lattices, texts, samples, seeds), strict=True)
-                rows = []
-                for chunks, (doc_id, found) in zip(texts, sampled, strict=True):
-                    plain = "".join(chunks).replace(SPACE, " ").removeprefix(prefix) if decode else None
-                    for n, (steps, *scores) in enumerate(found, 1):
-                        ids = _ids(lattices, steps)
-                        rows.append((doc_id, n, ids.tobytes(), *scores, *[lattices.model.decode(ids.tolist()) == plain] * decode))
-                kinds = (pa.int64(), pa.int32(), pa.binary(), pa.float64(), pa.float64(), *[pa.bool_()] * decode)
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], [c.split()[0] for c in schema.split(", ")])
+                sampled = sample_segmentations(lattices, lattices.starts_of(texts), samples, seeds)
+                steps, *scores = zip(*chain.from_iterable(sampled), strict=True)
+                ids = lattices.ids_of(steps)
+                text = pa.array(np.repeat(np.arange(len(texts)), [len(found) for found in sampled]))
+                columns = [
+                    part.column("doc_id").take(text),
+                    pa.array([n for found in sampled for n in range(1, len(found) + 1)], pa.int32()),
+                    pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.array(ids.offsets.to_numpy() * 4).buffers()[1], ids.values.buffers()[1]]),
+                    *(pa.array(score, pa.float64()) for score in scores),
+                ]
+                if decode:
+                    columns.append(pc.equal(lattices.texts_of(ids), pa.array([t.encode() for t in texts], pa.binary()).take(text)))
+                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
 
     schema = SCHEMA + ", restored boolean" * decode
     seeded = whole_texts(documents).withColumn("seed", F.xxhash64("doc_id", F.length("text")))

@@ -298,10 +298,9 @@ def test_neighbours_equal_brute_force(spark):
 
 def test_segmentations_follow_their_probabilities_and_decode(spark, documents, rows):
     lattices = segmentation.load_lattices(PIECES, 1.0)
-    chunks = ["▁the"]
-    lattices.add(set(chunks))
+    start = lattices.starts_of(["▁the"])
     drawn, chance, n = Counter(), {}, 4000
-    for sample in segmentation.sample_segmentations(lattices, [chunks] * n, 2, list(range(n))):
+    for sample in segmentation.sample_segmentations(lattices, start * n, 2, list(range(n))):
         assert len({tuple(s) for s, _, _ in sample}) == 2
         drawn[tuple(sample[0][0])] += 1
         chance |= {tuple(s): np.exp(p) for s, p, _ in sample}
