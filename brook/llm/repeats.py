@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,78 +14,86 @@ from pyspark.sql import functions as F
 from brook.llm.frames import read_table, store, whole_texts
 from brook.llm.words import WORD_BASES, RangeHash, in_blocks, mix, scan
 
-#: A phrase opens at a word whose name is the least among so many on both sides.
-REACH = 5
-#: Rounds of naming runs and pairs; what is left of a phrase is then named at once.
+#: Rounds of naming pairs of symbols; after six, a symbol stands for about six words.
 ROUNDS = 6
+#: Runs of one symbol are named in every third round. Each time, symbols come to depend on one more on both sides.
+RUN_ROUNDS = 3
 RUN, LEFT, RIGHT = np.uint64(0x8CB92BA72F3D8DD7), np.uint64(0x9FB21C651E98DF25), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def phrase_symbols(names: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """One symbol for each phrase, by recompression of its words.
+class Symbols(NamedTuple):
+    """What texts are recompressed to: each symbol's name, its number of words, and the first and last (exclusive) word that decide it."""
 
-    Each round names runs of one symbol, then pairs. Half of all symbols count
-    as left and half as right, by a bit of their name that changes every round;
-    a left one and the right one after it become one symbol. Names are hashes
-    of what they stand for. So the same phrase gets the same symbols in every
-    document, and tasks need no common dictionary.
+    names: np.ndarray
+    size: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def recompress(names: np.ndarray, first: np.ndarray) -> Symbols:
+    """Recompress whole texts, given as the names of their words.
+
+    Half of all symbols count as left and half as right, by a bit of their name
+    that changes every round; a left one and the right one after it become one
+    symbol. Runs of one symbol, which hold no such pair, become one as well.
+    Names are hashes of what they stand for, so equal passages get the same
+    symbols in every document, but for a few at both ends, and tasks need no
+    common dictionary. Wherever the words from ``low`` to ``high`` stand, the
+    symbol stands too. These bounds never fall from one symbol to the next, and
+    lie outside the text if its end has a part in the symbol.
     """
+    n = len(names)
+    opens = np.zeros(n, bool)
+    opens[first[:-1][np.diff(first) > 0]] = True
+    start = low = np.arange(n)
+    high = low + 1
     for step in range(ROUNDS):
-        fresh = opens.copy()
-        fresh[1:] |= names[1:] != names[:-1]
-        at = np.flatnonzero(fresh)
-        length = np.diff(at, append=len(names)).astype("u8")
-        names, opens = np.where(length > 1, mix(names[at] + length * RUN), names[at]), opens[at]
+        if step % RUN_ROUNDS == 0:
+            fresh = opens.copy()
+            fresh[1:] |= names[1:] != names[:-1]
+            at = np.flatnonzero(fresh)
+            end = np.append(at, len(names))[1:]
+            length = (end - at).astype("u8")
+            names = np.where(length > 1, mix(names[at] + length * RUN), names[at])
+            low, high = np.append(-1, low)[at], np.append(high, n + 1)[end]
+            opens, start = opens[at], start[at]
         is_left = (names >> np.uint64(step)) & np.uint64(1) == 0
         pair = np.flatnonzero(is_left[:-1] & ~is_left[1:] & ~opens[1:])
+        # A left symbol depends on the next one, a right symbol on the one before.
+        low, high = np.where(is_left, low, np.append(-1, low)[:-1]), np.where(is_left, np.append(high, n + 1)[1:], high)
         names[pair] = mix(names[pair] * LEFT + mix(names[pair + 1] * RIGHT))
         kept = np.ones(len(names), bool)
         kept[pair + 1] = False
-        names, opens = names[kept], opens[kept]
-    start = np.flatnonzero(opens)
-    return RangeHash(names, WORD_BASES[0])(start, np.append(start[1:], len(names)))
+        names, opens, start, low, high = (column[kept] for column in (names, opens, start, low, high))
+    return Symbols(names, np.diff(start, append=n), low, high)
 
 
 def _stretches(names: np.ndarray, first: np.ndarray, window: int) -> dict[str, np.ndarray]:
-    """Group the windows of each text by the phrase that follows their start.
+    """Group neighbouring windows of each text by the longest symbol that their words alone decide.
 
-    A phrase belongs to the windows that hold the words which decide where it
-    opens. ``fits`` tells that all of these also hold the whole phrase and the
-    words that decide its end. If one of them stands elsewhere, so does the
-    phrase. Windows whose phrase does not fit prove nothing and stay possible.
+    If such a window stands elsewhere, so does its symbol. Windows that decide
+    no symbol do not ``fit``: they prove nothing and stay possible.
     """
-    n, size = len(names), np.diff(first)
-    text = np.repeat(np.arange(len(size)), size)
-    least = np.zeros(n, bool)
-    if n > 2 * REACH:
-        middle = names[REACH : n - REACH]
-        low = np.ones(len(middle), bool)
-        for k in range(1, REACH + 1):
-            low &= (middle < names[REACH - k : n - REACH - k]) & (middle <= names[REACH + k : n - REACH + k])
-        least[REACH : n - REACH] = low & (text[: n - 2 * REACH] == text[2 * REACH :])
-    opens = least.copy()
-    opens[first[:-1][size > 0]] = True
-    start = np.flatnonzero(opens)
-    symbols = phrase_symbols(names, opens) if n else np.zeros(0, "u8")
-
-    # One stretch ends where each phrase stops belonging to windows, one with the last window of the text.
-    own = np.flatnonzero(least[start])
-    last_window = first[1:] - window
-    enough = np.flatnonzero(size >= window)
-    end = np.concatenate([np.minimum(start[own] - REACH, last_window[text[start[own]]]), last_window[enough]])
-    row = np.concatenate([text[start[own]], enough])
-    phrase = np.concatenate([own, np.full(len(enough), -1)])
-    keep = size[row] >= window
-    order = np.lexsort((phrase < 0, end, row))
-    order = order[keep[order]]
-    end, row, phrase = end[order], row[order], phrase[order]
-    begin = np.where(np.diff(row, prepend=-1) != 0, first[row], np.append(0, end[:-1] + 1))
-    some = begin <= end
-    begin, end, row, phrase = begin[some], end[some], row[some], phrase[some]
-    following = np.minimum(phrase + 1, len(start) - 1)
-    closed = (phrase >= 0) & (following > phrase) & (text[start[following]] == row) if len(start) else np.zeros(0, bool)
-    fits = closed & (start[following] + REACH < begin + window) if len(start) else closed
-    return {"row": row, "begin": begin, "end": end, "closed": closed, "fits": fits, "symbol": symbols[phrase] if n else symbols}
+    symbols = recompress(names, first)
+    count = np.maximum(np.diff(first) - window + 1, 0)
+    upto, text = np.cumsum(count), np.repeat(np.arange(len(count)), count)
+    at = np.arange(len(text)) + np.repeat(first[:-1] - upto + count, count)
+    # The symbols decided by a window lie in a row; neighbouring windows mostly have the same ones.
+    a, b = np.searchsorted(symbols.low, at), np.searchsorted(symbols.high, at + window, "right")
+    changed = np.flatnonzero((np.diff(a, prepend=-1) != 0) | (np.diff(b, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
+    a, b = a[changed], b[changed]
+    rank = (np.minimum(symbols.size, 255).astype("u8") << np.uint64(56)) | (symbols.names >> np.uint64(8))
+    best, other = np.where(a < b, a, -1), a + 1
+    left = np.flatnonzero(other < b)
+    while len(left):
+        better = left[rank[other[left]] > rank[best[left]]]
+        best[better] = other[better]
+        other[left] += 1
+        left = left[other[left] < b[left]]
+    new = np.flatnonzero((np.diff(best, prepend=-2) != 0) | (np.diff(text[changed], prepend=-1) != 0))
+    begin, best = changed[new], best[new]
+    last = np.append(begin, len(at))[1:] - 1
+    return {"row": text[begin], "begin": at[begin], "end": at[last], "fits": best >= 0, "symbol": symbols.names[best] if len(best) else symbols.names[:0]}
 
 
 def _find_stretches(window: int):
@@ -100,8 +109,8 @@ def _find_stretches(window: int):
                     batch.column("check").take(rows),
                     pa.array((s["begin"] - offset).astype("i4")),
                     pa.array((s["end"] - offset).astype("i4")),
-                    # Without a closed phrase, the stretch itself stands for it.
-                    pa.array(np.where(s["closed"], s["symbol"], high).view("i8")),
+                    # Without a symbol, the stretch itself stands for it.
+                    pa.array(np.where(s["fits"], s["symbol"], high).view("i8")),
                     pa.array(s["fits"]),
                     pa.array(high.view("i8")),
                     pa.array(low.view("i8")),
@@ -171,9 +180,9 @@ def remove_repeats(documents: DataFrame, window: int = 50, separator: str | None
     other columns inside ``record``. Kept words keep the white space after them,
     or are joined by ``separator``. Passages are judged on the texts as given.
 
-    1. Texts are cut into phrases where a word's hash is the least around it,
-       and each phrase is recompressed to one symbol. A phrase that only one
-       document holds rules out all passages around it, which are most.
+    1. Whole texts are recompressed: rounds name runs and pairs of symbols, and
+       equal passages get equal symbols inside. A symbol that only one document
+       holds rules out all passages that decide it, which are most.
     2. The others are compared as stretches of neighbouring passages. A stretch
        that a smaller document has as a whole is settled with one row.
     3. What remains, mostly where repeats begin and end, is compared passage by
@@ -187,7 +196,7 @@ def remove_repeats(documents: DataFrame, window: int = 50, separator: str | None
     fields = "doc_id long, check long, begin int, end int, symbol long, fits boolean, high long, low long"
     stretches = texts.where("doc_id is not null").mapInArrow(_find_stretches(window), fields)
     spread = stretches.groupBy("symbol").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    shared = store(spread.select("symbol", F.lit(True).alias("shared")), "shared-phrases")
+    shared = store(spread.select("symbol", F.lit(True).alias("shared")), "shared-symbols")
     possible = stretches.join(shared, "symbol", "left").where("shared or not fits").drop("symbol", "fits", "shared")
     possible = store(possible, "possible-repeats")
 

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brook.llm import language, licenses, neighbours, packing, personal_data, quality, repeats, segmentation, simhash, token_counts
+from brook.llm.words import mix
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -165,6 +166,30 @@ def test_repeated_passages_equal_brute_force(documents, rows):
     assert Counter((r["doc_id"], r["n_words"], r["n_removed"], r["clean_text"]) for r in got) == Counter(expected(*r) for r in rows)
 
 
+def test_symbols_stand_wherever_the_words_that_decide_them_do():
+    rnd = np.random.default_rng(7)
+    # Few different words, so that runs and chance repeats are common.
+    texts = [rnd.integers(1, 5, n).astype("u8") for n in (0, 1, 70, 400, 0, 900)]
+    texts += [np.concatenate([texts[3][50:250], texts[5][300:500]]), np.full(300, 3, "u8")]
+    names, first = mix(np.concatenate(texts)), np.cumsum([0, *map(len, texts)])
+    found = repeats.recompress(names.copy(), first)
+    start = np.cumsum(found.size) - found.size
+    assert found.size.sum() == len(names) and found.size.mean() > 4 and set(first[:-1][np.diff(first) > 0]) <= set(start)
+    assert (np.diff(found.low) >= 0).all() and (np.diff(found.high) >= 0).all()
+    text = np.searchsorted(first, start, "right") - 1
+    here = set(zip(start.tolist(), found.size.tolist(), found.names.tolist()))
+    decided = [i for i in range(len(start)) if first[text[i]] <= found.low[i] and found.high[i] <= first[text[i] + 1]]
+    again = 0
+    for i in decided:
+        low, high = found.low[i], found.high[i]
+        for t in range(len(texts)):
+            for at in range(first[t], first[t + 1] - (high - low) + 1):
+                if names[at] == names[low] and (names[at : at + high - low] == names[low:high]).all():
+                    assert (start[i] - low + at, found.size[i], found.names[i]) in here
+                    again += at != low
+    assert again > 20
+
+
 def test_near_duplicates_equal_brute_force(spark, documents, rows):
     got = simhash.near_duplicates(documents).collect()
     prints = {(i, simhash.fingerprint(t or "")) for i, t in rows}
