@@ -174,12 +174,12 @@ def nearest_neighbours(
     parts = {g["cell"]: math.ceil(g["n"] / group_queries) for g in groups}
     pairs = spark.createDataFrame(_needed(cells, groups, pivots, k + 1), "group int, cell int")
     sent = cells.select("rep", "v", "cell").join(F.broadcast(pairs), "cell")
-    slices = math.ceil(n / SLICE_VECTORS)
-    split = spark.createDataFrame([(g, p, s) for g, m in parts.items() for p in range(m) for s in range(slices)], "group int, part int, slice int")
+    slices = F.lit(math.ceil(n / SLICE_VECTORS))
     here = F.broadcast(spark.createDataFrame(list(parts.items()), "group int, parts int"))
     left = asking.select("rep", "v", F.col("cell").alias("group")).join(here, "group").withColumn("part", _slot("rep", F.col("parts")))
-    left = left.join(F.broadcast(split), ["group", "part"]).select("group", "part", "slice", "rep", "v")
-    right = sent.withColumn("slice", _slot("rep", F.lit(slices))).join(F.broadcast(split), ["group", "slice"]).select("group", "part", "slice", "rep", "v")
+    left = left.select("group", "part", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"), "rep", "v")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    right = sent.join(here, "group").select("group", every_part, _slot("rep", slices).alias("slice"), "rep", "v")
     keys = ["group", "part", "slice"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
         lambda q, x: _best(q, x, k + 1) if q.num_rows and x.num_rows else pa.table({c: pa.array([], pa.int64()) for c in ("query", "rep", "score")}),
