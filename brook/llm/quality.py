@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,10 @@ SENTENCE_END = (
 )
 #: Separators between menu entries; a line with several short entries between them is navigation.
 MENU = r"(?:^|\s)[|»›•·>]+(?:\s|$)"
+#: A menu may also have one entry a line: so many lines in a row that hold up to three words and no punctuation.
+ENTRY_LINES = 3
+ENTRY = r"^[\x20\t]*[^\s.!?,;:]+([\x20\t]+[^\s.!?,;:]+){0,2}\s*$"
+ENTRY_CHARACTERS = 40
 #: Symbols that prose hardly uses, and how many of them a line may hold for each of its words.
 SYMBOLS = r"[#*$%&|<>]"
 SYMBOLS_PER_WORD = 0.25
@@ -54,6 +61,20 @@ def _line_passes(line: Column) -> Column:
     return prose & ~menu & ~symbols & ~boilerplate
 
 
+def _is_entry(line: Column) -> Column:
+    """Whether a line could be one entry of a menu."""
+    return (F.length(line) <= ENTRY_CHARACTERS) & line.rlike(ENTRY) & ~line.rlike(SENTENCE_END)
+
+
+def _in_menu(entries: str, i: Column) -> Column:
+    """Whether line ``i`` stands in a run of at least ``ENTRY_LINES`` entries."""
+
+    def all_from(first: int) -> Column:
+        return reduce(and_, [F.coalesce(F.get(entries, i + k), F.lit(False)) for k in range(first, first + ENTRY_LINES)])
+
+    return F.get(entries, i) & reduce(or_, [all_from(-k) for k in range(ENTRY_LINES)])
+
+
 def _repeated_words(words: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words inside a 3-word window found twice or more in ``words``.
 
@@ -88,7 +109,7 @@ def _repeated_words(words: DataFrame) -> DataFrame:
 def judge_documents(documents: DataFrame, carry: bool = False) -> DataFrame:
     """Every document with its measures, its cleaned text and a verdict.
 
-    First each line is judged alone: navigation menus, lines full of symbols,
+    First each line is judged: navigation menus, on one line or with one entry a line, lines full of symbols,
     lines that are largely site boilerplate and long lines without any sentence end are removed, and
     of equal lines only the first stays. A document is then rejected if that
     took more than half of its characters, if it has fewer than 50 words, or
@@ -111,7 +132,8 @@ def judge_documents(documents: DataFrame, carry: bool = False) -> DataFrame:
         *[record_of(documents)] * carry,
     )
     lines = F.col("lines")
-    cleaned = _repeated_words(split).withColumn("clean_text", F.array_join(F.array_distinct(F.filter(lines, _line_passes)), "\n"))
+    kept = F.filter(lines, lambda x, i: ~_in_menu("entries", i) & _line_passes(x))
+    cleaned = _repeated_words(split).withColumn("entries", F.transform(lines, _is_entry)).withColumn("clean_text", F.array_join(F.array_distinct(kept), "\n"))
     n_words, had = F.size("words").cast("long"), F.length(F.array_join("lines", "\n"))
     measured = cleaned.select(
         "doc_id",
