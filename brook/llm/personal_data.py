@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from brook.llm.frames import read_table, whole_texts
 from brook.llm.words import in_blocks
 
-KINDS = ("email", "ip", "card", "phone")
+#: Kinds that a pattern proves by itself, and secrets, which are known by the name before them.
+PATTERN_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*PATTERN_KINDS, "secret")
+SECRET = len(KINDS)
 #: Label 0 is no personal data.
 LABELS = len(KINDS) + 1
 #: Rounds of message passing, and the probabilities that one token and that all tokens of a new span need.
@@ -27,6 +30,8 @@ LEAST_AGREEMENT = 2.0
 #: Last digits that make two numbers the same one, and the weight of that: so many agree by chance once in 10 million.
 ENDING = 7
 SAME_NUMBER = ENDING * float(np.log(10))
+#: Log odds against a token being a secret by itself: checksums and serial numbers look the same.
+NO_SECRET = 5.0
 #: Different feature sets that the model learns from; the most frequent ones, if there are more.
 FEATURE_SETS = 50_000
 
@@ -35,6 +40,8 @@ LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+SECRET_NAME = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|passphrase|credentials?|(?:api|access|private|secret)[ _-]?key)[\"']?\s{0,4}(?:=>?|:)\s{0,4}")
+SECRET_VALUE = re.compile(r"[\"']?([^\s\"',;]{8,})")
 MARK = re.compile(r"[0-9@]")
 TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
 OUTSIDE = ".,;:!?\"'"
@@ -74,6 +81,19 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def secret_spans(text: str) -> list[Span]:
+    """Values with a digit, of 8 characters or more, that are assigned to a name such as ``token`` or ``password``."""
+    found: list[Span] = []
+    at = 0
+    while name := SECRET_NAME.search(text, at):
+        at = name.end()
+        value = SECRET_VALUE.match(text, at)
+        if value and any("0" <= c <= "9" for c in value[1]):
+            at = value.end()
+            found.append((SECRET - 1, value.start(1), value.start(1) + len(value[1].rstrip(OUTSIDE))))
+    return found
+
+
 class Token(NamedTuple):
     """A token with a digit or ``@``: its place among all tokens of the text, its span, label and features."""
 
@@ -170,20 +190,25 @@ def _same_numbers(tokens: list[Token]) -> list[tuple[int, int]]:
     return [(at, i) for i, at in found.items()]
 
 
-#: What links two tokens: they are neighbours, are spelled alike, or belong to the same number.
+def _spelling(word: str) -> str:
+    return "".join(c for c in word.lower() if c.isalnum())
+
+
+#: What links two tokens: they are neighbours, are spelled alike, or belong to the same number or secret.
 BESIDE_IT, ALIKE, SAME = range(3)
 
 
 def _links(tokens: list[Token]) -> list[tuple[int, int, int]]:
     """Neighbours in the text, distant tokens of equal letters and digits, each with its last such one, and same numbers."""
     links, last = [(a, b, SAME) for a, b in _same_numbers(tokens)], {}
+    secrets = {_spelling(t.word) for t in tokens if t.label == SECRET}
     for i, token in enumerate(tokens):
         if i and token.place - tokens[i - 1].place == 1:
             links.append((i - 1, i, BESIDE_IT))
-        spelling = "".join(c for c in token.word.lower() if c.isalnum())
+        spelling = _spelling(token.word)
         if len(spelling) > 2:
             if spelling in last and token.place - tokens[last[spelling]].place > 1:
-                links.append((last[spelling], i, ALIKE))
+                links.append((last[spelling], i, SAME if spelling in secrets else ALIKE))
             last[spelling] = i
     return links
 
@@ -224,7 +249,7 @@ def train_field(documents: DataFrame) -> Field:
         for batch in batches:
             rows: dict[tuple[str, int, int], int] = {}
             for text in batch.column(0):
-                tokens = marked_tokens(text.as_py(), pattern_spans(text.as_py()))
+                tokens = marked_tokens(text.as_py(), pattern_spans(text.as_py()) + secret_spans(text.as_py()))
                 seen = [("token", t.features, t.label) for t in tokens]
                 seen += [("distant" if kind == ALIKE else "beside", tokens[a].label, tokens[b].label) for a, b, kind in _links(tokens) if kind != SAME]
                 for row in seen:
@@ -268,6 +293,7 @@ def label_probabilities(field: Field, tokens: list[Token], links: list[tuple[int
     """
     own = _matrix(np.array([t.features for t in tokens], "i8")) @ field.weights
     known = np.array([t.label for t in tokens])
+    own[:, SECRET] = own[:, 0] - NO_SECRET
     own[known > 0] = -50.0
     own[known > 0, known[known > 0]] = 0.0
     own -= own.max(axis=1, keepdims=True)
@@ -290,17 +316,17 @@ def label_probabilities(field: Field, tokens: list[Token], links: list[tuple[int
 
 
 def find_spans(field: Field, texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
-    """For each text, what patterns prove and what the random field adds to it. All texts form one graph."""
+    """For each text, what patterns prove, and secrets with what the random field adds. All texts form one graph."""
     base = [pattern_spans(text) for text in texts]
     tokens: list[Token] = []
     links: list[tuple[int, int, int]] = []
     owner: list[int] = []
+    added = [secret_spans(text) for text in texts]
     for i, (text, spans) in enumerate(zip(texts, base, strict=True)):
-        own = marked_tokens(text, spans)
+        own = marked_tokens(text, spans + added[i])
         links += [(a + len(tokens), b + len(tokens), kind) for a, b, kind in _links(own)]
         tokens += own
         owner += [i] * len(own)
-    added: list[list[Span]] = [[] for _ in texts]
     if tokens:
         chance = label_probabilities(field, tokens, links)
         best, most = chance.argmax(axis=1), chance.max(axis=1)
@@ -334,7 +360,9 @@ def find_personal_data(
     miss: parts of a phone number written without its country code, say, once
     the whole number stands elsewhere in the text. Its links join neighbouring
     tokens, distant tokens of equal spelling, and numbers with the same last
-    digits as a proven one, however they are grouped. Loopy message passing makes their labels consistent within a document. ``field`` is
+    digits as a proven one, however they are grouped. Values assigned to names
+    such as ``token`` or ``password`` are secrets, wherever they stand in the
+    text again. Loopy message passing makes their labels consistent within a document. ``field`` is
     learned from the documents themselves by default.
 
     Columns: ``doc_id, base`` and ``added`` (arrays of ``kind, start, end`` in
@@ -394,7 +422,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     every = F.array_sort(F.transform(F.concat("base", "added"), lambda s: F.struct(F.array_position(order, s["kind"]), s["start"], s["end"], s["kind"].alias("kind"))))
     return found.select(
         "doc_id",
-        *[_count("base", k).alias(f"n_{k}") for k in KINDS],
+        *[_count("base", k).alias(f"n_{k}") for k in PATTERN_KINDS],
         F.sha2(_listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
         _listed(every).alias("spans"),
+        _count("added", "secret").alias("n_secret"),
     )

@@ -166,6 +166,15 @@ def test_repeated_passages_equal_brute_force(documents, rows):
     assert Counter((r["doc_id"], r["n_words"], r["n_removed"], r["clean_text"]) for r in got) == Counter(expected(*r) for r in rows)
 
 
+def test_menus_with_one_entry_a_line_are_removed(spark):
+    prose = "\n".join(f"This is line {i} of a text that says something new in each of its lines." for i in range(8))
+    menu = "Home\nOur products\nLogin"
+    texts = [f"{menu}\n{prose}", f"{prose}\n{menu}\nContact", f"A heading\nA subheading\n{prose}", f"Yes, all.\nNo!\nWhy?\n{prose}", "ใช่ครับ。\n好的。\n是。\n" + prose]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["clean_text"] for r in quality.judge_documents(frame).collect()}
+    assert got == {0: prose, 1: prose, 2: texts[2], 3: texts[3], 4: texts[4]}
+
+
 def test_symbols_stand_wherever_the_words_that_decide_them_do():
     rnd = np.random.default_rng(7)
     # Few different words, so that runs and chance repeats are common.
@@ -277,6 +286,22 @@ def test_a_proven_number_is_found_however_it_is_written(spark):
     assert not any(got[i]["added"] for i in [*range(300), 300 + len(texts)])
 
 
+def test_secrets_are_masked_wherever_they_stand(spark):
+    # Made-up secrets.
+    texts = [
+        'set token = "9f3ab27c61d0" here, then send 9f3ab27c61d0 and 9f3ab27c61d0 again',
+        "first 7Hq2-xx81kd then API_KEY: 7Hq2-xx81kd.",
+        "commit 9f3ab27c61d0 has no secret, nor has the password: unknown",
+        None,
+        "token = " * 50_000,
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["clean_text"] for r in personal_data.find_personal_data(frame, replace=True).collect()}
+    assert got[0] == 'set token = "[SECRET]" here, then send [SECRET] and [SECRET] again'
+    assert got[1] == "first [SECRET] then API_KEY: [SECRET]."
+    assert (got[2], got[3], got[4]) == (texts[2], "", texts[4])
+
+
 def test_languages_of_held_out_documents(spark):
     rnd = random.Random(1)
     parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["str", "en", "ge", "ich"], "cc": ["eau", "oi", "que", "ent"]}
