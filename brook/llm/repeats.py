@@ -18,6 +18,8 @@ from brook.llm.words import WORD_BASES, RangeHash, in_blocks, mix, scan
 ROUNDS = 6
 #: Runs of one symbol are named in every third round. Each time, symbols come to depend on one more on both sides.
 RUN_ROUNDS = 3
+#: Passages that every worker gets to know; any other one has at most that part of all rows.
+MOST_COMMON = 10_000
 RUN, LEFT, RIGHT = np.uint64(0x8CB92BA72F3D8DD7), np.uint64(0x9FB21C651E98DF25), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -173,6 +175,20 @@ def _cut(window: int, separator: str | None, carry: bool):
     return cut
 
 
+def _with_owner(passages: DataFrame) -> DataFrame:
+    """Add ``owner``, the smallest document with the same passage, or null if no other document has it.
+
+    The most common passages are looked up where their rows are, so that none of them fills a task.
+    """
+    same = ["high", "low"]
+    counted = passages.groupBy(*same).agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    owners = store(counted.where("owner < last").drop("last"), "passage-owners")
+    common = owners.orderBy(F.desc("n"), *same).limit(MOST_COMMON).drop("n")
+    looked_up = passages.join(F.broadcast(common), same, "left")
+    others = looked_up.where("owner is null").drop("owner").join(owners.drop("n"), same, "left")
+    return looked_up.where("owner is not null").unionByName(others)
+
+
 def remove_repeats(documents: DataFrame, window: int = 50, separator: str | None = None, carry: bool = False) -> DataFrame:
     """Remove every word inside a ``window``-word passage that also starts in a document with a smaller id.
 
@@ -200,15 +216,13 @@ def remove_repeats(documents: DataFrame, window: int = 50, separator: str | None
     possible = stretches.join(shared, "symbol", "left").where("shared or not fits").drop("symbol", "fits", "shared")
     possible = store(possible, "possible-repeats")
 
-    same = ["high", "low"]
-    owners = possible.groupBy(*same).agg(F.min("doc_id").alias("owner"))
-    settled = store(possible.join(owners, same).select("doc_id", "check", "begin", "end", F.expr("owner < doc_id").alias("repeated")), "stretches")
+    repeated = F.coalesce(F.col("owner") < F.col("doc_id"), F.lit(False)).alias("repeated")
+    settled = store(_with_owner(possible).select("doc_id", "check", "begin", "end", repeated), "stretches")
     ranges = F.collect_list(F.struct("begin", "end")).alias("stretches")
     still_open = settled.where("not repeated").groupBy("doc_id", "check").agg(ranges)
     read = texts.join(still_open, ["doc_id", "check"]).select("doc_id", "check", "text", "stretches")
     windows = store(read.mapInArrow(_hash_windows(window), "doc_id long, check long, begin int, high long, low long"), "passages")
-    owners = windows.groupBy(*same).agg(F.min("doc_id").alias("owner"))
-    single = windows.join(owners, same).where("owner < doc_id").select("doc_id", "check", "begin", F.col("begin").alias("end"))
+    single = _with_owner(windows).where("owner < doc_id").select("doc_id", "check", "begin", F.col("begin").alias("end"))
 
     gone = settled.where("repeated").drop("repeated").union(single).groupBy("doc_id", "check").agg(ranges)
     whole = whole_texts(documents, carry).withColumn("check", F.crc32("text"))

@@ -147,7 +147,9 @@ def test_prose_may_mention_a_notice_and_end_sentences_in_any_script(spark):
     assert [got[i] for i in range(len(got))] == [*kept, "", prose + "."]
 
 
-def test_repeated_passages_equal_brute_force(documents, rows):
+@pytest.mark.parametrize("common", [1, 10_000])
+def test_repeated_passages_equal_brute_force(monkeypatch, documents, rows, common):
+    monkeypatch.setattr(repeats, "MOST_COMMON", common)
     first = {}
     for i, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
         w = words(text)
