@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 
@@ -32,3 +33,20 @@ def tables(spark, scratch_dir) -> str:
 
 def test_distinct_words_of_a_folder(spark, tables):
     assert [tuple(r) for r in stream_jobs.distinct_words_approx(spark, tables).collect()] == [("chat.lines", 3)]
+
+
+@pytest.fixture
+def no_files_yet(spark, tables, scratch_dir) -> str:
+    """The same tables as ``tables``, whose folders hold no file so far."""
+    empty = Path(scratch_dir) / "empty"
+    for name in ("event_records", "sentence_records"):
+        (empty / f"{name}.parquet").mkdir(parents=True)
+    return str(empty)
+
+
+def test_event_report_of_a_folder(spark, tables, no_files_yet):
+    rows = stream_jobs.event_report(spark, tables).collect()
+    assert sorted((r["offset"], r["event_name"], r["lag_us"]) for r in rows if r["event_name"]) == [
+        (0, "A", 0), (1, "B", 0), (2, "A", 0), (3, "A", 13_000_000)]
+    assert len(rows) == 5
+    assert stream_jobs.event_report(spark, no_files_yet).collect() == []
