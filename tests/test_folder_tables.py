@@ -50,3 +50,9 @@ def test_event_report_of_a_folder(spark, tables, no_files_yet):
         (0, "A", 0), (1, "B", 0), (2, "A", 0), (3, "A", 13_000_000)]
     assert len(rows) == 5
     assert stream_jobs.event_report(spark, no_files_yet).collect() == []
+
+
+def test_event_type_counts_of_a_folder(spark, tables, no_files_yet):
+    counts = {r["event_name"]: r["n"] for r in stream_jobs.event_type_counts(spark, tables).collect()}
+    assert counts == {"A": 3, "B": 1, None: 1}
+    assert stream_jobs.event_type_counts(spark, no_files_yet).collect() == []
