@@ -56,3 +56,9 @@ def test_event_type_counts_of_a_folder(spark, tables, no_files_yet):
     counts = {r["event_name"]: r["n"] for r in stream_jobs.event_type_counts(spark, tables).collect()}
     assert counts == {"A": 3, "B": 1, None: 1}
     assert stream_jobs.event_type_counts(spark, no_files_yet).collect() == []
+
+
+def test_late_share_of_a_folder(spark, tables, no_files_yet):
+    minutes = stream_jobs.late_share_per_minute(spark, tables).collect()
+    assert [(r["events"], r["late"], r["late_share"]) for r in minutes] == [(4, 1, 0.25)]
+    assert stream_jobs.late_share_per_minute(spark, no_files_yet).collect() == []
