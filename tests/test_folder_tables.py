@@ -62,3 +62,8 @@ def test_late_share_of_a_folder(spark, tables, no_files_yet):
     minutes = stream_jobs.late_share_per_minute(spark, tables).collect()
     assert [(r["events"], r["late"], r["late_share"]) for r in minutes] == [(4, 1, 0.25)]
     assert stream_jobs.late_share_per_minute(spark, no_files_yet).collect() == []
+
+
+def test_quarantine_of_a_folder(spark, tables, no_files_yet):
+    assert [(r["offset"], r["payload"]) for r in stream_jobs.quarantine_bad_events(spark, tables).collect()] == [(4, "no event")]
+    assert stream_jobs.quarantine_bad_events(spark, no_files_yet).collect() == []
