@@ -67,3 +67,7 @@ def test_late_share_of_a_folder(spark, tables, no_files_yet):
 def test_quarantine_of_a_folder(spark, tables, no_files_yet):
     assert [(r["offset"], r["payload"]) for r in stream_jobs.quarantine_bad_events(spark, tables).collect()] == [(4, "no event")]
     assert stream_jobs.quarantine_bad_events(spark, no_files_yet).collect() == []
+
+
+def test_running_word_report_of_a_folder(spark, tables):
+    assert {r["word"]: r["n"] for r in stream_jobs.running_word_report(spark, tables).collect()} == {"red": 2, "green": 1}
