@@ -71,3 +71,9 @@ def test_quarantine_of_a_folder(spark, tables, no_files_yet):
 
 def test_running_word_report_of_a_folder(spark, tables):
     assert {r["word"]: r["n"] for r in stream_jobs.running_word_report(spark, tables).collect()} == {"red": 2, "green": 1}
+
+
+def test_topic_word_report_of_a_folder(spark, tables, no_files_yet):
+    counts = {r["word"]: r["n"] for r in stream_jobs.topic_word_report(spark, tables).collect()}
+    assert counts == {"red": 3, "green": 1, "blue": 1}
+    assert stream_jobs.topic_word_report(spark, no_files_yet).collect() == []
