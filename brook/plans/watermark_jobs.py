@@ -105,7 +105,7 @@ def windowed_counts_by_source(records: DataFrame, folder: str, delay_us: int = 5
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         events = df.where(F.col("event_time").isNotNull()).select(
-            "source", "event_name", "event_time", F.unix_micros("record_time").alias("at_us"))
+            "source", "event_name", "event_time", F.unix_micros("record_time").alias("at_us")).persist()
         known = clocks.latest_before(spark, batch_id)
         highs = (
             events.select("source", "at_us", F.unix_micros("event_time").alias("high_us"))
@@ -122,6 +122,7 @@ def windowed_counts_by_source(records: DataFrame, folder: str, delay_us: int = 5
         counts.write(grouped.agg(F.count(F.lit(1)).alias("n")), batch_id)
         latest = clock.groupBy("source").agg(F.max(F.struct("at_us", "high_us", "before_us")).alias("c")).select("source", "c.*")
         clocks.apply(latest, batch_id, lambda previous, batch: batch)
+        events.unpersist()
 
     decoded = E.decode_events(records, keep=["source"])
     run_until_done(start(decoded, f"{folder}/checkpoint", "append", foreach_batch=on_batch, available_now=True))
