@@ -7,14 +7,14 @@ micro-batch, and drops events for windows that it has passed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brook.operators import events as E
 from brook.operators.ordering import running_max
 from brook.operators.windows import allow_lateness, windowed_counts
-from brook.streaming.run import run_until_done, start
+from brook.streaming.run import run_until_done, session_settings, start
 from brook.streaming.sinks import show_batch
 from brook.streaming.tables import BatchTable, VersionedTable
 from brook.workspace import materialize
@@ -22,6 +22,8 @@ from brook.workspace import materialize
 #: How far ahead of the broker an event may be stamped by ordinary skew. Well under the 5-second delay of the
 #: watermark, so that such events, which move it too, leave room for those of exact clocks.
 ORDINARY_SKEW_US = 2_000_000
+#: Parts of the state where few executors have joined yet.
+LEAST_STATE_PARTS = 16
 
 
 def windowed_event_counts_stream(
@@ -45,6 +47,15 @@ def without_fast_clocks(events: DataFrame, tolerance_us: int = 0) -> DataFrame:
     return events.where(F.unix_micros("event_time") <= F.unix_micros("record_time") + tolerance_us)
 
 
+def state_parts(spark: SparkSession) -> int:
+    """Parts of a windowed count's state: one for each core, and no more than the session's shuffle partitions.
+
+    Only open windows are kept, already added up by the tasks that read the
+    events, while every part costs each batch a few files.
+    """
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(LEAST_STATE_PARTS, spark.sparkContext.defaultParallelism))
+
+
 def _run_counts(counts: DataFrame, folder: str, mode: str, console: bool = True) -> DataFrame:
     """Run a windowed count to the end of its input; the last count of each window and name."""
     table = BatchTable(f"{folder}/counts")
@@ -54,7 +65,10 @@ def _run_counts(counts: DataFrame, folder: str, mode: str, console: bool = True)
         if console:
             show_batch(table.read_latest(df.sparkSession), batch_id, label="events per window")
 
-    run_until_done(start(counts, f"{folder}/checkpoint", mode, foreach_batch=on_batch, available_now=True))
+    spark = counts.sparkSession
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(state_parts(spark))}):
+        query = start(counts, f"{folder}/checkpoint", mode, foreach_batch=on_batch, available_now=True)
+    run_until_done(query)
     # An update only ever raises a count, so the largest is the last.
     return table.read_all(counts.sparkSession).groupBy("window_start", "window_end", "event_name").agg(F.max("n").alias("n"))
 
