@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from brook.functions.events import encode_payload, parse_event_time, payload_fields
+from brook.functions.events import PLAIN_EVENT, encode_payload, parse_event_time, payload_fields
 from brook.operators import events as E
 from brook.operators import records as R
 from brook.sources.broker import ENVELOPE
@@ -139,3 +139,23 @@ def test_far_future_times_keep_their_second_and_date(spark):
     time = F.timestamp_micros(F.lit(32_503_679_999_999_999))  # 2999-12-31 23:59:59.999999 UTC
     row = spark.range(1).select(utc_date(time).cast("string").alias("d"), F.unix_micros(floor_time(time, 1)).alias("s")).first()
     assert (row["d"], row["s"]) == ("2999-12-31", 32_503_679_999_000_000)
+
+
+def test_plain_events_read_as_the_json_parser_reads_them(spark):
+    # Made-up values with characters that matter to JSON, quotes or patterns.
+    values = ["A", "", "a, b: 5}", "{[\u2028\u00e9\U0001f600\x7f", "tab\there", "line\nbreak", "EventName", "Value", 'a\\"b', "\\u0041", "$1", "\ufffd"]
+    rows = [(i, f'"EventName": "{v}", "EventTime": "{v}","Value":"{w}"}}') for i, (v, w) in enumerate((v, w) for v in values for w in values)]
+    df = spark.createDataFrame(rows, "i int, rest string")
+
+    def fields(start):
+        texts = df.select("i", F.concat(F.lit(start), "rest").alias("t"))
+        return texts.select("i", payload_fields("t").alias("name", "time", "value")).orderBy("i").collect()
+
+    # Blanks after the brace are JSON too, but not the plain form.
+    assert fields("{") == fields("{  ")
+    assert df.where(F.concat(F.lit("{"), "rest").rlike(PLAIN_EVENT)).count() == 64
+
+
+def test_encoded_events_are_plain(spark):
+    event = spark.createDataFrame([("A", datetime(2024, 1, 1), 5)], "name string, time timestamp_ntz, value long")
+    assert event.where(encode_payload("name", "time", "value").rlike(PLAIN_EVENT)).count() == 1
