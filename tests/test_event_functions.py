@@ -159,3 +159,10 @@ def test_plain_events_read_as_the_json_parser_reads_them(spark):
 def test_encoded_events_are_plain(spark):
     event = spark.createDataFrame([("A", datetime(2024, 1, 1), 5)], "name string, time timestamp_ntz, value long")
     assert event.where(encode_payload("name", "time", "value").rlike(PLAIN_EVENT)).count() == 1
+
+
+def test_filters_on_event_time_do_not_read_it_again(spark):
+    events = E.decode_events(_records(spark, [b'{"EventName": "A", "EventTime": "2026-03-02 08:00:00"}']))
+    recent = events.where(F.col("event_time").isNotNull() & (F.col("event_time") <= F.col("record_time"))).select("event_time")
+    plan = recent._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast(") == 1
